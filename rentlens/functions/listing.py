@@ -75,7 +75,7 @@ def parse_ymd(c: Column | str) -> Column:
     """Date from YYYY-MM-DD text; NULL when missing or not a valid date."""
     c = _col(c)
     text = F.trim(c)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def days_since_epoch(c: Column | str) -> Column:
