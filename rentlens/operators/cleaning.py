@@ -71,41 +71,73 @@ def _collect_fences(stats: DataFrame, columns: Sequence[str]) -> dict[str, tuple
     return {r["column"]: (r["low"], r["high"], r["median"]) for r in stats.collect() if r["column"] in columns}
 
 
+def _column_rounds(k: float, max_rounds: int):
+    """Per-column loop over a (value, freq) table held by one task.
+
+    The returned function is self-contained so it ships to Python workers
+    without importing this package.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def quantile(values, weights, p: float) -> float:
+        # Linear interpolation at 0-based position p * (n - 1) of the sorted values.
+        n = int(weights.sum())
+        pos = p * (n - 1)
+        lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+        upto = np.cumsum(weights)
+        v_lo = values[np.searchsorted(upto, lo, side="right")]
+        v_hi = values[np.searchsorted(upto, hi, side="right")]
+        return float(v_lo + (v_hi - v_lo) * (pos - np.floor(pos)))
+
+    def run(pdf):
+        column = pdf["column"].iloc[0]
+        values = pdf["value"].to_numpy(dtype=float)
+        weights = pdf["freq"].to_numpy(dtype=np.int64)
+        out = []
+        for r in range(max_rounds + 1):
+            order = np.argsort(values, kind="stable")
+            values, weights = values[order], weights[order]
+            q1 = quantile(values, weights, 0.25)
+            med = quantile(values, weights, 0.5)
+            q3 = quantile(values, weights, 0.75)
+            low, high = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+            outside = (values < low) | (values > high)
+            if not outside.any():
+                break
+            if r == max_rounds:
+                raise RuntimeError(f"outlier replacement of {column} did not settle within {max_rounds} rounds")
+            out.append((column, r, low, high, med))
+            values = np.where(outside, med, values)
+            uniq, inv = np.unique(values, return_inverse=True)
+            weights = np.bincount(inv, weights=weights).astype(np.int64)
+            values = uniq
+        return pd.DataFrame(out, columns=["column", "round", "low", "high", "median"])
+
+    return run
+
+
 def outlier_rounds(df: DataFrame, columns: Sequence[str], k: float = 1.5,
                    max_rounds: int = 100) -> dict[str, list[tuple[float, float, float]]]:
     """Learn the rounds of median replacement that leave no outliers.
 
-    Works on the (column, value, freq) table, whose size is the number of
-    distinct values. Each round computes the fences of every column that still
-    changes, rewrites its values and checkpoints the table to keep the plan
-    short. Columns are independent; each stops when a round finds nothing
-    outside its fences. Raises when a column needs more than ``max_rounds``.
+    The rows are reduced to a (column, value, freq) table with a map-side
+    combined aggregate, so its size is the number of distinct values. Each
+    column's table is then iterated in one task (columns run in parallel):
+    a round computes the interpolated quartiles and median of the current
+    values, replaces values strictly outside the fences with that median,
+    and repeats until nothing is outside. A column needing more than
+    ``max_rounds`` rounds fails the job. Returns (low, high, median) per round.
     """
-    spark = df.sparkSession
     freq = frequency_table(df, columns)
-    freq = freq.checkpoint(eager=True)
-    active = list(columns)
+    rounds = (freq.groupBy("column")
+              .applyInPandas(_column_rounds(k, max_rounds),
+                             "column string, round int, low double, high double, median double")
+              .collect())
     learned: dict[str, list[tuple[float, float, float]]] = {c: [] for c in columns}
-    for done in range(max_rounds + 1):
-        if not active:
-            return learned
-        stats = fence_stats(freq.where(F.col("column").isin(active)), k)
-        hits = (freq.join(F.broadcast(stats), "column")
-                .groupBy("column", "low", "high", "median")
-                .agg(F.sum(F.when((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")),
-                                  F.col("freq")).otherwise(0)).alias("outside"))
-                .collect())
-        changing = [r for r in hits if r["outside"] > 0]
-        if not changing:
-            return learned
-        if done == max_rounds:
-            raise RuntimeError(f"outlier replacement did not settle within {max_rounds} rounds")
-        fences = {r["column"]: (r["low"], r["high"], r["median"]) for r in changing}
-        for c, f in fences.items():
-            learned[c].append(f)
-        active = list(fences)
-        freq = _replace_in_frequencies(spark, freq, fences).checkpoint(eager=True)
-    raise RuntimeError(f"outlier replacement did not settle within {max_rounds} rounds")
+    for r in sorted(rounds, key=lambda x: (x["column"], x["round"])):
+        learned[r["column"]].append((r["low"], r["high"], r["median"]))
+    return learned
 
 
 def _fence_frame(spark: SparkSession, fences: dict[str, tuple[float, float, float]]) -> DataFrame:

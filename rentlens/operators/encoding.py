@@ -168,9 +168,10 @@ def fit_pca_by_variance(train: DataFrame, features: str, threshold: float = 0.95
 
 
 def centre_vector(df: DataFrame, features: str, means: Sequence[float], out: str) -> DataFrame:
-    arr = vector_to_array(F.col(features))
-    centred = F.array(*[arr[i] - F.lit(m) for i, m in enumerate(means)])
+    """Subtract ``means`` element-wise from a vector column."""
     from pyspark.ml.functions import array_to_vector
+    lit_means = F.array(*[F.lit(float(m)) for m in means])
+    centred = F.zip_with(vector_to_array(F.col(features)), lit_means, lambda x, m: x - m)
     return df.withColumn(out, array_to_vector(centred))
 
 
