@@ -155,7 +155,8 @@ class CurrentListings:
             written_now = [path]
         cur = self.current()
         if cur is None:
-            return self.spark.createDataFrame([], raw.schema.add("first_seen", "date"))
+            from pyspark.sql import types as T
+            return self.spark.createDataFrame([], T.StructType(list(raw.schema.fields)).add("first_seen", T.DateType()))
         return cur
 
     def _remove(self, path: str) -> None:

@@ -168,15 +168,23 @@ def dependency_violations(df: DataFrame, key: str, dependent: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max per column."""
-    values = long_values(df, columns)
-    moments = values.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quarts = quantiles_from_frequencies(
-        values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq")),
-        [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).drop("n")
-    all_cols = F.broadcast(values.sparkSession.createDataFrame([(c,) for c in columns], "column string"))
+    """count, mean, sample std, min, exact quartiles and max per column.
+
+    The table is scanned once into a (column, value, freq) table; moments are
+    taken from it in two passes (mean, then squared deviations), so the cost
+    after the scan follows the number of distinct values.
+    """
+    freq = frequency_table(df, columns).persist()
+    first = freq.groupBy("column").agg(
+        F.sum("freq").alias("count"),
+        (F.sum(F.col("value") * F.col("freq")) / F.sum("freq")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    dev = (freq.join(F.broadcast(first.select("column", "mean")), "column")
+           .groupBy("column").agg(F.sum(F.col("freq") * (F.col("value") - F.col("mean")) ** 2).alias("_ss")))
+    moments = first.join(dev, "column").withColumn(
+        "std", F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))))
+    quarts = quantiles_from_frequencies(freq, [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).drop("n")
+    all_cols = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in columns], "column string"))
     return (all_cols.join(moments, "column", "left").join(quarts, "column", "left")
             .select("column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                     "mean", "std", "min", "q25", "q50", "q75", "max"))

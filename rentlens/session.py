@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "rentlens", **conf: str)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", conf.pop("driver_memory", "16g"))
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -56,8 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="rentlens-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def lake_dir(spark: SparkSession) -> str:

@@ -16,8 +16,6 @@ def spark():
     session = build_session("local[4]", "rentlens-tests",
                             **{"spark.checkpoint.dir": f"{scratch}/ckpt",
                                "spark.rentlens.lake.dir": f"{scratch}/lake"})
-    session.conf.set("spark.checkpoint.dir", f"{scratch}/ckpt")
-    session.conf.set("spark.rentlens.lake.dir", f"{scratch}/lake")
     session.sparkContext.setCheckpointDir(f"{scratch}/ckpt")
     yield session
 
