@@ -265,33 +265,40 @@ def skewness_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of non-constant columns.
 
-    Each pair uses the rows where both values are present. All pair statistics
-    come from one aggregate; constant columns (zero variance) are dropped.
+    Each row is expanded into one (pair, a, b) row per unordered pair where
+    both values are present; a single grouped aggregate with map-side
+    combining then gives each pair's count, covariance and deviations with
+    Spark's numerically stable moment aggregates. Columns with zero variance
+    over their own values are dropped.
     """
-    x = {c: F.col(c).cast("double") for c in columns}
-    aggs = [F.var_samp(x[c]).alias(f"v_{i}") for i, c in enumerate(columns)]
+    x = [F.col(c).cast("double") for c in columns]
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        a, b = x[columns[i]], x[columns[j]]
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [F.count_if(both).alias(f"n_{i}_{j}"),
-                 F.covar_samp(a, b).alias(f"c_{i}_{j}"),
-                 F.stddev_samp(F.when(both, a)).alias(f"sa_{i}_{j}"),
-                 F.stddev_samp(F.when(both, b)).alias(f"sb_{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        n, cov = F.col(f"n_{i}_{j}"), F.col(f"c_{i}_{j}")
-        sa, sb = F.col(f"sa_{i}_{j}"), F.col(f"sb_{i}_{j}")
-        valid = (n >= 2) & (sa > 0) & (sb > 0)
-        corr = F.when(valid, F.lit(1.0) if i == j else F.try_divide(cov, sa * sb))
-        keep = (F.col(f"v_{i}") > 0) & (F.col(f"v_{j}") > 0)
-        rows.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"),
-                             n.alias("pairs"), corr.alias("corr"), keep.alias("_keep")))
-        if i != j:
-            rows.append(F.struct(F.lit(columns[j]).alias("col_a"), F.lit(columns[i]).alias("col_b"),
-                                 n.alias("pairs"), corr.alias("corr"), keep.alias("_keep")))
-    return wide.select(F.inline(F.array(*rows))).where("_keep").drop("_keep")
+    items = [F.when(x[i].isNotNull() & x[j].isNotNull(),
+                    F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("a"), x[j].alias("b")))
+             for i, j in pairs]
+    long = df.select(F.explode(F.filter(F.array(*items), lambda e: e.isNotNull())).alias("p")).select("p.*")
+    stats = long.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("pairs"), F.covar_samp("a", "b").alias("cov"),
+        F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb"))
+    variance = (df.select(*[x[k].alias(f"v{k}") for k in range(len(columns))])
+                .unpivot([], [f"v{k}" for k in range(len(columns))], "_slot", "v")
+                .where(F.col("v").isNotNull())
+                .groupBy("_slot").agg(F.var_samp("v").alias("var"))
+                .where(F.col("var") > 0)
+                .select(F.substring("_slot", 2, 10).cast("int").alias("k")))
+    names = F.array(*[F.lit(c) for c in columns])
+    valid = (F.col("pairs") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0)
+    corr = F.when(valid, F.when(F.col("i") == F.col("j"), F.lit(1.0))
+                  .otherwise(F.try_divide(F.col("cov"), F.col("sa") * F.col("sb"))))
+    keep = (stats.join(F.broadcast(variance.withColumnRenamed("k", "i")), "i")
+            .join(F.broadcast(variance.withColumnRenamed("k", "j")), "j"))
+    forward = F.struct(F.col("i").alias("a"), F.col("j").alias("b"))
+    backward = F.struct(F.col("j").alias("a"), F.col("i").alias("b"))
+    orders = F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, backward))
+    both = keep.select(F.explode(orders).alias("o"), "pairs", corr.alias("corr"))
+    return both.select(F.element_at(names, F.col("o.a") + 1).alias("col_a"),
+                       F.element_at(names, F.col("o.b") + 1).alias("col_b"),
+                       F.col("pairs").cast("bigint").alias("pairs"), "corr")
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
