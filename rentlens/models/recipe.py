@@ -227,3 +227,20 @@ class FittedRecipe:
         raw["amenity_groups"] = [(g[0], list(g[1])) for g in raw["amenity_groups"]]
         raw["date_ranges"] = {c: tuple(v) for c, v in raw["date_ranges"].items()}
         return FittedRecipe(RecipeState(**raw), PCAModel.load(f"{path}/pca"))
+
+
+class FunctionTransformer:
+    """A table-to-table function used as a pipeline stage.
+
+    ``fit`` learns nothing and returns the stage itself; ``transform`` applies
+    the function through ``DataFrame.transform`` so it stays in the plan.
+    """
+
+    def __init__(self, func):
+        self.func = func
+
+    def fit(self, df: DataFrame) -> FunctionTransformer:
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.transform(self.func)

@@ -190,6 +190,38 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
+def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, unique, top and freq of text columns.
+
+    count is the non-null values; unique the distinct ones; top the most
+    frequent value (ties go to the smallest) and freq its count. A hot value
+    costs one combined row per task in the (column, value) aggregate.
+    """
+    counts = (long_values(df, columns, value_type="string")
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
+    per_col = counts.groupBy("column").agg(
+        F.sum("rows").alias("count"), F.count(F.lit(1)).alias("unique"),
+        F.min_by(F.struct("value", "rows"), F.struct(-F.col("rows"), F.col("value"))).alias("_top"))
+    all_cols = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in columns], "column string"))
+    return (all_cols.join(per_col, "column", "left")
+            .select("column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+                    F.coalesce(F.col("unique"), F.lit(0)).cast("bigint").alias("unique"),
+                    F.col("_top.value").alias("top"), F.col("_top.rows").cast("bigint").alias("freq")))
+
+
+def select_by_type(df: DataFrame, upto: str | None = None) -> tuple[list[str], list[str]]:
+    """Split the columns (up to and including ``upto``) into numeric-or-date
+    and the rest; booleans count as categorical."""
+    from pyspark.sql import types as T
+    numeric, other = [], []
+    for f in df.schema.fields:
+        is_num = isinstance(f.dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType))
+        (numeric if is_num else other).append(f.name)
+        if f.name == upto:
+            break
+    return numeric, other
+
+
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Quartile estimates in one pass; rank error at most count / accuracy."""
     aggs = []

@@ -74,6 +74,16 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_quartiles(snapshots(spark, data_dir), RAW_NUMERIC_COLUMNS, accuracy=10000)
 
 
+def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, unique, top and freq of the raw text columns that hold codes or
+    categories, zipcode included, as text exactly as landed."""
+    return P.describe_text(snapshots(spark, data_dir), DESCRIBE_TEXT_COLUMNS)
+
+
+DESCRIBE_TEXT_COLUMNS = ["zipcode", "city", "neighbourhood", "property_type", "room_type", "bed_type",
+                         "cancellation_policy", "host_response_rate"]
+
+
 # --- business export ---------------------------------------------------------
 
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,3 +353,10 @@ NUMERIC_HISTOGRAMS_SQL = _quoted(NUMERIC_HISTOGRAMS_SQL)
 VALUE_COUNTS_SQL = _quoted(VALUE_COUNTS_SQL)
 IQR_OUTLIER_COLUMNS_SQL = _quoted(IQR_OUTLIER_COLUMNS_SQL)
 CORRELATION_MATRIX_SQL = _quoted(CORRELATION_MATRIX_SQL)
+
+DESCRIBE_TEXT_COLUMNS_SQL = _quoted(_union(DESCRIBE_TEXT_COLUMNS, """SELECT '{c}' AS column,
+  CAST(count({c}) AS BIGINT) AS count, CAST(count(DISTINCT {c}) AS BIGINT) AS unique,
+  (SELECT {c} FROM listing_snapshots WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top,
+  (SELECT CAST(count(*) AS BIGINT) FROM listing_snapshots WHERE {c} IS NOT NULL GROUP BY {c}
+   ORDER BY count(*) DESC, {c} LIMIT 1) AS freq
+  FROM listing_snapshots"""))

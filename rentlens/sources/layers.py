@@ -39,10 +39,17 @@ def latest_snapshot(df: DataFrame, as_of: str | dt.date, date_col: str = SNAPSHO
     return df.where(F.col(date_col) == F.lit(day))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
+                      max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    Every task writes its own rows (no repartition by day, so a day holding
+    most rows is still written by many tasks); files are capped at
+    ``max_records_per_file`` rows.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
@@ -111,6 +118,40 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     return f"{folder.rstrip('/')}/{file_name}"
 
 
+def read_listing_csv(spark: SparkSession, path: str, schema=None, multi_line: bool = True) -> DataFrame:
+    """Read listing CSV files with a header and doubled-quote escaping.
+
+    With ``schema`` the types are declared (no inference pass); without it
+    every column is read as text, so codes such as '02134' keep their zeros.
+    ``multi_line`` allows quoted line breaks at the cost of splitting files.
+    """
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("multiLine", multi_line))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def write_single_parquet(df: DataFrame, folder: str, file_name: str) -> str:
+    """Write ``df`` as one named Parquet file, renamed into place from a
+    fresh folder (for consumers that expect a single file)."""
+    spark = df.sparkSession
+    tmp = f"{folder.rstrip('/')}/_write-{uuid.uuid4().hex}"
+    df.repartition(1).write.mode("errorifexists").parquet(tmp)
+    fs, tmp_path, jvm = _fs(spark, tmp)
+    parts = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one Parquet part in {tmp}, found {len(parts)}")
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename_opts = jvm.org.apache.hadoop.fs.Options.Rename
+    opts = spark.sparkContext._gateway.new_array(rename_opts, 1)
+    opts[0] = rename_opts.OVERWRITE
+    fc.rename(parts[0], target, opts)
+    fs.delete(tmp_path, True)
+    return f"{folder.rstrip('/')}/{file_name}"
+
+
 def read_csv_with_schema(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by :func:`write_single_csv` with a declared schema."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')

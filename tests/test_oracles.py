@@ -12,6 +12,7 @@ CASES = {
     "clean_listing_rows": (etl.clean_listing_rows, etl.CLEAN_LISTING_ROWS_SQL),
     "read_latest_snapshot": (etl.read_latest_snapshot, etl.READ_LATEST_SNAPSHOT_SQL),
     "table_shape": (profiles.table_shape, profiles.TABLE_SHAPE_SQL),
+    "describe_text_columns": (profiles.describe_text_columns, profiles.DESCRIBE_TEXT_COLUMNS_SQL),
     "schema_profile": (profiles.schema_profile, profiles.SCHEMA_PROFILE_SQL),
     "null_counts": (profiles.null_counts, profiles.NULL_COUNTS_SQL),
     "duplicate_row_count": (profiles.duplicate_row_count, profiles.DUPLICATE_ROW_COUNT_SQL),
