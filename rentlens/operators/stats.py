@@ -28,17 +28,35 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: Sequence[str],
-                               weight: str = "freq") -> DataFrame:
+                               weight: str = "freq", buckets: int = 64) -> DataFrame:
     """Exact quantiles with linear interpolation at 0-based position p * (n - 1).
 
     ``freq`` holds (column, value, <weight>); the result has one row per column
     with ``n`` and one column per name in ``names``.
+
+    The ranks are found with a running sum over the values in order. So that
+    no task sorts a whole column, each column's distinct values are split
+    into ``buckets`` ranges at approximate cut points; every range is sorted
+    on its own and shifted by the weight of the ranges before it (a small
+    per-column prefix sum), which keeps the ranks exact.
     """
-    upto_w = (Window.partitionBy("column").orderBy("value")
+    if buckets > 1:
+        cuts = freq.groupBy("column").agg(
+            F.percentile_approx("value", [(i + 1) / buckets for i in range(buckets - 1)], 1000).alias("_cuts"))
+        below = F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda c: c < F.col("value"))
+        bucketed = (freq.join(F.broadcast(cuts), "column").withColumn("_b", F.size(below)).drop("_cuts"))
+    else:
+        bucketed = freq.withColumn("_b", F.lit(0))
+    totals = bucketed.groupBy("column", "_b").agg(F.sum(weight).alias("_bw"))
+    before = Window.partitionBy("column").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "column", "_b",
+        F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"),
+        F.sum("_bw").over(Window.partitionBy("column")).alias("_n"))
+    upto_w = (Window.partitionBy("column", "_b").orderBy("value")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (freq
-              .withColumn("_upto", F.sum(weight).over(upto_w))
-              .withColumn("_n", F.sum(weight).over(Window.partitionBy("column"))))
+    ranked = (bucketed.join(F.broadcast(offsets), ["column", "_b"])
+              .withColumn("_upto", F.col("_off") + F.sum(weight).over(upto_w)))
     start = F.col("_upto") - F.col(weight)
     aggs = [F.max("_n").alias("n")]
     for i, p in enumerate(probs):

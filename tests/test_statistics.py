@@ -90,3 +90,17 @@ def test_grouping_counts_skip_null_groups(spark):
     got = sorted((r.grouping, r.property_type, r.room_type, r.city, r.rows) for r in rows)
     assert got == [("property_type,room_type", "a", "x", None, 2),
                    ("room_type,city", None, "x", "c1", 1), ("room_type,city", None, "y", "c1", 1)]
+
+
+def test_bucketed_quantiles_match_numpy(spark):
+    from rentlens.operators.stats import quantiles_from_frequencies
+    rng = np.random.default_rng(11)
+    vals = np.round(rng.lognormal(3, 1, size=4000), 3)
+    vals[:1500] = 7.0  # one value holding over a third of the rows
+    freq = (spark.createDataFrame([("x", float(v)) for v in vals], "column string, value double")
+            .groupBy("column", "value").count().withColumnRenamed("count", "freq"))
+    for buckets in (1, 7, 64):
+        q = quantiles_from_frequencies(freq, [0.1, 0.25, 0.5, 0.75, 0.99], list("abcde"), buckets=buckets).first()
+        want = np.quantile(vals, [0.1, 0.25, 0.5, 0.75, 0.99])
+        assert q.n == 4000
+        assert np.allclose([q.a, q.b, q.c, q.d, q.e], want, rtol=1e-12)
