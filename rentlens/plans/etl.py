@@ -42,6 +42,18 @@ def price_by_city_room(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("price_avg", F.col("price_sum") / F.col("priced")))
 
 
+def ingest_csv(spark: SparkSession, csv_path: str, raw_root: str, run_date: str | dt.date,
+               schema=None) -> bool:
+    """Land a listing CSV as the raw snapshot of ``run_date``.
+
+    The file is read with a header and doubled-quote escaping (declared
+    types when ``schema`` is given, text otherwise) and written in parallel
+    under run_date's year/month/day; an empty file writes nothing. Returns
+    whether rows were written.
+    """
+    return layers.write_dated(layers.read_listing_csv(spark, csv_path, schema), raw_root, run_date)
+
+
 def stage_snapshot(raw: DataFrame, run_date: str | dt.date, staging_root: str) -> DataFrame:
     """Clean the newest raw snapshot on or before ``run_date`` and write it
     under run_date's year/month/day of the staging layer.

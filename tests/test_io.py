@@ -74,3 +74,17 @@ def test_helpers(spark):
     assert select_by_type(df, upto="d") == (["id", "p", "d"], ["c", "b"])
     stage = FunctionTransformer(lambda t: t.withColumn("q", F.col("p") * 2))
     assert stage.fit(df).transform(df).first().q == 4.0
+
+
+def test_ingest_csv_dated(spark, tmp_path):
+    from rentlens.plans.etl import ingest_csv
+    # Made-up listing rows for the test.
+    path = tmp_path / "listings.csv"
+    path.write_text("id,zipcode\n1,02134\n2,94103\n", encoding="utf-8")
+    root = str(tmp_path / "raw")
+    assert ingest_csv(spark, str(path), root, "2026-04-05", "id bigint, zipcode string")
+    back = layers.read_dated(spark, root, "2026-04-05").orderBy("id").collect()
+    assert [(r.id, r.zipcode) for r in back] == [(1, "02134"), (2, "94103")]
+    empty = tmp_path / "empty.csv"
+    empty.write_text("id,zipcode\n", encoding="utf-8")
+    assert not ingest_csv(spark, str(empty), root, "2026-04-06", "id bigint, zipcode string")
