@@ -26,6 +26,37 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.price_intervals(snapshots(spark, data_dir))
 
 
+def city_daily_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median log price per snapshot day and city, with the change from the
+    city's previous snapshot day.
+
+    Each listing counts once per day (its latest scrape). Medians are exact:
+    the (day, city) groups go through the same range-bucketed frequency
+    table as the column quartiles, so a city holding most rows is split
+    across tasks.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from rentlens.operators.stats import quantiles_from_frequencies
+
+    days = H.dedupe_listing_days(snapshots(spark, data_dir).select(
+        "id", "snapshot_date", "scraped_at", "city", "log_price"))
+    key = F.struct("snapshot_date", "city")
+    listings = days.groupBy("snapshot_date", "city").agg(F.count(F.lit(1)).alias("listings"))
+    freq = (days.where(F.col("log_price").isNotNull())
+            .groupBy(key.alias("column"), F.col("log_price").alias("value"))
+            .agg(F.count(F.lit(1)).alias("freq")))
+    med = quantiles_from_frequencies(freq, [0.5], ["median_log_price"]).select(
+        F.col("column.snapshot_date").alias("snapshot_date"), F.col("column.city").alias("city"),
+        "median_log_price")
+    same = (listings["snapshot_date"] == med["snapshot_date"]) & listings["city"].eqNullSafe(med["city"])
+    out = listings.join(med, same, "left").select(listings["snapshot_date"], listings["city"], "listings",
+                                                  "median_log_price")
+    prev = F.lag("median_log_price").over(Window.partitionBy("city").orderBy("snapshot_date"))
+    return out.withColumn("change", F.col("median_log_price") - prev)
+
+
 def merge_current_listings(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
     """Current-listings table after merging every snapshot day in date order.
 
@@ -48,6 +79,18 @@ SELECT DISTINCT {_COLS} FROM (
 WHERE scraped_at = _m
 """
 
+CITY_DAILY_PRICE_MEDIANS_SQL = """
+WITH day AS (SELECT id, snapshot_date, city, log_price FROM (
+          SELECT *, row_number() OVER (PARTITION BY id, snapshot_date ORDER BY scraped_at DESC) AS rn
+          FROM listing_snapshots) WHERE rn = 1),
+g AS (SELECT snapshot_date, city, CAST(count(*) AS BIGINT) AS listings,
+             quantile_cont(log_price, 0.5) AS median_log_price
+      FROM day GROUP BY snapshot_date, city)
+SELECT snapshot_date, city, listings, median_log_price,
+       median_log_price - lag(median_log_price) OVER (PARTITION BY city ORDER BY snapshot_date) AS change
+FROM g
+"""
+
 MERGE_CURRENT_LISTINGS_SQL = f"""
 WITH r AS (SELECT *, min(snapshot_date) OVER (PARTITION BY id) AS first_seen,
                   row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, scraped_at DESC) AS rn

@@ -51,6 +51,7 @@ CASES = {
     "standardize_features": (features.standardize_features, features.STANDARDIZE_FEATURES_SQL),
     "price_above_median_label": (features.price_above_median_label, features.PRICE_ABOVE_MEDIAN_LABEL_SQL),
     "dedupe_listing_days": (history.dedupe_listing_days, history.DEDUPE_LISTING_DAYS_SQL),
+    "city_daily_price_medians": (history.city_daily_price_medians, history.CITY_DAILY_PRICE_MEDIANS_SQL),
     "merge_current_listings": (history.merge_current_listings, history.MERGE_CURRENT_LISTINGS_SQL),
     "daily_price_changes": (history.daily_price_changes, history.DAILY_PRICE_CHANGES_SQL),
     "listing_price_history": (history.listing_price_history, history.LISTING_PRICE_HISTORY_SQL),
