@@ -37,6 +37,7 @@ from rentlens.functions.listing import (
 from rentlens.operators import cleaning as C
 from rentlens.operators import encoding as E
 from rentlens.schema import EXPORT_DATE_COLUMNS, ONE_HOT_COLUMNS, POLICY_RANKS
+from rentlens.session import checkpointed
 
 MEDIAN_COLUMNS = ["log_price", "accommodates", "bathrooms", "first_review", "host_response_rate",
                   "host_since", "last_review", "latitude", "longitude", "number_of_reviews",
@@ -146,7 +147,7 @@ class ListingRecipe:
         parsed = _parse(train)
         st.medians = C.medians(parsed, MEDIAN_COLUMNS)
         kept = _after_impute(parsed, st)
-        kept = kept.checkpoint(eager=True)
+        kept = checkpointed(kept)
         ranges = kept.agg(*[F.min(c).alias(f"lo_{c}") for c in EXPORT_DATE_COLUMNS],
                           *[F.max(c).alias(f"hi_{c}") for c in EXPORT_DATE_COLUMNS]).first()
         st.date_ranges = {c: (ranges[f"lo_{c}"], ranges[f"hi_{c}"]) for c in EXPORT_DATE_COLUMNS}

@@ -131,6 +131,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", "rows", "mse", F.sqrt("mse").alias("rmse"), "mae")
 
 
+_KFOLD: dict[tuple, list] = {}
+
+
 def kfold_rmse(spark: SparkSession, data_dir: str, folds: int = 10, models: list[str] | None = None) -> DataFrame:
     """RMSE of each regressor on each of ten hash folds of the training split.
 
@@ -155,8 +158,10 @@ def kfold_rmse(spark: SparkSession, data_dir: str, folds: int = 10, models: list
             out.append((name, f, int(r["rows"]), r["rmse"]))
         return out
 
-    rows = [r for fold_rows in T.in_parallel(one_fold, range(folds), threads=4) for r in fold_rows]
-    return spark.createDataFrame(rows, "model string, fold int, rows bigint, rmse double")
+    key = (spark.sparkContext.applicationId, data_dir, folds, tuple(names))
+    if key not in _KFOLD:
+        _KFOLD[key] = [r for fold_rows in T.in_parallel(one_fold, range(folds), threads=4) for r in fold_rows]
+    return spark.createDataFrame(_KFOLD[key], "model string, fold int, rows bigint, rmse double")
 
 
 def cv_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,13 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives lost executors; the folder is resolved
+    (and registered with the SparkContext) first.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
