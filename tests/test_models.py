@@ -100,3 +100,34 @@ def test_linear_model_beats_mean(spark, data_root):
     joined = scored.join(pred.withColumnRenamed("prediction", "p0"), ["id", "price"])
     assert joined.count() == pred.count()
     assert joined.where(F.abs(F.col("prediction") - F.col("p0")) > 1e-9 * F.abs(F.col("p0")) + 1e-9).count() == 0
+
+
+@pytest.mark.slow
+def test_all_regressors_beat_mean_and_classifier_beats_majority(spark, data_root):
+    from rentlens.plans import models
+    folder = f"{data_root}/sf0.01"
+    p = models.prepared_split(spark, folder)
+    mean = p.train.agg(F.avg("label")).first()[0]
+    test = p.test.dropDuplicates(["id"]).where(F.col("price").isNotNull())
+    base = test.agg(F.sqrt(F.avg((F.lit(mean) - F.col("price")) ** 2))).first()[0]
+    cmp = {r.model: r for r in models.compare_price_models(spark, folder).collect()}
+    assert set(cmp) == {"linear", "tree", "forest", "svr", "boosted"}
+    assert all(r.test_rmse < base for r in cmp.values())
+    assert cmp["tree"].train_rmse <= cmp["linear"].train_rmse
+    assert cmp["boosted"].train_rmse < cmp["linear"].train_rmse
+    clf = models.train_price_classifier(spark, folder).where("split = 'test'").toPandas()
+    majority = max(clf.label.mean(), 1 - clf.label.mean())
+    assert (clf.predicted == clf.label).mean() > majority
+    curve = models.learning_curve(spark, folder).orderBy("epoch").collect()
+    metrics = {r.split: r for r in models.classification_metrics(spark, folder).collect()}
+    assert len(curve) == 50 and curve[-1].train_loss < curve[0].train_loss
+    assert curve[-1].train_loss == pytest.approx(metrics["train"].log_loss, rel=1e-9)
+    assert curve[-1].val_accuracy == pytest.approx(metrics["test"].accuracy, rel=1e-9)
+
+
+@pytest.mark.slow
+def test_kfold_linear(spark, data_root):
+    from rentlens.plans import models
+    rows = models.kfold_rmse(spark, f"{data_root}/sf0.01", models=["linear"]).collect()
+    assert sorted(r.fold for r in rows) == list(range(10))
+    assert all(r.rows > 0 and r.rmse > 0 for r in rows)
