@@ -6,7 +6,6 @@ row, copies included, and each job returns one row per distinct id.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

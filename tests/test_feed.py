@@ -6,7 +6,6 @@ import csv
 import datetime as dt
 import re
 
-from pyspark.sql import functions as F
 
 from rentlens.plans import feed as jobs
 from rentlens.schema import SOURCE_COLUMNS, SOURCE_TYPES
