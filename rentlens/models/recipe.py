@@ -155,9 +155,8 @@ class ListingRecipe:
         cols = OUTLIER_FEATURES + ["price"]
         st.outlier_rounds = C.outlier_rounds(scaled, cols, self.iqr_k, self.max_rounds)
         cleaned = C.apply_outlier_rounds(scaled, cols, st.outlier_rounds)
-        st.rare_types = C.rare_values(cleaned, "property_type", self.rare_k)
+        st.rare_types, st.categories = rare_and_categories(cleaned, self.rare_k)
         encoded = _encode(cleaned, st)
-        st.categories = E.category_lists(encoded, ONE_HOT_COLUMNS)
         st.amenity_groups = amenity_groups(encoded, aliases)
         raw = encoded.select(_raw_features(encoded, st).alias("_raw_arr")).select(
             array_to_vector(F.col("_raw_arr")).alias("_raw"))
@@ -174,6 +173,28 @@ class ListingRecipe:
         return FittedRecipe(st, model)
 
 
+def rare_and_categories(df: DataFrame, rare_k: int) -> tuple[list[str], dict[str, list[str]]]:
+    """The rare property types and the one-hot categories, from one count.
+
+    One (column, value) aggregate over the categorical columns gives both:
+    the ``rare_k`` least frequent property types (ties by value) and the
+    sorted categories each column has once those are collapsed into
+    'Other'. The counts are per category, bounded by the category lists.
+    """
+    counts = (df.select(*[F.col(c).cast("string").alias(c) for c in ONE_HOT_COLUMNS])
+              .unpivot([], ONE_HOT_COLUMNS, "column", "value").where(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).collect())
+    per_col: dict[str, list[tuple[int, str]]] = {c: [] for c in ONE_HOT_COLUMNS}
+    for r in counts:
+        per_col[r["column"]].append((r["rows"], r["value"]))
+    rare = [v for _, v in sorted(per_col["property_type"])[:rare_k]]
+    cats = {c: sorted(v for _, v in per_col[c]) for c in ONE_HOT_COLUMNS}
+    if rare:
+        kept = set(cats["property_type"]) - set(rare)
+        cats["property_type"] = sorted(kept | {"Other"})
+    return rare, cats
+
+
 def amenity_groups(df: DataFrame, aliases: DataFrame) -> list[tuple[str, list[str]]]:
     """Canonical tags with the vocabulary tags that set them, sorted by tag.
 
