@@ -66,3 +66,12 @@ def test_policy_rank(spark):
                                 ("flexible",), ("Strict",), (None,)], "p string")
     got = [r.k for r in df.select(L.policy_rank("p", POLICY_RANKS).alias("k")).collect()]
     assert got == [3, 3, 2, 1, 0, 0, 0]
+
+
+def test_split_ignores_partitioning_and_keeps_copies_together(spark):
+    from rentlens.operators.encoding import split_assignment
+    rows = [(i % 50,) for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint")
+    a = {(r.id, r.split) for r in split_assignment(df.repartition(7)).collect()}
+    b = {(r.id, r.split) for r in split_assignment(df.coalesce(1)).collect()}
+    assert a == b and len(a) == 50
