@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.stats import frequency_table, quantiles_from_frequencies
+from rentlens.session import checkpointed
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -117,26 +118,69 @@ def _column_rounds(k: float, max_rounds: int):
     return run
 
 
+# Columns with at most this many distinct values are iterated inside one task.
+TASK_VALUES_LIMIT = 2_000_000
+
+
 def outlier_rounds(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-                   max_rounds: int = 100) -> dict[str, list[tuple[float, float, float]]]:
+                   max_rounds: int = 100,
+                   task_values_limit: int = TASK_VALUES_LIMIT) -> dict[str, list[tuple[float, float, float]]]:
     """Learn the rounds of median replacement that leave no outliers.
 
     The rows are reduced to a (column, value, freq) table with a map-side
-    combined aggregate, so its size is the number of distinct values. Each
-    column's table is then iterated in one task (columns run in parallel):
-    a round computes the interpolated quartiles and median of the current
-    values, replaces values strictly outside the fences with that median,
-    and repeats until nothing is outside. A column needing more than
-    ``max_rounds`` rounds fails the job. Returns (low, high, median) per round.
+    combined aggregate, so its size is the number of distinct values. A
+    round computes the interpolated quartiles and median of a column's
+    current values, replaces values strictly outside the fences with that
+    median, and repeats until nothing is outside; a column needing more
+    than ``max_rounds`` rounds fails the job. Returns (low, high, median)
+    per round.
+
+    Columns whose distinct values are checked to be at most
+    ``task_values_limit`` are iterated inside one ``applyInPandas`` task
+    each (all rounds in one job, columns in parallel). Larger columns run
+    round by round as distributed jobs on the frequency table, with
+    range-bucketed quantiles and a checkpoint per round.
     """
-    freq = frequency_table(df, columns)
-    rounds = (freq.groupBy("column")
-              .applyInPandas(_column_rounds(k, max_rounds),
-                             "column string, round int, low double, high double, median double")
-              .collect())
+    freq = checkpointed(frequency_table(df, columns))
+    sizes = {r["column"]: r["count"] for r in freq.groupBy("column").count().collect()}
+    small = [c for c in columns if sizes.get(c, 0) <= task_values_limit]
+    large = [c for c in columns if sizes.get(c, 0) > task_values_limit]
+    learned: dict[str, list[tuple[float, float, float]]] = {c: [] for c in columns}
+    if small:
+        rounds = (freq.where(F.col("column").isin(small)).groupBy("column")
+                  .applyInPandas(_column_rounds(k, max_rounds),
+                                 "column string, round int, low double, high double, median double")
+                  .collect())
+        for r in sorted(rounds, key=lambda x: (x["column"], x["round"])):
+            learned[r["column"]].append((r["low"], r["high"], r["median"]))
+    if large:
+        learned.update(_distributed_rounds(freq.where(F.col("column").isin(large)), large, k, max_rounds))
+    return learned
+
+
+def _distributed_rounds(freq: DataFrame, columns: Sequence[str], k: float,
+                        max_rounds: int) -> dict[str, list[tuple[float, float, float]]]:
+    spark = freq.sparkSession
     learned: dict[str, list[tuple[float, float, float]]] = {c: [] for c in columns}
-    for r in sorted(rounds, key=lambda x: (x["column"], x["round"])):
-        learned[r["column"]].append((r["low"], r["high"], r["median"]))
+    active = list(columns)
+    for done in range(max_rounds + 1):
+        if not active:
+            break
+        stats = fence_stats(freq.where(F.col("column").isin(active)), k)
+        hits = (freq.join(F.broadcast(stats), "column")
+                .groupBy("column", "low", "high", "median")
+                .agg(F.sum(F.when((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")),
+                                  F.col("freq")).otherwise(0)).alias("outside"))
+                .collect())
+        changing = {r["column"]: (r["low"], r["high"], r["median"]) for r in hits if r["outside"] > 0}
+        if not changing:
+            break
+        if done == max_rounds:
+            raise RuntimeError(f"outlier replacement did not settle within {max_rounds} rounds")
+        for c, f in changing.items():
+            learned[c].append(f)
+        active = list(changing)
+        freq = checkpointed(_replace_in_frequencies(spark, freq, changing))
     return learned
 
 

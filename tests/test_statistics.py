@@ -48,6 +48,17 @@ def test_outliers_once_and_until_stable(spark):
     assert [r.x for r in flat] == [5, 5, 5, 5, 5]
 
 
+def test_outlier_rounds_distributed_path_agrees(spark):
+    df = _frame(spark, [1, 2, 2, 4, 9, 30, None, 7, 7, 120, -40, 3.5])
+    in_task = C.outlier_rounds(df, ["x"])
+    distributed = C.outlier_rounds(df, ["x"], task_values_limit=0)
+    assert len(in_task["x"]) >= 1
+    assert [tuple(round(v, 9) for v in r) for r in in_task["x"]] == \
+        [tuple(round(v, 9) for v in r) for r in distributed["x"]]
+    with pytest.raises(Exception):
+        C.outlier_rounds(_frame(spark, [1, 2, 2, 4, 9, 30]), ["x"], max_rounds=1, task_values_limit=0)
+
+
 def test_outlier_round_cap_fails(spark):
     with pytest.raises(Exception):
         C.outlier_rounds(_frame(spark, [1, 2, 2, 4, 9, 30]), ["x"], max_rounds=1)
