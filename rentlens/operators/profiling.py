@@ -65,22 +65,38 @@ def null_patterns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows, distinct rows, copies and rows repeating a ``key`` combination.
 
-    Rows are partitioned once by ``key``; both the whole-row grouping and the
-    key grouping reuse that partitioning, so the job has a single shuffle.
+    Whole rows are never shuffled just to be compared: each row is reduced
+    to its key plus two independent 64-bit hashes of all columns, and those
+    small tuples are grouped (with map-side combining). Only rows whose
+    tuple occurs more than once are candidates for being copies; they are
+    picked out with a semi-join and their full contents compared exactly,
+    so a hash collision can never merge two different rows.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    by_row = (df.repartition(*[F.col(k) for k in key])
-              .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
-    by_key = by_row.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-    return by_key.agg(
-        F.sum("_rows").cast("bigint").alias("rows"),
-        F.sum("_distinct").cast("bigint").alias("distinct_rows"),
-        F.count(F.lit(1)).alias("_keys"),
-    ).select(
-        "rows", "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
-        (F.col("rows") - F.col("_keys")).alias("repeated_listing_days"),
-    )
+    h1 = F.xxhash64(*cols)
+    h2 = F.hash(*cols)
+    tagged = df.select(*cols, h1.alias("_h1"), h2.alias("_h2"))
+    groups = (tagged.groupBy(*key, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")))
+    multi = groups.where(F.col("_n") > 1).select(*key, "_h1", "_h2")
+    candidates = tagged.join(multi, [*key, "_h1", "_h2"], "left_semi")
+    exact = (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+             .agg(F.count(F.lit(1)).alias("_distinct_multi")))
+    per_key = groups.groupBy(*key).agg(F.sum("_n").alias("_rows"),
+                                       F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)).alias("_single"))
+    totals = per_key.agg(F.sum("_rows").cast("bigint").alias("rows"),
+                         F.sum("_single").cast("bigint").alias("_single"),
+                         F.count(F.lit(1)).alias("_keys"),
+                         F.lit(0).cast("bigint").alias("_distinct_multi"))
+    multi_part = exact.select(*[F.lit(0).cast("bigint").alias(c) for c in ("rows", "_single", "_keys")],
+                              F.col("_distinct_multi").cast("bigint").alias("_distinct_multi"))
+    both = totals.unionByName(multi_part).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("rows", "_single", "_keys", "_distinct_multi")])
+    distinct_rows = F.col("_single") + F.col("_distinct_multi")
+    return both.select(
+        "rows", distinct_rows.cast("bigint").alias("distinct_rows"),
+        (F.col("rows") - distinct_rows).cast("bigint").alias("duplicate_rows"),
+        (F.col("rows") - F.col("_keys")).cast("bigint").alias("repeated_listing_days"))
 
 
 def key_uniqueness(df: DataFrame, key: str) -> DataFrame:

@@ -115,3 +115,13 @@ def test_bucketed_quantiles_match_numpy(spark):
         want = np.quantile(vals, [0.1, 0.25, 0.5, 0.75, 0.99])
         assert q.n == 4000
         assert np.allclose([q.a, q.b, q.c, q.d, q.e], want, rtol=1e-12)
+
+
+def test_duplicate_counts_verify_hash_matches(spark):
+    import datetime as dt
+    d = dt.date(2026, 4, 1)
+    # Two different rows whose hashes agree (NULL moves between columns), plus a true copy.
+    rows = [(1, d, None, "x"), (1, d, "x", None), (1, d, "x", None), (2, d, "y", "y")]
+    df = spark.createDataFrame(rows, "id bigint, snapshot_date date, a string, b string")
+    r = P.duplicate_counts(df, ["id", "snapshot_date"]).first()
+    assert (r.rows, r.distinct_rows, r.duplicate_rows, r.repeated_listing_days) == (4, 3, 1, 2)
