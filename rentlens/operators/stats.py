@@ -27,8 +27,12 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_values(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
 
 
+# A column whose distinct values are at most this many is ranked in one window partition.
+WINDOW_VALUES_LIMIT = 2_000_000
+
+
 def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: Sequence[str],
-                               weight: str = "freq", buckets: int = 64) -> DataFrame:
+                               weight: str = "freq", buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at 0-based position p * (n - 1).
 
     ``freq`` holds (column, value, <weight>); the result has one row per column
@@ -38,8 +42,14 @@ def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: S
     no task sorts a whole column, each column's distinct values are split
     into ``buckets`` ranges at approximate cut points; every range is sorted
     on its own and shifted by the weight of the ranges before it (a small
-    per-column prefix sum), which keeps the ranks exact.
+    per-column prefix sum), which keeps the ranks exact. By default the
+    table is cached and measured first: columns are split into 64 ranges
+    only when one holds more than ``WINDOW_VALUES_LIMIT`` distinct values.
     """
+    if buckets is None:
+        freq = freq.persist()
+        largest = freq.groupBy("column").count().agg(F.max("count").alias("m")).first()["m"] or 0
+        buckets = 64 if largest > WINDOW_VALUES_LIMIT else 1
     if buckets > 1:
         cuts = freq.groupBy("column").agg(
             F.percentile_approx("value", [(i + 1) / buckets for i in range(buckets - 1)], 1000).alias("_cuts"))
