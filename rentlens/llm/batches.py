@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-BLOCK_ROWS = 500
-
 
 def map_texts(docs: DataFrame, made: pa.Schema,
               columns: Callable[..., Sequence[Sequence]],
-              id_column: str = "doc_id", text_column: str = "text", *others: str) -> DataFrame:
+              id_column: str = "doc_id", text_column: str = "text", *others: str,
+              block_rows: int = 500) -> DataFrame:
     """The id of every row, with the columns ``made`` from its text.
 
     ``columns`` gets a list of texts, and one for each of the columns
@@ -26,8 +25,8 @@ def map_texts(docs: DataFrame, made: pa.Schema,
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                block = batch.slice(start, BLOCK_ROWS)
+            for start in range(0, batch.num_rows, block_rows):
+                block = batch.slice(start, block_rows)
                 values = columns(*[column.to_pylist() for column in block.columns[1:]])
                 arrays = [pa.array(x, field.type) for x, field in zip(values, made, strict=True)]
                 yield pa.RecordBatch.from_arrays([block.column(0), *arrays], schema=schema)

@@ -14,9 +14,10 @@ import base64
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -29,11 +30,13 @@ from rentlens.llm.pieces import cut
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_000_000
+#: Documents whose new words are replayed together.
+BLOCK_ROWS = 5_000
 
-_SHIFT = 24
 _WORD_END = -1
 _JOINED = -2
+_NO_MERGE = -1
 
 
 class MergeReplay:
@@ -44,87 +47,121 @@ class MergeReplay:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.decimals = {rank: str(rank) for rank in self.tokens}
-        self.pairs = {}
+        single = [self.ranks[bytes([byte])] for byte in range(256)]
+        self.single = np.array(single)
+        #: For each merge, the pairs that it joins; for each token, its partners on either side.
+        self.halves: dict[int, list[tuple[int, int]]] = {}
+        to_right: dict[int, list[tuple[int, int]]] = {}
+        to_left: dict[int, list[tuple[int, int]]] = {}
         for token, rank in self.ranks.items():
             for at in range(1, len(token)):
                 left, right = self.ranks.get(token[:at]), self.ranks.get(token[at:])
                 if left is not None and right is not None:
-                    self.pairs[left << _SHIFT | right] = rank
-        self.single = [self.ranks[bytes([byte])] for byte in range(256)]
+                    self.halves.setdefault(rank, []).append((left, right))
+                    to_right.setdefault(left, []).append((right, rank))
+                    to_left.setdefault(right, []).append((left, rank))
+        self.to_right = {token: np.array(found).T for token, found in to_right.items()}
+        self.to_left = {token: np.array(found).T for token, found in to_left.items()}
+        # The last two places are for the marks below zero, which merge with nothing.
+        self.merge_with = np.full(max(self.tokens) + 3, _NO_MERGE)
+        self.byte_pairs = np.full((256, 256), _NO_MERGE)
+        for left in range(256):
+            for right in range(256):
+                rank = self.ranks.get(bytes([left, right]))
+                if rank is not None:
+                    self.byte_pairs[left, right] = rank
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def replay(self, words: list[bytes]) -> list[list[int]]:
+    def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """The ids of each word, all merges applied across the words in rank order."""
-        symbols: list[int] = [_WORD_END]
-        for word in words:
-            symbols.extend(map(self.single.__getitem__, word))
-            symbols.append(_WORD_END)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        pair_rank = self.pairs.get
-        places: dict[int, list[int]] = {}
-        for at in range(len(symbols) - 1):
-            rank = pair_rank(symbols[at] << _SHIFT | symbols[at + 1])
-            if rank is not None:
-                places.setdefault(rank, []).append(at)
-        queue = list(places)
-        heapify(queue)
-        while queue:
-            rank = heappop(queue)
-            waiting: list[int] = []
-            held_to = -1
-            for at in sorted(places.pop(rank)):
-                if at <= held_to:
-                    waiting.append(at)
-                    continue
-                right = after[at]
-                if symbols[at] < 0 or pair_rank(symbols[at] << _SHIFT | symbols[right]) != rank:
-                    continue
-                symbols[at], symbols[right] = rank, _JOINED
-                beyond = after[at] = after[right]
-                before[beyond] = at
-                left = before[at]
-                for start, key in ((at, rank << _SHIFT | symbols[beyond]),
-                                   (left, symbols[left] << _SHIFT | rank)):
-                    new = pair_rank(key)
-                    if new is None:
-                        continue
-                    if new not in places:
-                        places[new] = []
-                        heappush(queue, new)
-                    places[new].append(start)
-                    if new < rank:  # this word must take the earlier merge first
-                        held_to = symbols.index(_WORD_END, at)
-            if waiting:
+        laid_out = np.frombuffer(b"\0".join([b"", *words, b""]), np.uint8)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        word_ends = np.concatenate([[0], np.cumsum(lengths + 1)])
+        symbols = self.single[laid_out]
+        symbols[word_ends] = _WORD_END
+        word_of = np.repeat(np.arange(len(words) + 1), [1, *(lengths + 1)])
+        after = np.arange(1, len(symbols) + 1)
+        before = np.arange(-1, len(symbols) - 1)
+
+        # The inverted index: for each merge, where its pair stands.
+        places: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def enter(at: np.ndarray, ranks: np.ndarray) -> None:
+            use = ranks != _NO_MERGE
+            at, ranks = at[use], ranks[use]
+            if not len(at):
+                return
+            order = np.argsort(ranks, kind="stable")
+            at, ranks = at[order], ranks[order]
+            starts = np.flatnonzero(np.diff(ranks, prepend=_NO_MERGE)).tolist()
+            for begin, end in zip(starts, [*starts[1:], len(at)], strict=True):
+                rank = int(ranks[begin])
                 if rank not in places:
                     places[rank] = []
                     heappush(queue, rank)
-                places[rank].extend(waiting)
-        encoded, ids = [], []
-        for symbol in symbols[1:]:
-            if symbol >= 0:
-                ids.append(symbol)
-            elif symbol == _WORD_END:
-                encoded.append(ids)
-                ids = []
-        return encoded
+                places[rank].append(at[begin:end])
+
+        pairs = self.byte_pairs[laid_out[:-1], laid_out[1:]]
+        pairs[word_ends[:-1]] = pairs[word_ends[1:] - 1] = _NO_MERGE
+        enter(np.arange(len(pairs)), pairs)
+        while queue:
+            rank = heappop(queue)
+            at = np.unique(np.concatenate(places.pop(rank)))
+            left, right = symbols[at], symbols[after[at]]
+            stands = np.zeros(len(at), bool)
+            for one, other in self.halves[rank]:
+                stands |= (left == one) & (right == other)
+            at = at[stands]
+            if not len(at):
+                continue
+            # One merge a word, the leftmost; it may bring a pair of lower rank.
+            leftmost = np.diff(word_of[at], prepend=-1) != 0
+            if not leftmost.all():
+                places[rank] = [at[~leftmost]]
+                heappush(queue, rank)
+                at = at[leftmost]
+            joined = after[at]
+            beyond, left = after[joined], before[at]
+            symbols[at], symbols[joined] = rank, _JOINED
+            after[at], before[beyond] = beyond, at
+            for place, neighbour, merges in ((at, beyond, self.to_right), (left, left, self.to_left)):
+                if rank in merges:
+                    partners, ranks = merges[rank]
+                    self.merge_with[partners] = ranks
+                    enter(place, self.merge_with[symbols[neighbour]])
+                    self.merge_with[partners] = _NO_MERGE
+
+        merged = symbols[symbols != _JOINED]
+        cuts = (np.flatnonzero(merged == _WORD_END) + 1).tolist()
+        ids = merged.tolist()
+        return [tuple(ids[begin:end - 1]) for begin, end in zip(cuts, cuts[1:], strict=False)]
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the pieces not met before; a word that is a token stays whole."""
-        new = set(pieces).difference(self.known)
+        pieces = set(pieces)
+        new = pieces.difference(self.known)
         if not new:
             return
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
-            new = set(pieces)
-        split = {piece: self.split.findall(piece) for piece in new}
-        words = {word: word.encode() for word in set(chain.from_iterable(split.values()))}
-        ids = {word: [self.ranks[raw]] for word, raw in words.items() if raw in self.ranks}
-        rest = [word for word in words if word not in ids]
-        ids.update(zip(rest, self.replay([words[word] for word in rest]), strict=True))
+            new = pieces
+        split = {piece: [piece] if piece[1:].isalpha() and piece[0] == " "
+                 else self.split.findall(piece) for piece in new}
+        ids: dict[str, tuple[int, ...]] = {}
+        rest, raw = [], []
+        for word in set(chain.from_iterable(split.values())):
+            encoded = word.encode()
+            if encoded in self.ranks:
+                ids[word] = (self.ranks[encoded],)
+            else:
+                rest.append(word)
+                raw.append(encoded)
+        ids.update(zip(rest, self.replay(raw), strict=True))
         for piece, parts in split.items():
-            self.known[piece] = tuple(chain.from_iterable(map(ids.__getitem__, parts)))
+            self.known[piece] = (ids[parts[0]] if len(parts) == 1
+                                 else tuple(chain.from_iterable(map(ids.__getitem__, parts))))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text, in order."""
@@ -162,7 +199,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
         return list(map(len, ids)), ids
 
     made = pa.schema([("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
-    return map_texts(docs, made, columns)
+    return map_texts(docs, made, columns, block_rows=BLOCK_ROWS)
 
 
 def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
@@ -186,4 +223,4 @@ def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
 
     made = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                       ("decoded_sha256", pa.string())])
-    return map_texts(docs, made, columns)
+    return map_texts(docs, made, columns, block_rows=BLOCK_ROWS)
