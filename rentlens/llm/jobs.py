@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import block_search, bpe, disclosure, page_text, rule_ledger, source_schedule, token_planes
+from rentlens.llm import (block_search, bpe, dart_minhash, disclosure, page_text, rule_ledger,
+                          source_schedule, token_planes)
 from rentlens.session import fresh_dir
 
 #: Text that one task should handle, in bytes.
@@ -79,3 +80,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where personal data, and words that disclose it, stand in the documents."""
     return disclosure.locate_personal_data(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts of each document."""
+    return dart_minhash.near_duplicates(_table(spark, data_dir, "documents"))
