@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import (block_search, bpe, dart_minhash, disclosure, page_text, rule_ledger,
-                          source_schedule, token_planes)
+from rentlens.llm import (block_search, bpe, context_tree, dart_minhash, disclosure, page_text,
+                          rule_ledger, source_schedule, token_planes)
 from rentlens.session import fresh_dir
 
 #: Text that one task should handle, in bytes.
@@ -85,3 +85,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts of each document."""
     return dart_minhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a model of all the others."""
+    return context_tree.score_documents(_table(spark, data_dir, "documents"))
