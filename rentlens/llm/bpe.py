@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from rentlens.llm.batches import map_texts
-from rentlens.llm.pieces import cut
+from rentlens.llm.pieces import cut, piece_text
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -147,8 +147,8 @@ class MergeReplay:
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
             new = pieces
-        split = {piece: [piece] if piece[1:].isalpha() and piece[0] == " "
-                 else self.split.findall(piece) for piece in new}
+        split = {piece: [" " + piece] if piece.isalpha() else self.split.findall(piece_text(piece))
+                 for piece in new}
         ids: dict[str, tuple[int, ...]] = {}
         rest, raw = [], []
         for word in set(chain.from_iterable(split.values())):

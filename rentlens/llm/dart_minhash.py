@@ -11,15 +11,17 @@ coordinates, where the usual scheme hashes n * k times.
 Documents that agree in a band of coordinates share a bucket. Groups of copies
 may be very large, so no bucket is expanded into pairs: the member that shares
 most buckets with others, the likely original, is the centre with which the
-rest are compared. Those that are similar are done; the others get twice as
-many centres, until none is left. Only exact comparisons make links.
+rest are compared. Those that are similar are done; the others get more and
+more centres, until none is left. A sketch of two bits a coordinate rules out
+most pairs that only happen to share a bucket; what remains is compared
+exactly, and only that makes links.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,6 +31,11 @@ from rentlens.session import checkpointed
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+#: Coordinates whose sketches may differ. Pairs of similarity 0.8 differ in 19 of 125 on average,
+#: with a standard deviation of 4.
+MOST_DIFFERENT = 36
+#: By how much the centres of a bucket grow from round to round.
+MORE_CENTRES = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cumulative Poisson(1) probabilities, for the number of darts in a unit cell.
@@ -100,21 +107,37 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def _sketch(signature: np.ndarray) -> np.ndarray:
+    """The lowest two bits of each coordinate, as two planes of two integers each."""
+    bits = np.zeros((2, 128), np.uint8)
+    bits[0, :len(signature)], bits[1, :len(signature)] = signature & 1, signature >> 1 & 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _differing() -> Column:
+    """How many coordinates differ between ``_sketch`` and ``sketch``."""
+    differ = [F.get("_sketch", F.lit(at)).bitwiseXOR(F.get("sketch", F.lit(at))) for at in range(4)]
+    return (F.bit_count(differ[0].bitwiseOR(differ[2])) + F.bit_count(differ[1].bitwiseOR(differ[3])))
+
+
 def _sign(texts: list[str], keys: list[int]) -> tuple[list, ...]:
-    """Each text's key, the key of its set of shingles, and its buckets."""
-    sets, buckets = [], []
+    """Each text's key, the key of its set of shingles, its buckets and sketch."""
+    sets, buckets, sketches = [], [], []
     for text in texts:
         elements = shingles(text)
         sets.append(int(_signed(mix(elements, 10).sum(keepdims=True, dtype=np.uint64))[0]))
         if len(elements):
-            bands = dart_signature(elements, np.ones(len(elements)), BANDS * ROWS).reshape(BANDS, ROWS)
+            signature = dart_signature(elements, np.ones(len(elements)), BANDS * ROWS)
+            bands = signature.reshape(BANDS, ROWS)
             folded = mix(np.arange(BANDS, dtype=np.uint64), 11)
             for row in range(ROWS):
                 folded = mix(folded ^ bands[:, row], 12)
             buckets.append(_signed(folded))
+            sketches.append(_sketch(signature))
         else:
             buckets.append([])
-    return keys, sets, buckets
+            sketches.append([])
+    return keys, sets, buckets, sketches
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -128,7 +151,7 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links(hits: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between similar nodes of ``hits``, which has ``bucket, node, popularity``."""
+    """Links between similar nodes of ``hits``, which has ``bucket, node, popularity, sketch``."""
     spark = hits.sparkSession
     links = spark.createDataFrame([], "centre long, node long")
     order = Window.partitionBy("bucket").orderBy(F.desc("popularity"), "node")
@@ -136,15 +159,17 @@ def _links(hits: DataFrame, sets: DataFrame) -> DataFrame:
     while not hits.isEmpty():
         turns = hits.withColumn("turn", F.row_number().over(order))
         centre = turns.where(F.col("turn") <= centres).select(
-            "bucket", F.col("node").alias("centre"), F.col("turn").alias("_turn"))
-        met = turns.join(centre, "bucket").where("_turn < turn")
+            "bucket", F.col("node").alias("centre"), F.col("turn").alias("_turn"),
+            F.col("sketch").alias("_sketch"))
+        met = turns.join(centre, "bucket").where(
+            (F.col("_turn") < F.col("turn")) & (_differing() <= MOST_DIFFERENT))
         found = checkpointed(_similar_pairs(met.select("centre", "node").distinct(), sets))
         links = links.union(found)
         done = met.join(found, ["centre", "node"]).select("bucket", "node").distinct()
         left = (turns.where(F.col("turn") > centres).join(done, ["bucket", "node"], "left_anti")
                 .withColumn("members", F.count("*").over(Window.partitionBy("bucket"))))
-        hits = checkpointed(left.where("members > 1").select("bucket", "node", "popularity"))
-        centres *= 2
+        hits = checkpointed(left.where("members > 1").select(*hits.columns))
+        centres *= MORE_CENTRES
     return links
 
 
@@ -179,23 +204,26 @@ def classify(docs: DataFrame) -> DataFrame:
     text. Repeated rows and null ids are kept.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    made = pa.schema([("text_key", pa.int64()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+    made = pa.schema([("text_key", pa.int64()), ("node", pa.int64()),
+                      ("buckets", pa.list_(pa.int64())),
+                      ("sketch", pa.list_(pa.int64()))])
     signed = checkpointed(map_texts(keyed, made, _sign, "doc_id", "text", "text_key"))
 
     nodes = signed.groupBy("node").agg(F.first("buckets").alias("buckets"),
+                                       F.first("sketch").alias("sketch"),
                                        F.min("text_key").alias("text_key"))
     in_bucket = F.count("*").over(Window.partitionBy("bucket"))
-    hits = checkpointed(nodes.select("node", "text_key", F.explode("buckets").alias("bucket"))
+    hits = checkpointed(nodes.select("node", F.explode("buckets").alias("bucket"))
                         .withColumn("members", in_bucket).where("members > 1"))
-    popular = hits.groupBy("node", "text_key").agg(F.sum("members").alias("popularity"))
+    popular = checkpointed(hits.groupBy("node").agg(F.sum("members").alias("popularity"))
+                           .join(nodes.select("node", "text_key", "sketch"), "node"))
 
     made = pa.schema([("shingles", pa.list_(pa.int64()))])
     compared = (keyed.join(popular.select("text_key", "node"), "text_key")
                 .dropDuplicates(["node"]).select("node", "text"))
     sets = checkpointed(map_texts(compared, made, lambda texts: [[_signed(shingles(x)) for x in texts]],
                                   "node"))
-    links = _links(hits.join(popular.select("node", "popularity"), "node")
-                   .select("bucket", "node", "popularity"), sets)
+    links = _links(hits.join(popular, "node").select("bucket", "node", "popularity", "sketch"), sets)
     return signed.join(components(links), "node", "left").select(
         "doc_id", "text_key", F.coalesce("component", "node").alias("class"))
 

@@ -16,6 +16,15 @@ _CUT = regex.compile(r" (?=\S)")
 
 
 def cut(text: str) -> list[str]:
-    """The pieces of ``text``; every one but the first starts with its space."""
+    """The pieces of ``text``, to be read by ``piece_text``.
+
+    The space before each piece is left out. The first piece has none, and is
+    marked by a space instead; no other starts with one.
+    """
     pieces = _CUT.split(text) if _SPACE_RUN.search(text) or text.endswith(" ") else text.split(" ")
-    return [pieces[0], *[" " + piece for piece in pieces[1:]]]
+    pieces[0] = " " + pieces[0]
+    return pieces
+
+
+def piece_text(piece: str) -> str:
+    return piece[1:] if piece.startswith(" ") else " " + piece

@@ -13,6 +13,7 @@ commits them, and a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from rentlens.llm.pieces import cut
+from rentlens.llm.pieces import cut, piece_text
 
 #: Ids of a block, and the ids after which a chunk ends with its document.
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 #: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_300_000
+#: Documents whose new pieces are encoded together.
+BLOCK_ROWS = 2_000
 END_ID = 0
 
 _CHUNK = pa.schema([
@@ -50,6 +53,7 @@ class PieceTokenizer:
     """Encodes texts with a ``tokenizers`` file; each distinct piece only once."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -60,7 +64,7 @@ class PieceTokenizer:
             self.known.clear()
             new = pieces
         new = list(new)
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(list(map(piece_text, new)), add_special_tokens=False)
         for piece, encoding in zip(new, encoded, strict=True):
             self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
 
@@ -125,8 +129,8 @@ def write_token_planes(docs: DataFrame, tokenizer_path: str, out: str, parts: in
         end = np.array([END_ID], "<u4").tobytes()
         part, start, size, doc_ids, ids = 0, 0, 0, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                block = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                block = batch.slice(at, BLOCK_ROWS)
                 part = block["part"][0].as_py()
                 encoded = tokenizer.encode(block["text"].to_pylist())
                 for doc_id, raw in zip(block["doc_id"].to_pylist(), encoded, strict=True):
