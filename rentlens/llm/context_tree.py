@@ -178,6 +178,30 @@ def _count_block(rows: pa.Table) -> pa.Table:
         schema=_COUNTS)
 
 
+class Costs:
+    """Finds costs by sequence: in a hashed slot, or by search where two share one."""
+
+    SLOT_BITS = 21
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.costs = grams[order], costs[order]
+        self.held, self.cost = np.full(1 << self.SLOT_BITS, -1), np.zeros(1 << self.SLOT_BITS)
+        slots = self._slots(self.grams)
+        self.held[slots], self.cost[slots] = self.grams, self.costs
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        hashed = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (hashed >> np.uint64(64 - self.SLOT_BITS)).view(np.int64)
+
+    def total(self, grams: np.ndarray) -> float:
+        slots = self._slots(grams)
+        costs = self.cost[slots]
+        others = np.flatnonzero(self.held[slots] != grams)
+        costs[others] = self.costs[np.searchsorted(self.grams, grams[others])]
+        return float(costs.sum())
+
+
 def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
     """Scores of a block's texts from the costs of its words and sequences."""
     if not rows.num_rows:
@@ -185,15 +209,14 @@ def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
     is_word = pc.is_null(costs["gram"])
     words, grams = costs.filter(is_word), costs.filter(pc.invert(is_word))
     logs = dict(zip(words["word"].to_pylist(), words["cost"].to_pylist(), strict=True))
-    order = np.argsort(grams["gram"].to_numpy())
-    keys, values = grams["gram"].to_numpy()[order], grams["cost"].to_numpy()[order]
+    paid = Costs(grams["gram"].to_numpy(), grams["cost"].to_numpy())
     found = []
     for doc_id, text, out in zip(*(rows[x].to_pylist() for x in ("doc_id", "text", "held_out")),
                                  strict=True):
         raw = text.encode().translate(_LOWER)
         tokens = [*raw.split(), b""]
         known = [log for log in map(logs.__getitem__, tokens) if log is not None]
-        score = values[np.searchsorted(keys, sequences(raw))].sum()
+        score = paid.total(sequences(raw))
         found.append((doc_id, out, len(tokens), len(known), sum(known), score, len(raw) + 1, 0, 0))
     new = [int(words[x].to_numpy().sum()) for x in ("new_word", "n")]
     found[0] = (*found[0][:-2], *new)
