@@ -26,13 +26,23 @@ def postal_code_shape_ok(c: Column | str) -> Column:
     return c.isNotNull() & ((F.length(c) == 5) | c.endswith(".0"))
 
 
+def plain_number(c: Column | str) -> Column:
+    """Text in decimal notation as a double; anything else gives NULL.
+
+    A cast alone would also read suffixes such as '1234d' and hexadecimal.
+    """
+    c = _col(c)
+    decimal = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+    return F.when(c.rlike(decimal), c.try_cast("double"))
+
+
 def normalize_postal_code(c: Column | str) -> Column:
     """Parse the code as a number, truncate it and pad it to five digits.
 
     '4410.0' gives '04410'. Text that does not parse gives NULL, so callers can
     drop it; NULL is never formatted as text.
     """
-    as_long = _col(c).try_cast("double").try_cast("bigint")
+    as_long = plain_number(c).try_cast("bigint")
     return F.when(as_long.isNotNull(), F.format_string("%05d", as_long))
 
 
@@ -86,7 +96,7 @@ def days_since_epoch(c: Column | str) -> Column:
 def parse_percent(c: Column | str) -> Column:
     """'95%' gives 95.0: the last character is dropped and the rest parsed."""
     c = _col(c)
-    return F.when(F.length(c) > 0, c.substr(F.lit(1), F.length(c) - 1)).try_cast("double")
+    return plain_number(F.when(F.length(c) > 0, c.substr(F.lit(1), F.length(c) - 1)))
 
 
 def log_offset(c: Column | str, offset: float = 0.1) -> Column:

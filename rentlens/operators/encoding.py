@@ -19,8 +19,6 @@ from rentlens.functions.listing import hash_bucket
 
 # Characters that separate amenity tags in the tag-list text.
 TAG_LIST_CHARS = '{}"'
-# Relations below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 1_000_000
 
 
 def amenity_tokens(c: Column | str) -> Column:
@@ -46,10 +44,6 @@ def canonical_tag(tag_col: str, aliases: DataFrame) -> tuple[DataFrame, Column]:
     return _alias_map(aliases), F.coalesce(F.col("canonical"), F.col(tag_col))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def substring_matches(texts: DataFrame, key: Sequence[str], text_col: str, vocabulary: DataFrame) -> DataFrame:
     """(key..., tag) for every vocabulary tag occurring in the text as a substring.
 
@@ -62,17 +56,14 @@ def substring_matches(texts: DataFrame, key: Sequence[str], text_col: str, vocab
     runs = texts.select(*key, F.explode(F.array_distinct(F.split(F.col(text_col), r'[,{}"]'))).alias("run"))
     runs = runs.where(F.length("run") > 0)
     vocab = vocabulary.select(F.col("tag")).distinct()
-    lengths = vocab.agg(F.max(F.length("tag")).alias("m")).first()["m"] or 0
+    lengths = vocab.agg(F.collect_set(F.length("tag")).alias("all")).first()["all"]
     distinct_runs = runs.select("run").distinct()
-    subs = distinct_runs.select(
-        "run",
-        F.explode(F.expr(
-            f"flatten(transform(sequence(1, length(run)), i -> "
-            f"transform(sequence(i, least(length(run), i + {int(lengths)} - 1)), "
-            f"j -> substring(run, i, j - i + 1))))")).alias("tag"))
+    size = F.explode(F.array(*map(F.lit, lengths)).cast("array<int>"))
+    fitting = distinct_runs.select("run", size.alias("size")).where("size <= length(run)")
+    subs = (fitting.withColumn("at", F.explode(F.expr("sequence(1, length(run) - size + 1)")))
+            .select("run", F.expr("substring(run, at, size)").alias("tag")))
     run_tags = subs.join(vocab, "tag").select("run", "tag").distinct()
-    n = run_tags.count()
-    return (runs.join(_maybe_broadcast(run_tags, n), "run")
+    return (runs.join(run_tags, "run")
             .select(*key, "tag").distinct())
 
 

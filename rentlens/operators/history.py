@@ -87,10 +87,11 @@ def price_intervals(df: DataFrame) -> DataFrame:
 class CurrentListings:
     """A current-listings table kept by merging daily snapshots in date order.
 
-    Layout under ``root``: ``versions/v=<yyyymmdd>/`` holds the table after
-    merging that day. A version is committed when its ``_SUCCESS`` marker
-    exists; the newest committed version names the merged days, so rerunning
-    a merged day or restarting after a stop changes nothing.
+    Layout under ``root``: ``versions/v=<number>/`` holds the table after a
+    merge and ``days/v=<number>/`` all days merged into it, written first. A
+    version is committed when its ``_SUCCESS`` marker exists, so rerunning a
+    merged day or restarting after a stop changes nothing, and a day that
+    arrives late is still merged.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -102,26 +103,31 @@ class CurrentListings:
         p = jvm.org.apache.hadoop.fs.Path(self.root + "/versions")
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
-    def committed_days(self) -> list[dt.date]:
+    def _committed(self) -> int:
+        """Number of the newest committed version, 0 if there is none."""
         fs, p, jvm = self._fs()
         if not fs.exists(p):
+            return 0
+        paths = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith("v=")]
+        return max([int(x.getName()[2:]) for x in paths
+                    if fs.exists(jvm.org.apache.hadoop.fs.Path(x, "_SUCCESS"))], default=0)
+
+    def committed_days(self) -> list[dt.date]:
+        """Every day merged so far."""
+        version = self._committed()
+        if not version:
             return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(dt.datetime.strptime(name[2:], "%Y%m%d").date())
-        return sorted(out)
+        return sorted(r[0] for r in self.spark.read.parquet(f"{self.root}/days/v={version}").collect())
 
-    def _version_path(self, day: dt.date) -> str:
-        return f"{self.root}/versions/v={day.strftime('%Y%m%d')}"
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/versions/v={version}"
 
     def current(self) -> DataFrame | None:
-        days = self.committed_days()
-        return self.spark.read.parquet(self._version_path(days[-1])) if days else None
+        version = self._committed()
+        return self.spark.read.parquet(self._version_path(version)) if version else None
 
     def merge(self, raw: DataFrame, days_per_commit: int | None = None) -> DataFrame:
-        """Merge every day of ``raw`` newer than the last merged day, oldest first.
+        """Merge every day of ``raw`` that is not merged yet, oldest first.
 
         Pending days are committed in date order, ``days_per_commit`` at a
         time (all at once by default). Within a commit, the newest row per id
@@ -129,11 +135,8 @@ class CurrentListings:
         merging those days one after another.
         """
         done = self.committed_days()
-        last = done[-1] if done else None
-        pending_q = raw.select("snapshot_date").distinct()
-        if last is not None:
-            pending_q = pending_q.where(F.col("snapshot_date") > F.lit(last))
-        pending = sorted(r[0] for r in pending_q.collect())
+        found = raw.select("snapshot_date").where("snapshot_date IS NOT NULL").distinct().collect()
+        pending = sorted({r[0] for r in found}.difference(done))
         step = days_per_commit or max(len(pending), 1)
         cols = raw.columns
         row = F.struct(*[F.col(c) for c in cols])
@@ -148,7 +151,11 @@ class CurrentListings:
                 F.max_by(row, F.struct("snapshot_date", "scraped_at")).alias("_r"),
                 F.min("first_seen").alias("first_seen"))
             out = reduced.select(*[F.col(f"_r.{c}").alias(c) for c in cols], "first_seen")
-            path = self._version_path(chunk[-1])
+            version = self._committed() + 1
+            done += chunk
+            (self.spark.createDataFrame([(day,) for day in done], "snapshot_date date").coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.root}/days/v={version}"))
+            path = self._version_path(version)
             out.write.mode("overwrite").parquet(path)
             for old in written_now:
                 self._remove(old)

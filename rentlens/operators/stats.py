@@ -109,7 +109,8 @@ def bias_adjusted_skewness(c: str) -> tuple[Column, Column]:
     """
     x = F.col(c).cast("double")
     n = F.count(x)
-    factor = F.sqrt(n * (n - 1)) / (n - 2)
+    wide = n.cast("double")  # the product of two counts leaves 64 bits above 3 billion values
+    factor = F.sqrt(wide * (wide - 1)) / (wide - 2)
     skew = (F.when(n < 3, F.lit(None).cast("double"))
             .when(F.var_pop(x) == 0, F.lit(0.0))
             .otherwise(F.skewness(x) * factor))

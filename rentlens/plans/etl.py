@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rentlens.functions.listing import flatten_string_arrays
 from rentlens.operators.staging import clean_listing_rows as clean_rows
-from rentlens.session import lake_dir
+from rentlens.session import fresh_dir
 from rentlens.sources import layers
 from rentlens.sources.tables import snapshots
 
@@ -92,15 +92,14 @@ def _csv_schema(schema: T.StructType) -> T.StructType:
 
 def stage_latest_snapshot(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Daily staging job over the raw snapshot table."""
-    root = f"{lake_dir(spark)}/staging"
+    root = fresh_dir(spark, "staging")
     return stage_snapshot(snapshots(spark, data_dir), run_date, root)
 
 
 def export_business_csv(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Daily business job: stage the run date, then export its dated CSV."""
-    lake = lake_dir(spark)
-    staged = stage_snapshot(snapshots(spark, data_dir), run_date, f"{lake}/staging")
-    _, rows = export_business(staged, run_date, f"{lake}/business")
+    staged = stage_snapshot(snapshots(spark, data_dir), run_date, fresh_dir(spark, "staging"))
+    _, rows = export_business(staged, run_date, fresh_dir(spark, "business"))
     return rows
 
 
@@ -115,7 +114,7 @@ def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     The snapshots are landed as the raw layer partitioned by day, then read
     back so the file counts describe that layer.
     """
-    raw_root = f"{lake_dir(spark)}/raw_snapshots"
+    raw_root = fresh_dir(spark, "raw_snapshots")
     layers.write_partitioned(snapshots(spark, data_dir), raw_root, ["snapshot_date"])
     raw = spark.read.parquet(raw_root)
     late = F.col("scraped_at") < F.date_sub("snapshot_date", 1).cast("timestamp_ntz")

@@ -23,21 +23,16 @@ from rentlens.session import lake_dir
 from rentlens.sources.layers import path_exists
 from rentlens.sources.tables import amenity_aliases, exports
 
-_PREPARED: dict[tuple[str, str], T.Prepared] = {}
-
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_assignment(exports(spark, data_dir), "id", seed=0)
 
 
 def prepared_split(spark: SparkSession, data_dir: str) -> T.Prepared:
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PREPARED:
-        df = _split(spark, data_dir)
-        train = df.where(F.col("split") == "train").drop("bucket", "split")
-        test = df.where(F.col("split") == "test").drop("bucket", "split")
-        _PREPARED[key] = T.prepare(train, test, amenity_aliases(spark, data_dir))
-    return _PREPARED[key]
+    df = _split(spark, data_dir)
+    train = df.where(F.col("split") == "train").drop("bucket", "split")
+    test = df.where(F.col("split") == "test").drop("bucket", "split")
+    return T.prepare(train, test, amenity_aliases(spark, data_dir))
 
 
 def _per_id(df: DataFrame) -> DataFrame:
@@ -131,9 +126,6 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", "rows", "mse", F.sqrt("mse").alias("rmse"), "mae")
 
 
-_KFOLD: dict[tuple, list] = {}
-
-
 def kfold_rmse(spark: SparkSession, data_dir: str, folds: int = 10, models: list[str] | None = None) -> DataFrame:
     """RMSE of each regressor on each of ten hash folds of the training split.
 
@@ -158,10 +150,8 @@ def kfold_rmse(spark: SparkSession, data_dir: str, folds: int = 10, models: list
             out.append((name, f, int(r["rows"]), r["rmse"]))
         return out
 
-    key = (spark.sparkContext.applicationId, data_dir, folds, tuple(names))
-    if key not in _KFOLD:
-        _KFOLD[key] = [r for fold_rows in T.in_parallel(one_fold, range(folds), threads=4) for r in fold_rows]
-    return spark.createDataFrame(_KFOLD[key], "model string, fold int, rows bigint, rmse double")
+    scores = [r for fold_rows in T.in_parallel(one_fold, range(folds), threads=4) for r in fold_rows]
+    return spark.createDataFrame(scores, "model string, fold int, rows bigint, rmse double")
 
 
 def cv_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,24 +188,22 @@ def _classifier_inputs(spark: SparkSession, data_dir: str):
     return train, test, width
 
 
-_EPOCH_MODELS: dict[tuple[str, str], list] = {}
-
-
 def _epoch_models(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir)
     train, test, width = _classifier_inputs(spark, data_dir)
-    if key not in _EPOCH_MODELS:
-        _EPOCH_MODELS[key] = T.train_mlp_epochs(train.where(F.col("label").isNotNull()), width, epochs=50)
-    return train, test, _EPOCH_MODELS[key]
+    models = T.train_mlp_epochs(train.where(F.col("label").isNotNull()), width, epochs=50)
+    return train, test, models
 
 
 def train_price_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network predicting whether a price is above the training median."""
+    """Network predicting whether a price is above the training median.
+
+    Listings without a price are scored too; their label is null.
+    """
     train, test, models = _epoch_models(spark, data_dir)
     final = models[-1]
     sides = []
     for name, df in (("train", train), ("test", test)):
-        scored = T.probability_of_one(final, _per_id(df).where(F.col("label").isNotNull()))
+        scored = T.probability_of_one(final, _per_id(df))
         sides.append(scored.select("id", F.lit(name).alias("split"), F.col("label").cast("int").alias("label"),
                                    "probability", "predicted"))
     return sides[0].unionByName(sides[1])

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_COL = "snapshot_date"
+# CSV options that keep spaces around values and the microseconds of timestamps.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def as_date(value: str | dt.date) -> dt.date:
@@ -102,7 +105,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     tmp = f"{folder.rstrip('/')}/_write-{uuid.uuid4().hex}"
     (df.repartition(1).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quote", '"')
-     .option("nullValue", "").option("emptyValue", "")
+     .option("nullValue", "").option("emptyValue", "").options(**EXACT_TEXT)
      .csv(tmp))
     fs, tmp_path, jvm = _fs(spark, tmp)
     parts = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")]
@@ -118,6 +121,15 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     return f"{folder.rstrip('/')}/{file_name}"
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy one file byte by byte, replacing an earlier ``target``."""
+    fs, from_path, jvm = _fs(spark, source)
+    to_fs, to_path, _ = _fs(spark, target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, from_path, to_fs, to_path, False, True, conf)
+    return target
+
+
 def read_listing_csv(spark: SparkSession, path: str, schema=None, multi_line: bool = True) -> DataFrame:
     """Read listing CSV files with a header and doubled-quote escaping.
 
@@ -154,7 +166,7 @@ def write_single_parquet(df: DataFrame, folder: str, file_name: str) -> str:
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by :func:`write_single_csv` with a declared schema."""
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').options(**EXACT_TEXT)
             .option("multiLine", True).option("mode", "FAILFAST").csv(path))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentlens.sources import feed
 from rentlens.sources.layers import path_exists
+from rentlens.streaming.snapshots import MAX_FILE_AGE
 
 
 class FeedStream:
@@ -28,6 +29,7 @@ class FeedStream:
     def _source(self, max_files_per_trigger: int) -> DataFrame:
         return (self.spark.readStream.format("text").option("wholetext", True)
                 .option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", False)
+            .option("maxFileAge", MAX_FILE_AGE)
                 .load(self.landing)
                 .select(F.col("_metadata.file_name").alias("file_name"), F.col("value")))
 

@@ -14,13 +14,17 @@ from pyspark.sql import types as T
 
 from rentlens.sources.layers import path_exists
 
+#: Files this much older than the newest are still read; by default Spark skips them after a week.
+MAX_FILE_AGE = "36500d"
+
 
 def snapshot_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Listing snapshot rows from the Parquet files of ``folder`` matching
     ``file_glob`` as a stream, oldest files first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob).option("latestFirst", False).parquet(folder))
+            .option("pathGlobFilter", file_glob).option("latestFirst", False)
+            .option("maxFileAge", MAX_FILE_AGE).parquet(folder))
 
 
 def land_snapshots(stream: DataFrame, raw_root: str, checkpoint: str, available_now: bool = True):

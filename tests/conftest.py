@@ -14,7 +14,8 @@ from rentlens.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="rentlens-test-")
     session = build_session("local[4]", "rentlens-tests",
-                            **{"spark.checkpoint.dir": f"{scratch}/ckpt",
+                            **{"spark.sql.shuffle.partitions": "8",
+                               "spark.checkpoint.dir": f"{scratch}/ckpt",
                                "spark.rentlens.lake.dir": f"{scratch}/lake"})
     session.sparkContext.setCheckpointDir(f"{scratch}/ckpt")
     yield session

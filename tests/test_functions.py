@@ -75,3 +75,9 @@ def test_split_ignores_partitioning_and_keeps_copies_together(spark):
     a = {(r.id, r.split) for r in split_assignment(df.repartition(7)).collect()}
     b = {(r.id, r.split) for r in split_assignment(df.coalesce(1)).collect()}
     assert a == b and len(a) == 50
+
+
+def test_numbers_with_suffixes_are_not_codes(spark):
+    rows = spark.createDataFrame([("1234d",), ("0x1F4",), ("4410.0",), ("1e3",)], "code string")
+    got = [r[0] for r in rows.select(L.normalize_postal_code("code")).collect()]
+    assert got == [None, None, "04410", "01000"]

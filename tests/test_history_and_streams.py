@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
 from pyspark.sql import functions as F
 
 from rentlens.operators import history as H
 from rentlens.plans import history as jobs
 from rentlens.plans import streams
+from rentlens.streaming.snapshots import land_snapshots, snapshot_stream
 
 
 def _snap(spark, rows):
@@ -23,7 +26,7 @@ def test_current_listings_rerun_and_restart(spark, tmp_path):
     store = H.CurrentListings(spark, root)
     first = store.merge(raw.where(F.col("snapshot_date") <= dt.date(2026, 4, 2)), days_per_commit=1)
     assert sorted((r.id, r.log_price) for r in first.collect()) == [(1, 4.2), (2, 3.0)]
-    assert store.committed_days() == [dt.date(2026, 4, 2)]
+    assert store.committed_days() == [dt.date(2026, 4, 1), dt.date(2026, 4, 2)]
     again = H.CurrentListings(spark, root).merge(raw)
     got = sorted((r.id, r.log_price, str(r.first_seen)) for r in again.collect())
     assert got == [(1, 4.2, "2026-04-01"), (2, 3.0, "2026-04-01"), (3, None, "2026-04-03")]
@@ -31,6 +34,29 @@ def test_current_listings_rerun_and_restart(spark, tmp_path):
     assert sorted((r.id, r.log_price) for r in rerun.collect()) == [(1, 4.2), (2, 3.0), (3, None)]
 
 
+def test_late_day_is_merged(spark, tmp_path):
+    raw = _snap(spark, [(1, 1, 1, 4.0), (2, 2, 1, 3.0), (1, 2, 1, 4.5), (1, 3, 1, 5.0)])
+    store = H.CurrentListings(spark, str(tmp_path / "late"))
+    store.merge(raw.where("day(snapshot_date) <> 2"))
+    got = sorted((r.id, r.log_price) for r in store.merge(raw).collect())
+    assert got == [(1, 5.0), (2, 3.0)]
+    assert [day.day for day in store.committed_days()] == [1, 2, 3]
+
+
+def test_old_files_still_land(spark, tmp_path):
+    rows = _snap(spark, [(1, 1, 1, 4.0)])
+    for name, age_days in (("new", 0), ("old", 30)):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        part = next((tmp_path / name).glob("part-*.parquet"))
+        target = tmp_path / "in" / f"{name}.parquet"
+        target.parent.mkdir(exist_ok=True)
+        target.write_bytes(part.read_bytes())
+        os.utime(target, (time.time() - age_days * 86400,) * 2)
+        stream = snapshot_stream(spark, f"{tmp_path}/in", rows.schema)
+        land_snapshots(stream, f"{tmp_path}/raw", f"{tmp_path}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/raw").count() == 2
+
+
 def test_price_intervals_ignore_gaps(spark):
     raw = _snap(spark, [(1, 1, 1, 4.0), (1, 3, 1, 4.0), (1, 4, 1, 5.0), (1, 4, 2, None), (1, 6, 1, None),
                         (1, 7, 1, 4.0)])

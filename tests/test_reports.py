@@ -61,7 +61,5 @@ def test_staging_and_export_roundtrip(spark, data_root):
     got = exported.drop("processed_date").collect()
     assert len(got) == len(expected)
     assert {str(r.processed_date) for r in exported.select("processed_date").collect()} == {"2026-04-15"}
-    norm = sorted(tuple("" if v is None else str(v) for v in r) for r in got)
-    want = sorted(tuple("" if v is None else str(v) for v in r) for r in expected)
-    assert len(norm) == len(want)
-    assert [x[0] for x in norm] == [x[0] for x in want]
+    staged_rows = staged.na.fill("").collect()
+    assert sorted(map(str, exported.drop("processed_date").na.fill("").collect())) == sorted(map(str, staged_rows))
