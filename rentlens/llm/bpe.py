@@ -30,9 +30,9 @@ from rentlens.llm.pieces import cut, piece_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
 #: Documents whose new words are replayed together.
-BLOCK_ROWS = 5_000
+BLOCK_ROWS = 2_000
 
 _WORD_END = -1
 _JOINED = -2
@@ -48,7 +48,7 @@ class MergeReplay:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.decimals = {rank: str(rank) for rank in self.tokens}
         single = [self.ranks[bytes([byte])] for byte in range(256)]
-        self.single = np.array(single)
+        self.single = np.array(single, np.int32)
         #: For each merge, the pairs that it joins; for each token, its partners on either side.
         self.halves: dict[int, list[tuple[int, int]]] = {}
         to_right: dict[int, list[tuple[int, int]]] = {}
@@ -63,8 +63,8 @@ class MergeReplay:
         self.to_right = {token: np.array(found).T for token, found in to_right.items()}
         self.to_left = {token: np.array(found).T for token, found in to_left.items()}
         # The last two places are for the marks below zero, which merge with nothing.
-        self.merge_with = np.full(max(self.tokens) + 3, _NO_MERGE)
-        self.byte_pairs = np.full((256, 256), _NO_MERGE)
+        self.merge_with = np.full(max(self.tokens) + 3, _NO_MERGE, np.int32)
+        self.byte_pairs = np.full((256, 256), _NO_MERGE, np.int32)
         for left in range(256):
             for right in range(256):
                 rank = self.ranks.get(bytes([left, right]))
@@ -80,9 +80,9 @@ class MergeReplay:
         word_ends = np.concatenate([[0], np.cumsum(lengths + 1)])
         symbols = self.single[laid_out]
         symbols[word_ends] = _WORD_END
-        word_of = np.repeat(np.arange(len(words) + 1), [1, *(lengths + 1)])
-        after = np.arange(1, len(symbols) + 1)
-        before = np.arange(-1, len(symbols) - 1)
+        word_of = np.repeat(np.arange(len(words) + 1, dtype=np.int32), [1, *(lengths + 1)])
+        after = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
 
         # The inverted index: for each merge, where its pair stands.
         places: dict[int, list[np.ndarray]] = {}
@@ -105,7 +105,7 @@ class MergeReplay:
 
         pairs = self.byte_pairs[laid_out[:-1], laid_out[1:]]
         pairs[word_ends[:-1]] = pairs[word_ends[1:] - 1] = _NO_MERGE
-        enter(np.arange(len(pairs)), pairs)
+        enter(np.arange(len(pairs), dtype=np.int32), pairs)
         while queue:
             rank = heappop(queue)
             at = np.unique(np.concatenate(places.pop(rank)))
@@ -195,7 +195,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     rank_file = _broadcast_file(docs, rank_path)
 
     def columns(texts: list[str]) -> tuple[list, ...]:
-        ids = list(replayer(rank_file.value).encode(texts))
+        ids = [np.array(x, np.int32) for x in replayer(rank_file.value).encode(texts)]
         return list(map(len, ids)), ids
 
     made = pa.schema([("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
