@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rentlens.session import checkpointed
 
 #: Bytes of context. Sequences of them and the next byte fit a 64-bit number.
-DEPTH = 4
+DEPTH = 5
 #: Text of a block, in bytes.
 BLOCK_BYTES = 32 << 20
 #: Stands before and after each text; no UTF-8 text holds this byte.
