@@ -15,6 +15,7 @@ distributed, whatever the size of the vocabulary.
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,6 @@ BLOCK_BYTES = 32 << 20
 EDGE = 0xFF
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_BITS = np.arange(8)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -43,10 +43,24 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(np.prod([x + step for step in range(8)], axis=0))
 
 
+#: Logarithms of the first products 0.5 * 1.5 * ... and 1 * 2 * ..., by the number of factors.
+_SMALL = 1 << 12
+_PRODUCTS = {start: np.concatenate([[0.0], np.cumsum(np.log(np.arange(_SMALL - 1) + start))])
+             for start in (0.5, 1.0)}
+
+
+def log_product(start: float, factors: np.ndarray) -> np.ndarray:
+    """Logarithm of ``start * (start + 1) * ...`` for each number of factors."""
+    found = _PRODUCTS[start][np.minimum(factors, _SMALL - 1).astype(np.int64)]
+    large = np.flatnonzero(factors >= _SMALL)
+    if len(large):
+        found[large] = log_gamma(factors[large] + start) - log_gamma(np.array(start))
+    return found
+
+
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of a sequence by the Krichevsky-Trofimov estimator."""
-    return (log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi)
-            - log_gamma(zeros + ones + 1.0))
+    return log_product(0.5, zeros) + log_product(0.5, ones) - log_product(1.0, zeros + ones)
 
 
 def sequences(text: bytes) -> np.ndarray:
@@ -59,73 +73,119 @@ def sequences(text: bytes) -> np.ndarray:
     return found << 8 | raw[DEPTH:]
 
 
+def merge_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams, ascending, their counts, and where each gram went."""
+    distinct, of = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(of, counts, len(distinct)).astype(np.int64), of
+
+
+@dataclass
+class Nodes:
+    """The nodes of one depth that decide about the same bit of a byte.
+
+    Sorted grams that share a context and the bits before stand together, so a
+    node is a run of them.
+    """
+
+    starts: np.ndarray  # of the runs
+    of: np.ndarray  # the node of each gram
+    ones: np.ndarray
+    total: np.ndarray
+    weighted: np.ndarray  # log probability of the training bits, all depths below mixed
+    share: np.ndarray  # of the node's own estimate in the mix with the deeper ones
+
+    @property
+    def one(self) -> np.ndarray:
+        return (self.ones + 0.5) / (self.total + 1.0)
+
+
+def own_share(own: np.ndarray, deeper: np.ndarray) -> np.ndarray:
+    """The weight of a node's own estimate, from the log probabilities of the training bits."""
+    return 0.5 * (1.0 + np.tanh(0.5 * (own - deeper)))
+
+
 class Contexts:
     """The nodes of one group of contexts, from ``top`` bytes down to ``DEPTH``.
 
-    ``grams`` are distinct values of ``sequences``, ``counts`` how often the
-    training texts hold each.
+    ``grams`` are distinct values of ``sequences``, ascending, ``counts`` how
+    often the training texts hold each.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, top: int):
-        symbol = grams & 255
-        # Decisions of a byte are numbered by the bits before, with a leading one.
-        self.decision = (symbol[:, None] | 256) >> (8 - _BITS)
-        self.bit = symbol[:, None] >> (7 - _BITS) & 1
-        weight = np.repeat(counts.astype(float), 8)
-        self.levels = []
-        below = None
+        self.grams = grams
+        self.levels: list[list[Nodes]] = []
+        self.shorter: list[np.ndarray] = []  # each gram's place among those with a byte less
         for depth in range(DEPTH, top - 1, -1):
-            context = grams >> 8 * (DEPTH - depth + 1)
-            keys, of = np.unique(context[:, None] << 8 | self.decision, return_inverse=True)
-            of = of.ravel()
-            ones = np.bincount(of, weight * self.bit.ravel())
-            total = np.bincount(of, weight)
-            own = log_estimate(total - ones, ones)
-            if below is None:
-                weighted, ratio = own, np.full(len(own), np.inf)
-            else:
-                child_keys, child_weighted = below
-                parent = np.searchsorted(keys, child_keys >> 16 << 8 | child_keys & 255)
-                children = np.bincount(parent, child_weighted, len(keys))
-                weighted, ratio = np.logaddexp(own, children) - np.log(2), own - children
-            below = keys, weighted
-            self.levels.append((of, (ones + 0.5) / (total + 1.0), ratio))
-        self.keys, self.weighted, self.ones, self.total = keys, weighted, ones, total
-
-    def chances(self) -> np.ndarray:
-        """The chance of each bit of each gram, all depths of the group mixed."""
-        chance = None
-        for of, one, ratio in self.levels:
-            chance = mixed(chance, one[of].reshape(-1, 8), ratio[of].reshape(-1, 8), self.bit)
-        return chance
-
-
-def mixed(deeper: np.ndarray | None, one: np.ndarray, ratio: np.ndarray,
-          bit: np.ndarray) -> np.ndarray:
-    """Weighs a node's own estimate against what the deeper contexts say."""
-    own = np.where(bit == 1, one, 1.0 - one)
-    if deeper is None:
-        return own
-    share = 0.5 * (1.0 + np.tanh(0.5 * ratio))
-    return share * own + (1.0 - share) * deeper
+            if depth < DEPTH:
+                grams, counts, of = merge_counts(grams >> 16 << 8 | grams & 255, counts)
+                self.shorter.append(of)
+            self.levels.append([self._nodes(grams, counts, bit) for bit in range(8)])
+        self.top_grams = grams
+
+    def _nodes(self, grams: np.ndarray, counts: np.ndarray, bit: int) -> Nodes:
+        new = np.diff(grams >> 8 - bit, prepend=-1) != 0
+        starts, of = np.flatnonzero(new), np.cumsum(new) - 1
+        total = np.add.reduceat(counts, starts)
+        ones = np.add.reduceat(counts * (grams >> 7 - bit & 1), starts)
+        own = log_estimate(total - ones, ones)
+        if not self.levels:
+            return Nodes(starts, of, ones, total, own, np.ones(len(own)))
+        deeper = self.levels[-1][bit]
+        below = np.bincount(of[self.shorter[-1][deeper.starts]], deeper.weighted, len(own))
+        return Nodes(starts, of, ones, total, np.logaddexp(own, below) - np.log(2), own_share(own, below))
+
+    def top_rows(self) -> list[np.ndarray]:
+        """``last byte, decision, ones, total, weighted`` of the nodes at ``top``.
+
+        The decisions about a byte are numbered by the bits before, with a leading one.
+        """
+        rows = []
+        for bit, nodes in enumerate(self.levels[-1]):
+            first = self.top_grams[nodes.starts]
+            rows.append((first >> 16, (first & 255 | 256) >> 8 - bit, nodes.ones, nodes.total,
+                         nodes.weighted))
+        return [np.concatenate(x) for x in zip(*rows, strict=True)]
+
+    def chances(self, above: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The chance of each bit of each gram, all depths mixed.
+
+        ``above`` has what ``top_nodes`` returns, for the depths above the group.
+        """
+        found = np.empty((len(self.grams), 8))
+        for bit in range(8):
+            deepest = self.levels[0][bit]
+            one, at = deepest.one, deepest.starts
+            for shorter, level in zip(self.shorter, self.levels[1:], strict=True):
+                at = shorter[at]
+                node = level[bit].of[at]
+                share = level[bit].share[node]
+                one = share * level[bit].one[node] + (1.0 - share) * one
+            if above:
+                first = self.grams[deepest.starts]
+                place = first >> 8 * DEPTH & 255, (first & 255 | 256) >> 8 - bit
+                for own, share in zip(above[0][::-1], above[1][::-1], strict=True):
+                    one = share[place] * own[place] + (1.0 - share[place]) * one
+            one = one[deepest.of]
+            found[:, bit] = np.where(self.grams >> 7 - bit & 1, one, 1.0 - one)
+        return found
 
 
 def top_nodes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimate and ratio at depth 0 and 1, of each last byte and decision.
+    """Estimate and its share at depth 0 and 1, for each last byte and decision.
 
     ``rows`` has ``last byte, decision, ones, total, weighted`` summed over the
     contexts of two bytes; at most 65,280 rows.
     """
-    one, ratio = np.full((2, 256, 256), 0.5), np.zeros((2, 256, 256))
+    one, share = np.full((2, 256, 256), 0.5), np.full((2, 256, 256), 0.5)
     byte, decision = rows[:, 0].astype(int), rows[:, 1].astype(int)
     own = log_estimate(rows[:, 3] - rows[:, 2], rows[:, 2])
     one[1, byte, decision] = (rows[:, 2] + 0.5) / (rows[:, 3] + 1.0)
-    ratio[1, byte, decision] = own - rows[:, 4]
+    share[1, byte, decision] = own_share(own, rows[:, 4])
     weighted = np.logaddexp(own, rows[:, 4]) - np.log(2)
     ones, total, below = (np.bincount(decision, x, 256) for x in (rows[:, 2], rows[:, 3], weighted))
     one[0] = (ones + 0.5) / (total + 1.0)
-    ratio[0] = log_estimate(total - ones, ones) - below
-    return one, ratio
+    share[0] = own_share(log_estimate(total - ones, ones), below)
+    return one, share
 
 
 def _count_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,8 +200,7 @@ def _count_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             part, size = [], 0
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    grams, of = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
-    return grams, np.bincount(of, np.concatenate([n for _, n in found])).astype(np.int64)
+    return merge_counts(*map(np.concatenate, zip(*found, strict=True)))[:2]
 
 
 _COUNTS = pa.schema([("block", pa.int64()), ("word", pa.binary()), ("gram", pa.int64()),
@@ -231,25 +290,22 @@ def _gram_costs(grams: DataFrame) -> DataFrame:
     nodes = pa.schema([("byte", pa.int64()), ("decision", pa.int64()), ("ones", pa.float64()),
                        ("total", pa.float64()), ("weighted", pa.float64())])
 
+    def tree(rows: pa.Table) -> Contexts:
+        rows = rows.sort_by("gram")
+        return Contexts(rows["gram"].to_numpy(), rows["n"].to_numpy(), top=2)
+
     def summarise(rows: pa.Table) -> pa.Table:
-        tree = Contexts(rows["gram"].to_numpy(), rows["n"].to_numpy(), top=2)
-        return pa.table([tree.keys >> 16, tree.keys & 255, tree.ones, tree.total, tree.weighted],
-                        schema=nodes)
+        return pa.table(tree(rows).top_rows(), names=nodes.names).cast(nodes)
 
     # A row for each last byte and decision: 256 * 255 at most.
     upper = (totals.groupBy("top").applyInArrow(summarise, from_arrow_schema(nodes))
              .groupBy("byte", "decision").agg(F.sum("ones"), F.sum("total"), F.sum("weighted")))
-    one, ratio = top_nodes(np.array([tuple(row) for row in upper.collect()], float).reshape(-1, 5))
+    above = top_nodes(np.array([tuple(row) for row in upper.collect()], float).reshape(-1, 5))
     costs = pa.schema([("gram", pa.int64()), ("cost", pa.float64())])
 
     def price(rows: pa.Table) -> pa.Table:
-        grams = rows["gram"].to_numpy()
-        tree = Contexts(grams, rows["n"].to_numpy(), top=2)
-        chance, last = tree.chances(), (grams >> 8 * DEPTH & 255)[:, None]
-        for depth in (1, 0):
-            chance = mixed(chance, one[depth][last, tree.decision], ratio[depth][last, tree.decision],
-                           tree.bit)
-        return pa.table([grams, np.log10(chance).sum(axis=1)], schema=costs)
+        found = tree(rows)
+        return pa.table([found.grams, np.log10(found.chances(above).prod(axis=1))], schema=costs)
 
     return totals.groupBy("top").applyInArrow(price, from_arrow_schema(costs))
 
