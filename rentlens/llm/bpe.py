@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -71,10 +72,11 @@ class MergeReplay:
                 if rank is not None:
                     self.byte_pairs[left, right] = rank
         self.split = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Ids of the pieces met so far, as the bytes of 32-bit integers.
+        self.known: dict[str, bytes] = {}
 
-    def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """The ids of each word, all merges applied across the words in rank order."""
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as 32-bit integers, all merges applied across the words in rank order."""
         laid_out = np.frombuffer(b"\0".join([b"", *words, b""]), np.uint8)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         word_ends = np.concatenate([[0], np.cumsum(lengths + 1)])
@@ -134,9 +136,9 @@ class MergeReplay:
                     self.merge_with[partners] = _NO_MERGE
 
         merged = symbols[symbols != _JOINED]
-        cuts = (np.flatnonzero(merged == _WORD_END) + 1).tolist()
-        ids = merged.tolist()
-        return [tuple(ids[begin:end - 1]) for begin, end in zip(cuts, cuts[1:], strict=False)]
+        cuts = (4 * np.flatnonzero(merged == _WORD_END)).tolist()
+        ids = merged.tobytes()
+        return [ids[begin + 4:end] for begin, end in zip(cuts, cuts[1:], strict=False)]
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the pieces not met before; a word that is a token stays whole."""
@@ -149,26 +151,30 @@ class MergeReplay:
             new = pieces
         split = {piece: [" " + piece] if piece.isalpha() else self.split.findall(piece_text(piece))
                  for piece in new}
-        ids: dict[str, tuple[int, ...]] = {}
+        ids: dict[str, bytes] = {}
         rest, raw = [], []
         for word in set(chain.from_iterable(split.values())):
             encoded = word.encode()
             if encoded in self.ranks:
-                ids[word] = (self.ranks[encoded],)
+                ids[word] = self.ranks[encoded].to_bytes(4, sys.byteorder)
             else:
                 rest.append(word)
                 raw.append(encoded)
         ids.update(zip(rest, self.replay(raw), strict=True))
         for piece, parts in split.items():
             self.known[piece] = (ids[parts[0]] if len(parts) == 1
-                                 else tuple(chain.from_iterable(map(ids.__getitem__, parts))))
+                                 else b"".join(map(ids.__getitem__, parts)))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text, in order."""
+        return (ids.tolist() for ids in self.encode_arrays(texts))
+
+    def encode_arrays(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text as 32-bit integers."""
         pieces = [cut(text) for text in texts]
         self.learn(list(chain.from_iterable(pieces)))
         for parts in pieces:
-            yield list(chain.from_iterable(map(self.known.__getitem__, parts)))
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -195,7 +201,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     rank_file = _broadcast_file(docs, rank_path)
 
     def columns(texts: list[str]) -> tuple[list, ...]:
-        ids = [np.array(x, np.int32) for x in replayer(rank_file.value).encode(texts)]
+        ids = list(replayer(rank_file.value).encode_arrays(texts))
         return list(map(len, ids)), ids
 
     made = pa.schema([("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
