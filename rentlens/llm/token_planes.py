@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -57,16 +58,29 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        # A leading space tells that a piece has none before it.
+        self.marks = {mark[1]: ids for mark, ids in self._encoded([" " + mark for mark in ",.;:!?"])}
 
     def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces not met before.
+
+        A mark after a word is always a token of its own, so words that only
+        differ in it are encoded once.
+        """
         new = pieces.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
             new = pieces
-        new = list(new)
-        encoded = self.tokenizer.encode_batch_fast(list(map(piece_text, new)), add_special_tokens=False)
-        for piece, encoding in zip(new, encoded, strict=True):
-            self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
+        marked = [piece for piece in new if piece[-1:] in self.marks and piece[:-1].isalpha()]
+        new = new.difference(marked)
+        new.update(word for piece in marked if (word := piece[:-1]) not in self.known)
+        self.known.update(self._encoded(list(new)))
+        for piece in marked:
+            self.known[piece] = self.known[piece[:-1]] + self.marks[piece[-1]]
+
+    def _encoded(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        found = self.tokenizer.encode_batch_fast(list(map(piece_text, pieces)), add_special_tokens=False)
+        return zip(pieces, (array("I", encoding.ids).tobytes() for encoding in found), strict=True)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
