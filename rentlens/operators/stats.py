@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.session import checkpointed
+
 
 def long_values(df: DataFrame, columns: Sequence[str], *, keep_nulls: bool = False,
                 value_type: str = "double") -> DataFrame:
@@ -27,10 +29,6 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_values(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
 
 
-# A column whose distinct values are at most this many is ranked in one window partition.
-WINDOW_VALUES_LIMIT = 2_000_000
-
-
 def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: Sequence[str],
                                weight: str = "freq", buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at 0-based position p * (n - 1).
@@ -39,24 +37,15 @@ def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: S
     with ``n`` and one column per name in ``names``.
 
     The ranks are found with a running sum over the values in order. So that
-    no task sorts a whole column, each column's distinct values are split
-    into ``buckets`` ranges at approximate cut points; every range is sorted
-    on its own and shifted by the weight of the ranges before it (a small
-    per-column prefix sum), which keeps the ranks exact. By default the
-    table is cached and measured first: columns are split into 64 ranges
-    only when one holds more than ``WINDOW_VALUES_LIMIT`` distinct values.
+    no task sorts a whole column, the table is partitioned by ranges of column
+    and value; every range is sorted on its own and shifted by the weight of
+    the ranges before it, which keeps the ranks exact. There are ``buckets``
+    ranges, or as many as Spark makes shuffle partitions of the table's size.
     """
-    if buckets is None:
-        freq = freq.persist()
-        largest = freq.groupBy("column").count().agg(F.max("count").alias("m")).first()["m"] or 0
-        buckets = 64 if largest > WINDOW_VALUES_LIMIT else 1
-    if buckets > 1:
-        cuts = freq.groupBy("column").agg(
-            F.percentile_approx("value", [(i + 1) / buckets for i in range(buckets - 1)], 1000).alias("_cuts"))
-        below = F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda c: c < F.col("value"))
-        bucketed = (freq.join(F.broadcast(cuts), "column").withColumn("_b", F.size(below)).drop("_cuts"))
-    else:
-        bucketed = freq.withColumn("_b", F.lit(0))
+    by = ["column", "value"]
+    ranged = freq.repartitionByRange(buckets, *by) if buckets else freq.repartitionByRange(*by)
+    # The ranges are saved, as a second run could cut them elsewhere.
+    bucketed = checkpointed(ranged.withColumn("_b", F.spark_partition_id()))
     totals = bucketed.groupBy("column", "_b").agg(F.sum(weight).alias("_bw"))
     before = Window.partitionBy("column").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -65,7 +54,7 @@ def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: S
         F.sum("_bw").over(Window.partitionBy("column")).alias("_n"))
     upto_w = (Window.partitionBy("column", "_b").orderBy("value")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (bucketed.join(F.broadcast(offsets), ["column", "_b"])
+    ranked = (bucketed.join(offsets, ["column", "_b"])
               .withColumn("_upto", F.col("_off") + F.sum(weight).over(upto_w)))
     start = F.col("_upto") - F.col(weight)
     aggs = [F.max("_n").alias("n")]

@@ -127,9 +127,7 @@ def test_duplicate_counts_verify_hash_matches(spark):
     assert (r.rows, r.distinct_rows, r.duplicate_rows, r.repeated_listing_days) == (4, 3, 1, 2)
 
 
-def test_auto_bucketing_above_limit(spark, monkeypatch):
-    from rentlens.operators import stats as S
-    monkeypatch.setattr(S, "WINDOW_VALUES_LIMIT", 10)
+def test_quartiles_of_repeated_values(spark):
     vals = [float(v) for v in range(100)] + [5.0] * 60
     q = P.quartile_table(_frame(spark, vals), ["x"]).first()
     assert np.allclose([q.q1, q.median, q.q3], np.quantile(vals, [0.25, 0.5, 0.75]))
