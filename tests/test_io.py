@@ -17,10 +17,10 @@ from rentlens.sources import layers
 def test_read_listing_csv_keeps_text_and_quotes(spark, tmp_path):
     # Made-up listing rows for the test.
     path = tmp_path / "in.csv"
-    path.write_text('id,name,zipcode,description\n1,Test Listing,02134,"Quiet, ""sunny""\nflat"\n'
-                    '2,Another Listing,94103,\n', encoding="utf-8")
+    path.write_text('id,name,zipcode,description\n1,Canal Loft,02134,"Quiet, ""sunny""\nflat"\n'
+                    '2,Garden Room,60611,\n', encoding="utf-8")
     rows = layers.read_listing_csv(spark, str(path)).orderBy("id").collect()
-    assert [r.zipcode for r in rows] == ["02134", "94103"]
+    assert [r.zipcode for r in rows] == ["02134", "60611"]
     assert rows[0].description == 'Quiet, "sunny"\nflat'
     typed = layers.read_listing_csv(spark, str(path), "id int, name string, zipcode string, description string")
     assert typed.schema["id"].dataType.simpleString() == "int"
@@ -80,11 +80,11 @@ def test_ingest_csv_dated(spark, tmp_path):
     from rentlens.plans.etl import ingest_csv
     # Made-up listing rows for the test.
     path = tmp_path / "listings.csv"
-    path.write_text("id,zipcode\n1,02134\n2,94103\n", encoding="utf-8")
+    path.write_text("id,zipcode\n1,02134\n2,60611\n", encoding="utf-8")
     root = str(tmp_path / "raw")
     assert ingest_csv(spark, str(path), root, "2026-04-05", "id bigint, zipcode string")
     back = layers.read_dated(spark, root, "2026-04-05").orderBy("id").collect()
-    assert [(r.id, r.zipcode) for r in back] == [(1, "02134"), (2, "94103")]
+    assert [(r.id, r.zipcode) for r in back] == [(1, "02134"), (2, "60611")]
     empty = tmp_path / "empty.csv"
     empty.write_text("id,zipcode\n", encoding="utf-8")
     assert not ingest_csv(spark, str(empty), root, "2026-04-06", "id bigint, zipcode string")
