@@ -11,10 +11,10 @@ coordinates, where the usual scheme hashes n * k times.
 Documents that agree in a band of coordinates share a bucket. Groups of copies
 may be very large, so no bucket is expanded into pairs: the member that shares
 most buckets with others, the likely original, is the centre with which the
-rest are compared. Those that are similar are done; the others get more and
-more centres, until none is left. A sketch of two bits a coordinate rules out
-most pairs that only happen to share a bucket; what remains is compared
-exactly, and only that makes links.
+rest are compared. Similar texts form components; more and more centres follow,
+until each pair in a bucket was compared or is in one component anyway. A
+sketch of two bits a coordinate rules out most pairs that only happen to share
+a bucket; what remains is compared exactly, and only that makes links.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BANDS, ROWS = 25, 5
 MOST_DIFFERENT = 36
 #: By how much the centres of a bucket grow from round to round.
 MORE_CENTRES = 8
+#: Members of a bucket that one task compares with its centres.
+SHARE_MEMBERS = 500
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cumulative Poisson(1) probabilities, for the number of darts in a unit cell.
@@ -150,27 +152,52 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common >= F.lit(SIMILARITY) * either).select("centre", "node"))
 
 
-def _links(hits: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between similar nodes of ``hits``, which has ``bucket, node, popularity, sketch``."""
+def _classes(hits: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, component`` of the linked nodes of ``hits``.
+
+    ``hits`` has ``bucket, members, node, popularity, sketch``. A centre is
+    compared with all members of its bucket outside its own component, so it
+    needs no further turn. A bucket is done when the members that were never a
+    centre are in one component. Its largest component comes last: the few
+    outside meet its members, not the other way round.
+    """
     spark = hits.sparkSession
     links = spark.createDataFrame([], "centre long, node long")
-    order = Window.partitionBy("bucket").orderBy(F.desc("popularity"), "node")
+    named = spark.createDataFrame([], "node long, component long")
+    shares = F.ceil(F.col("members") / SHARE_MEMBERS).cast("int")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    rank = F.struct((-F.col("popularity")).alias("popularity"), "node")
+    hits = hits.select("bucket", shares.alias("shares"), F.pmod(F.hash("node"), shares).alias("share"),
+                       "node", rank.alias("rank"), "sketch", F.col("node").alias("component"))
     centres = 1
-    while not hits.isEmpty():
-        turns = hits.withColumn("turn", F.row_number().over(order))
-        centre = turns.where(F.col("turn") <= centres).select(
-            "bucket", F.col("node").alias("centre"), F.col("turn").alias("_turn"),
-            F.col("sketch").alias("_sketch"))
-        met = turns.join(centre, "bucket").where(
-            (F.col("_turn") < F.col("turn")) & (_differing() <= MOST_DIFFERENT))
+    while True:
+        parts = hits.groupBy("bucket", "shares", "component").agg(
+            F.count("*").alias("size"), F.min("rank").alias("rank"))
+        largest = parts.groupBy("bucket", "shares").agg(
+            F.max_by("component", F.struct("size", "rank")).alias("largest"),
+            F.count("*").alias("parts")).where("parts > 1").select("bucket", "largest", every_share)
+        hits = checkpointed(hits.join(largest, ["bucket", "share"]).select(*hits.columns, "largest"))
+        if hits.isEmpty():
+            return named
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
+        centre = checkpointed(hits.where("component != largest").withColumn("turn", turn)
+                              .where(F.col("turn") <= centres)
+                              .select("bucket", "shares", F.col("node").alias("centre"),
+                                      F.col("rank").alias("_rank"), F.col("sketch").alias("_sketch"),
+                                      F.col("component").alias("_component")))
+        # Of two centres, the first meets the second.
+        met = hits.join(centre.select("*", every_share).drop("shares"), ["bucket", "share"]).where(
+            (F.col("component") != F.col("_component")) & (_differing() <= MOST_DIFFERENT)
+            & ((F.col("component") == F.col("largest")) | (F.col("_rank") < F.col("rank"))))
         found = checkpointed(_similar_pairs(met.select("centre", "node").distinct(), sets))
-        links = links.union(found)
-        done = met.join(found, ["centre", "node"]).select("bucket", "node").distinct()
-        left = (turns.where(F.col("turn") > centres).join(done, ["bucket", "node"], "left_anti")
-                .withColumn("members", F.count("*").over(Window.partitionBy("bucket"))))
-        hits = checkpointed(left.where("members > 1").select(*hits.columns))
+        hits = hits.join(centre.select("bucket", F.col("centre").alias("node")),
+                         ["bucket", "node"], "left_anti").drop("largest")
+        if not found.isEmpty():
+            links = links.union(found)
+            named = components(links)
+            hits = hits.drop("component").join(named, "node", "left").withColumn(
+                "component", F.coalesce("component", "node"))
         centres *= MORE_CENTRES
-    return links
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -223,8 +250,9 @@ def classify(docs: DataFrame) -> DataFrame:
                 .dropDuplicates(["node"]).select("node", "text"))
     sets = checkpointed(map_texts(compared, made, lambda texts: [[_signed(shingles(x)) for x in texts]],
                                   "node"))
-    links = _links(hits.join(popular, "node").select("bucket", "node", "popularity", "sketch"), sets)
-    return signed.join(components(links), "node", "left").select(
+    classes = _classes(hits.join(popular, "node").select("bucket", "members", "node", "popularity", "sketch"),
+                       sets)
+    return signed.join(classes, "node", "left").select(
         "doc_id", "text_key", F.coalesce("component", "node").alias("class"))
 
 

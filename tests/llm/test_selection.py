@@ -67,6 +67,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert dart_minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_to_members_that_joined_a_centre_are_kept(spark):
+    """In one bucket, A-B-C is a chain: A is like the copies, C only like B."""
+    shared = list(range(100))
+    sets = {node: [*shared, 1000 + node] for node in range(40)}
+    sets[40] = [*shared[:90], *range(2000, 2010)]
+    sets[41] = [*shared[:80], *range(2000, 2010), *range(3000, 3010)]
+    sets[42] = list(range(4000, 4100))
+    hits = spark.createDataFrame([(7, len(sets), node, 100 - node, [0] * 4) for node in sets],
+                                 "bucket long, members long, node long, popularity long, sketch array<long>")
+    found = dart_minhash._classes(hits, spark.createDataFrame(list(sets.items()), "node long, shingles array<long>"))
+    assert {row.node: row.component for row in found.collect()} == dict.fromkeys(range(42), 0)
+
+
 def test_weighted_signatures_estimate_similarity():
     np = pytest.importorskip("numpy")
     one, other = np.arange(40, dtype=np.uint64), np.arange(10, 50, dtype=np.uint64)
