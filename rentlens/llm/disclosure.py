@@ -101,9 +101,9 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD,
                     least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``text_key, terms``: for the texts that hold an entity, words that disclose it.
 
-    Counts cover all rows of ``docs``; ``text_key`` is ``xxhash64`` of the
-    text. Words near an entity are candidates; identical texts count once
-    there, so copies are no evidence of their own.
+    ``text_key`` is ``xxhash64`` of the text. Words near an entity are
+    candidates. All counts are of distinct texts, so copies are no evidence of
+    their own.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     spans = F.explode(personal_spans(F.col("text")))
@@ -120,10 +120,11 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD,
     together = (held.select("entity", F.explode("near").alias("term")).groupBy("entity", "term")
                 .agg(F.count("*").alias("together")).where(F.col("together") >= least_texts))
     with_entity = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    with_term = (texts.select(F.explode(F.array_distinct(
+    distinct = texts.withColumn("text_key", _text_key()).dropDuplicates(["text_key"])
+    with_term = (distinct.select(F.explode(F.array_distinct(
         F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("with_term")))
-    n_texts = texts.count()
+    n_texts = distinct.count()
 
     information = F.log(F.lit(n_texts) / F.col("with_entity"))
     shared = F.log(F.col("together") / F.col("with_term") / F.col("with_entity") * F.lit(n_texts))

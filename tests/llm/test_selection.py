@@ -157,3 +157,11 @@ def test_revealing_terms_are_found(spark):
     rows += [(10 + i, f"{words(rng, 30)} ask anyone", "a") for i in range(60)]
     found = disclosure.locate_personal_data(documents(spark, rows)).collect()
     assert all(row.n_term == (1 if row.doc_id < 10 else 0) for row in found)
+
+
+def test_copies_do_not_clear_a_disclosing_term(spark):
+    """A made-up name that stands only beside its address, in one text with many copies."""
+    rows = [(i, f"ask Zebulon at z@zoo.example.org {i}", "a") for i in [0] * 200 + [1, 2]]
+    rows += [(3 + i, f"ask anyone at {i}", "a") for i in range(100)]
+    found = disclosure.locate_personal_data(documents(spark, rows)).collect()
+    assert all(row.n_term == (row.doc_id < 3) for row in found)
