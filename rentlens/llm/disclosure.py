@@ -4,8 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. Then the
 corpus tells which words reveal such an entity without naming it: the
 pointwise mutual information of a word and an entity, as a share of the
 information in the entity, says how far the word alone identifies it. Words
-above a threshold are treated as personal data in the texts that hold the
-entity. Everything is a DataFrame operation.
+above a threshold are treated as personal data in every text, with the entity
+or without it. Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -28,9 +28,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"\p{L}{3,}"
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Characters on either side of an entity in which words count as near it.
-NEAR = 60
-#: Texts in which a word must stand near an entity before it can reveal it.
+#: Texts in which a word must stand with an entity before it can reveal it.
 LEAST_TEXTS = 3
 #: Share of an entity's information at which a word discloses it.
 THRESHOLD = 0.8
@@ -97,48 +95,45 @@ def personal_spans(text: Column) -> Column:
         find_spans(text, PHONE, "phone", _is_phone, text.rlike(r"\+[0-9]"))))
 
 
-def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD,
-                    least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """``text_key, terms``: for the texts that hold an entity, words that disclose it.
+def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``text_key, terms``: for every text with words that disclose an entity, those words.
 
-    ``text_key`` is ``xxhash64`` of the text. Words near an entity are
-    candidates. All counts are of distinct texts, so copies are no evidence of
-    their own.
+    ``text_key`` is ``xxhash64`` of the text. All counts are of distinct
+    texts, so copies are no evidence of their own. Words inside e-mail
+    addresses don't count; the other patterns hold no letters.
     """
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    spans = F.explode(personal_spans(F.col("text")))
-    around = F.expr(f"substring(text, greatest(1, span.start + 1 - {NEAR}), "
-                    f"least(span.start, {NEAR}) + length(span.value) + {NEAR})")
-    held = (texts.select("text", _text_key().alias("text_key"), spans.alias("span"))
-            .select("text_key", F.col("span.value").alias("entity"),
-                    F.regexp_extract_all(F.replace(around, F.col("span.value"), F.lit(" ")),
-                                         F.lit(rf"(?<=\P{{L}}){TERM}(?=\P{{L}})"), F.lit(0))
-                    .alias("near")))
-    held = checkpointed(held.groupBy("entity", "text_key")
-                        .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-
-    together = (held.select("entity", F.explode("near").alias("term")).groupBy("entity", "term")
-                .agg(F.count("*").alias("together")).where(F.col("together") >= least_texts))
-    with_entity = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    distinct = texts.withColumn("text_key", _text_key()).dropDuplicates(["text_key"])
-    with_term = (distinct.select(F.explode(F.array_distinct(
-        F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("with_term")))
-    n_texts = distinct.count()
-
-    information = F.log(F.lit(n_texts) / F.col("with_entity"))
-    shared = F.log(F.col("together") / F.col("with_term") / F.col("with_entity") * F.lit(n_texts))
-    revealing = (together.join(with_entity, "entity").join(with_term, "term")
-                 .where((information > 0) & (shared >= F.lit(threshold) * information))
-                 .select("entity", "term"))
-    return (held.select("text_key", "entity", F.explode("near").alias("term"))
-            .join(revealing, ["entity", "term"]).groupBy("text_key")
-            .agg(F.collect_set("term").alias("terms")))
-
-
-def _with_spans(docs: DataFrame, threshold: float, least_texts: int) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_distinct(F.regexp_extract_all(
+        F.regexp_replace(text, EMAIL, " "), F.lit(TERM), F.lit(0)))
+    entities = F.array_distinct(F.transform(personal_spans(text), lambda span: span["value"]))
+    texts = checkpointed(docs.select(F.xxhash64(text).alias("text_key"), words.alias("words"),
+                                     entities.alias("entities"))
+                         .groupBy("text_key").agg(F.first("words").alias("words"),
+                                                  F.first("entities").alias("entities")))
+    n_texts = F.lit(texts.count())
+    worded = texts.select("text_key", F.explode("words").alias("term"))
+    with_term = worded.groupBy("term").agg(F.count("*").alias("with_term"))
+
+    # Entities that stand in the same texts have the same counts, and are counted once.
+    held = texts.select("text_key", F.explode("entities").alias("entity"))
+    alike = held.groupBy("entity").agg(F.count("*").alias("with_entity"),
+                                       F.bit_xor("text_key").alias("group"))
+    groups = held.join(alike, "entity").select("text_key", "group", "with_entity").distinct()
+    together = (groups.join(texts.select("text_key", F.explode("words").alias("term")), "text_key")
+                .groupBy("group", "with_entity", "term").agg(F.count("*").alias("together"))
+                .where(F.col("together") >= LEAST_TEXTS))
+
+    rate = F.col("with_entity") / n_texts
+    given_term = F.col("together") / F.col("with_term")
+    revealing = (together.join(with_term, "term")
+                 .where((rate < 1) & (F.log(given_term / rate) >= -threshold * F.log(rate)))
+                 .select("term").distinct())
+    return worded.join(revealing, "term").groupBy("text_key").agg(F.collect_list("term").alias("terms"))
+
+
+def _with_spans(docs: DataFrame, threshold: float) -> DataFrame:
     """``doc``, the row as it was, its ``text`` and all ``spans`` in it."""
-    terms = revealing_terms(docs, threshold, least_texts)
+    terms = revealing_terms(docs, threshold)
     rows = (docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("text_key", _text_key()).join(terms, "text_key", "left"))
     found = find_spans(F.col("text"), TERM, "term",
@@ -154,8 +149,7 @@ def _listed(spans: Column) -> Column:
         span["end"].cast("string"))), ",")
 
 
-def locate_personal_data(docs: DataFrame, threshold: float = THRESHOLD,
-                         least_texts: int = LEAST_TEXTS) -> DataFrame:
+def locate_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Counts and positions of the personal data in every whole text.
 
     ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans, n_term``:
@@ -163,7 +157,7 @@ def locate_personal_data(docs: DataFrame, threshold: float = THRESHOLD,
     the digest of that list without disclosing terms. A null or empty text has
     no spans. Repeated rows and null ids are kept.
     """
-    found = _with_spans(docs.select("doc_id", "text"), threshold, least_texts)
+    found = _with_spans(docs.select("doc_id", "text"), threshold)
 
     def number(kind: str) -> Column:
         of_kind = F.filter("spans", lambda span: span["kind"] == KINDS.index(kind))
@@ -175,15 +169,14 @@ def locate_personal_data(docs: DataFrame, threshold: float = THRESHOLD,
                         _listed(F.col("spans")).alias("spans"), number("term"))
 
 
-def sanitise(docs: DataFrame, threshold: float = THRESHOLD,
-             least_texts: int = LEAST_TEXTS) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with personal data generalised to its kind, such as ``<email>``.
 
     Disclosing terms become ``<term>``. Spans that overlap are replaced
     together, by the kind of the first. All columns and rows are kept; a null
     text stays null, and ``n_chars``, if there is one, follows the text.
     """
-    found = _with_spans(docs, threshold, least_texts)
+    found = _with_spans(docs, threshold)
     kinds = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
 
     def replace(done: Column, span: Column) -> Column:

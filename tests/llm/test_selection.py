@@ -165,3 +165,12 @@ def test_copies_do_not_clear_a_disclosing_term(spark):
     rows += [(3 + i, f"ask anyone at {i}", "a") for i in range(100)]
     found = disclosure.locate_personal_data(documents(spark, rows)).collect()
     assert all(row.n_term == (row.doc_id < 3) for row in found)
+
+
+def test_terms_far_from_their_entity_are_hidden(spark):
+    """A made-up name at the start of texts that end with its address, and in a text without it."""
+    common = "the quick brown fox jumps over the lazy dog " * 5
+    rows = [(i, f"Zebulon {common} {i} z@zoo.example.org", "a") for i in range(4)]
+    rows += [(4, f"{common} Zebulon", "a")] + [(5 + i, f"{common} {i}", "a") for i in range(100)]
+    found = disclosure.locate_personal_data(documents(spark, rows)).collect()
+    assert all(row.n_term == (row.doc_id < 5) for row in found)
