@@ -28,8 +28,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"\p{L}{3,}"
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Texts in which a word must stand with an entity before it can reveal it.
-LEAST_TEXTS = 3
+#: Texts with a word that are assumed besides those seen, with entities at their usual rate; two, as
+#: in Laplace's rule. They keep a few chance meetings of a word and an entity from counting as certain.
+PRIOR_TEXTS = 2
 #: Share of an entity's information at which a word discloses it.
 THRESHOLD = 0.8
 
@@ -120,11 +121,10 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                                        F.bit_xor("text_key").alias("group"))
     groups = held.join(alike, "entity").select("text_key", "group", "with_entity").distinct()
     together = (groups.join(texts.select("text_key", F.explode("words").alias("term")), "text_key")
-                .groupBy("group", "with_entity", "term").agg(F.count("*").alias("together"))
-                .where(F.col("together") >= LEAST_TEXTS))
+                .groupBy("group", "with_entity", "term").agg(F.count("*").alias("together")))
 
     rate = F.col("with_entity") / n_texts
-    given_term = F.col("together") / F.col("with_term")
+    given_term = (F.col("together") + PRIOR_TEXTS * rate) / (F.col("with_term") + PRIOR_TEXTS)
     revealing = (together.join(with_term, "term")
                  .where((rate < 1) & (F.log(given_term / rate) >= -threshold * F.log(rate)))
                  .select("term").distinct())

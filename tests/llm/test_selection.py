@@ -174,3 +174,15 @@ def test_terms_far_from_their_entity_are_hidden(spark):
     rows += [(4, f"{common} Zebulon", "a")] + [(5 + i, f"{common} {i}", "a") for i in range(100)]
     found = disclosure.locate_personal_data(documents(spark, rows)).collect()
     assert all(row.n_term == (row.doc_id < 5) for row in found)
+
+
+def test_terms_of_a_rare_entity_are_hidden_everywhere(spark):
+    """A made-up name and address: one text, many copies, and a text with the name alone."""
+    common = "the quick brown fox jumps over the lazy dog " * 5
+    rows = [(i, f"Zebulon {common} z@zoo.example.org", "a") for i in [0] * 50]
+    rows += [(1, f"{common} Zebulon", "a")]
+    rows += [(2 + i, f"{common} {i}", "a") for i in range(1200)]
+    clean = {row.doc_id: row.text for row in disclosure.sanitise(documents(spark, rows)).collect()}
+    assert clean[0] == f"<term> {common} <email>"
+    assert clean[1] == f"{common} <term>"
+    assert all(clean[i] == text for i, text, _ in rows if i > 1)
