@@ -41,6 +41,12 @@ def _toy(spark, n=400, d=4, seed=3):
     return df.select(array_to_vector("x").alias("features"), "label"), X, y
 
 
+def test_svr_reports_an_unfinished_fit(spark):
+    df, _, _ = _toy(spark)
+    with pytest.raises(RuntimeError, match="did not settle within 2 steps"):
+        LinearSVR(max_iter=2).fit(df)
+
+
 def test_svr_reaches_minimum(spark):
     df, X, y = _toy(spark)
     model = LinearSVR(C=1.0, epsilon=0.1).fit(df)
