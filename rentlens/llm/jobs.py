@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import (block_search, bpe, context_tree, dart_minhash, disclosure, page_text,
-                          rule_ledger, source_schedule, token_planes)
+                          quality_model, rule_ledger, source_schedule, token_planes)
 from rentlens.session import fresh_dir
 
 #: Text that one task should handle, in bytes.
@@ -90,3 +90,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is to a model of all the others."""
     return context_tree.score_documents(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from the labelled ones."""
+    return quality_model.score_documents(_table(spark, data_dir, "documents"),
+                                         _table(spark, data_dir, "labels"))
