@@ -105,3 +105,14 @@ def checkpointed(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, name: str = "step"):
+    """``df`` as a Parquet table of its own in the lake folder, read back.
+
+    Cuts the lineage as a checkpoint does, but computes every row only once and
+    takes less space. Lost executors do no harm.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
