@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rentlens.llm.batches import map_texts
-from rentlens.session import checkpointed
+from rentlens.session import written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -143,27 +143,26 @@ def _sign(texts: list[str], keys: list[int]) -> tuple[list, ...]:
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``centre, node`` whose sets have at least the similarity wanted."""
+    """The rows of ``pairs`` whose ``centre`` and ``node`` have sets of at least the similarity wanted."""
     one = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("_one"))
     other = sets.select("node", F.col("shingles").alias("_other"))
     common = F.size(F.array_intersect("_one", "_other"))
     either = F.size("_one") + F.size("_other") - common
     return (pairs.join(one, "centre").join(other, "node")
-            .where(common >= F.lit(SIMILARITY) * either).select("centre", "node"))
+            .where(common >= F.lit(SIMILARITY) * either).select(*pairs.columns))
 
 
 def _classes(hits: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node, component`` of the linked nodes of ``hits``.
+    """``node, component`` of the nodes of ``sets``.
 
     ``hits`` has ``bucket, members, node, popularity, sketch``. A centre is
     compared with all members of its bucket outside its own component, so it
     needs no further turn. A bucket is done when the members that were never a
     centre are in one component. Its largest component comes last: the few
-    outside meet its members, not the other way round.
+    outside meet its members, not the other way round. New links join whole
+    components, so each search for components works on their names alone.
     """
-    spark = hits.sparkSession
-    links = spark.createDataFrame([], "centre long, node long")
-    named = spark.createDataFrame([], "node long, component long")
+    named = sets.select("node", F.col("node").alias("component"))
     shares = F.ceil(F.col("members") / SHARE_MEMBERS).cast("int")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
     rank = F.struct((-F.col("popularity")).alias("popularity"), "node")
@@ -176,27 +175,29 @@ def _classes(hits: DataFrame, sets: DataFrame) -> DataFrame:
         largest = parts.groupBy("bucket", "shares").agg(
             F.max_by("component", F.struct("size", "rank")).alias("largest"),
             F.count("*").alias("parts")).where("parts > 1").select("bucket", "largest", every_share)
-        hits = checkpointed(hits.join(largest, ["bucket", "share"]).select(*hits.columns, "largest"))
+        hits = written(hits.join(largest, ["bucket", "share"]).select(*hits.columns, "largest"))
         if hits.isEmpty():
             return named
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
-        centre = checkpointed(hits.where("component != largest").withColumn("turn", turn)
-                              .where(F.col("turn") <= centres)
-                              .select("bucket", "shares", F.col("node").alias("centre"),
-                                      F.col("rank").alias("_rank"), F.col("sketch").alias("_sketch"),
-                                      F.col("component").alias("_component")))
+        centre = written(hits.where("component != largest").withColumn("turn", turn)
+                         .where(F.col("turn") <= centres)
+                         .select("bucket", "shares", F.col("node").alias("centre"),
+                                 F.col("rank").alias("_rank"), F.col("sketch").alias("_sketch"),
+                                 F.col("component").alias("_component")))
         # Of two centres, the first meets the second.
         met = hits.join(centre.select("*", every_share).drop("shares"), ["bucket", "share"]).where(
             (F.col("component") != F.col("_component")) & (_differing() <= MOST_DIFFERENT)
             & ((F.col("component") == F.col("largest")) | (F.col("_rank") < F.col("rank"))))
-        found = checkpointed(_similar_pairs(met.select("centre", "node").distinct(), sets))
+        links = written(_similar_pairs(met.select("centre", "node", "_component", "component").distinct(), sets)
+                        .select(F.col("_component").alias("centre"), F.col("component").alias("node")).distinct())
         hits = hits.join(centre.select("bucket", F.col("centre").alias("node")),
                          ["bucket", "node"], "left_anti").drop("largest")
-        if not found.isEmpty():
-            links = links.union(found)
-            named = components(links)
-            hits = hits.drop("component").join(named, "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
+        if not links.isEmpty():
+            names = components(links).toDF("component", "name")
+            name = F.coalesce("name", "component").alias("component")
+            hits = hits.join(names, "component", "left").select(
+                *[column for column in hits.columns if column != "component"], name)
+            named = named.join(names, "component", "left").select("node", name)
         centres *= MORE_CENTRES
 
 
@@ -206,19 +207,18 @@ def components(links: DataFrame) -> DataFrame:
     Each node takes the smallest name among its neighbours and then that
     name's own name, until nothing changes.
     """
-    both = checkpointed(links.union(links.select("node", "centre")).toDF("node", "other").distinct())
-    named = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component"))
+    both = written(links.union(links.select("node", "centre")).toDF("node", "other").distinct())
+    named = written(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")))
     while True:
-        named = checkpointed(named)
         names = named.select(F.col("node").alias("other"), F.col("component").alias("name"))
         nearest = (both.join(names, "other").groupBy("node").agg(F.min("name").alias("near"))
-                   .join(named, "node").select("node", F.least("near", "component").alias("other"),
-                                               F.col("component").alias("before")))
-        renamed = checkpointed(nearest.join(names, "other", "left").select(
+                   .join(named.select("node", "component"), "node")
+                   .select("node", F.least("near", "component").alias("other"),
+                           F.col("component").alias("before")))
+        named = written(nearest.join(names, "other").select(
             "node", F.least("other", "name").alias("component"), "before"))
-        named = renamed.select("node", "component")
-        if renamed.where("component != before").isEmpty():
-            return named
+        if named.where("component != before").isEmpty():
+            return named.select("node", "component")
 
 
 def classify(docs: DataFrame) -> DataFrame:
@@ -234,24 +234,23 @@ def classify(docs: DataFrame) -> DataFrame:
     made = pa.schema([("text_key", pa.int64()), ("node", pa.int64()),
                       ("buckets", pa.list_(pa.int64())),
                       ("sketch", pa.list_(pa.int64()))])
-    signed = checkpointed(map_texts(keyed, made, _sign, "doc_id", "text", "text_key"))
+    signed = written(map_texts(keyed, made, _sign, "doc_id", "text", "text_key"))
 
     nodes = signed.groupBy("node").agg(F.first("buckets").alias("buckets"),
                                        F.first("sketch").alias("sketch"),
                                        F.min("text_key").alias("text_key"))
-    in_bucket = F.count("*").over(Window.partitionBy("bucket"))
-    hits = checkpointed(nodes.select("node", F.explode("buckets").alias("bucket"))
-                        .withColumn("members", in_bucket).where("members > 1"))
-    popular = checkpointed(hits.groupBy("node").agg(F.sum("members").alias("popularity"))
-                           .join(nodes.select("node", "text_key", "sketch"), "node"))
+    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    hits = written(placed.join(shared, "bucket"))
+    popular = written(hits.groupBy("node").agg(F.sum("members").alias("popularity"))
+                      .join(nodes.select("node", "text_key", "sketch"), "node"))
 
     made = pa.schema([("shingles", pa.list_(pa.int64()))])
-    compared = (keyed.join(popular.select("text_key", "node"), "text_key")
-                .dropDuplicates(["node"]).select("node", "text"))
-    sets = checkpointed(map_texts(compared, made, lambda texts: [[_signed(shingles(x)) for x in texts]],
-                                  "node"))
-    classes = _classes(hits.join(popular, "node").select("bucket", "members", "node", "popularity", "sketch"),
-                       sets)
+    # Copies are dropped before the shuffle.
+    texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
+    compared = texts.join(popular.select("text_key", "node"), "text_key")
+    sets = written(map_texts(compared, made, lambda texts: [[_signed(shingles(x)) for x in texts]], "node"))
+    classes = _classes(hits.join(popular.drop("text_key"), "node"), sets)
     return signed.join(classes, "node", "left").select(
         "doc_id", "text_key", F.coalesce("component", "node").alias("class"))
 
@@ -261,7 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``class_id`` is the smallest ``doc_id`` of the class, null if it has none.
     """
-    classes = checkpointed(classify(docs))
+    classes = written(classify(docs))
     named = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"),
                                          F.count("*").alias("class_size"))
     return classes.join(named, "class").select("doc_id", "class_id", "class_size")
