@@ -12,17 +12,18 @@ Documents that agree in a band of coordinates share a bucket. Groups of copies
 may be very large, so no bucket is expanded into pairs: the member that shares
 most buckets with others, the likely original, is the centre with which the
 rest are compared. Similar texts form components; more and more centres follow,
-until each pair in a bucket was compared or is in one component anyway. A
-sketch of two bits a coordinate rules out most pairs that only happen to share
-a bucket; what remains is compared exactly, and only that makes links.
+until each pair in a bucket was compared or is in one component anyway. Texts
+are compared by their exact sets of shingles, and no pair leaves the task that
+compares it: only links between components do.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from rentlens.llm.batches import map_texts
@@ -31,13 +32,10 @@ from rentlens.session import written
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-#: Coordinates whose sketches may differ. Pairs of similarity 0.8 differ in 19 of 125 on average,
-#: with a standard deviation of 4.
-MOST_DIFFERENT = 36
 #: By how much the centres of a bucket grow from round to round.
 MORE_CENTRES = 8
 #: Members of a bucket that one task compares with its centres.
-SHARE_MEMBERS = 500
+SHARE_MEMBERS = 250
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cumulative Poisson(1) probabilities, for the number of darts in a unit cell.
@@ -109,22 +107,9 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _sketch(signature: np.ndarray) -> np.ndarray:
-    """The lowest two bits of each coordinate, as two planes of two integers each."""
-    bits = np.zeros((2, 128), np.uint8)
-    bits[0, :len(signature)], bits[1, :len(signature)] = signature & 1, signature >> 1 & 1
-    return np.packbits(bits).view(np.int64)
-
-
-def _differing() -> Column:
-    """How many coordinates differ between ``_sketch`` and ``sketch``."""
-    differ = [F.get("_sketch", F.lit(at)).bitwiseXOR(F.get("sketch", F.lit(at))) for at in range(4)]
-    return (F.bit_count(differ[0].bitwiseOR(differ[2])) + F.bit_count(differ[1].bitwiseOR(differ[3])))
-
-
 def _sign(texts: list[str], keys: list[int]) -> tuple[list, ...]:
-    """Each text's key, the key of its set of shingles, its buckets and sketch."""
-    sets, buckets, sketches = [], [], []
+    """Each text's key, the key of its set of shingles, and its buckets."""
+    sets, buckets = [], []
     for text in texts:
         elements = shingles(text)
         sets.append(int(_signed(mix(elements, 10).sum(keepdims=True, dtype=np.uint64))[0]))
@@ -135,63 +120,73 @@ def _sign(texts: list[str], keys: list[int]) -> tuple[list, ...]:
             for row in range(ROWS):
                 folded = mix(folded ^ bands[:, row], 12)
             buckets.append(_signed(folded))
-            sketches.append(_sketch(signature))
         else:
             buckets.append([])
-            sketches.append([])
-    return keys, sets, buckets, sketches
+    return keys, sets, buckets
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` whose ``centre`` and ``node`` have sets of at least the similarity wanted."""
-    one = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("_one"))
-    other = sets.select("node", F.col("shingles").alias("_other"))
-    common = F.size(F.array_intersect("_one", "_other"))
-    either = F.size("_one") + F.size("_other") - common
-    return (pairs.join(one, "centre").join(other, "node")
-            .where(common >= F.lit(SIMILARITY) * either).select(*pairs.columns))
+_LINKS = pa.schema([("centre", pa.int64()), ("node", pa.int64())])
+
+
+def link_similar(centres: pa.Table, members: pa.Table) -> pa.Table:
+    """``centre, node``: components with a centre and a member that are similar, each pair once.
+
+    Both tables have ``component`` and ``shingles``. Only texts of different components are compared.
+    """
+    if not centres.num_rows or not members.num_rows:
+        return _LINKS.empty_table()
+    sets = pa.chunked_array([*centres["shingles"].chunks, *members["shingles"].chunks]).combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    _, shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    n, first = centres.num_rows, starts[centres.num_rows]
+    component = members["component"].to_numpy()
+    found, marked = set(), np.zeros(len(shingle), np.int64)
+    for at, own in enumerate(centres["component"].to_pylist()):
+        chosen = shingle[starts[at]:starts[at] + sizes[at]]
+        marked[chosen] = 1
+        common = np.add.reduceat(marked[shingle[first:]], starts[n:] - first)
+        marked[chosen] = 0
+        similar = common >= SIMILARITY * (sizes[at] + sizes[n:] - common)
+        found.update((own, other) for other in np.unique(component[similar & (component != own)]).tolist())
+    return pa.table(list(map(pa.array, zip(*found, strict=True))) if found else [[], []], schema=_LINKS)
 
 
 def _classes(hits: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of the nodes of ``sets``.
 
-    ``hits`` has ``bucket, members, node, popularity, sketch``. A centre is
-    compared with all members of its bucket outside its own component, so it
-    needs no further turn. A bucket is done when the members that were never a
-    centre are in one component. Its largest component comes last: the few
-    outside meet its members, not the other way round. New links join whole
-    components, so each search for components works on their names alone.
+    ``hits`` has ``bucket, members, node, popularity``. A centre is compared
+    with all members of its bucket outside its own component, so it needs no
+    further turn. A bucket is done when the members that were never a centre
+    are in one component. Its largest component comes last: the few outside
+    meet its members, not the other way round. New links join whole components,
+    so each search for components works on their names alone.
     """
     named = sets.select("node", F.col("node").alias("component"))
     shares = F.ceil(F.col("members") / SHARE_MEMBERS).cast("int")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
     rank = F.struct((-F.col("popularity")).alias("popularity"), "node")
     hits = hits.select("bucket", shares.alias("shares"), F.pmod(F.hash("node"), shares).alias("share"),
-                       "node", rank.alias("rank"), "sketch", F.col("node").alias("component"))
-    centres = 1
+                       "node", rank.alias("rank"), F.col("node").alias("component"))
+    centres, cell = 1, ["bucket", "share"]
     while True:
         parts = hits.groupBy("bucket", "shares", "component").agg(
             F.count("*").alias("size"), F.min("rank").alias("rank"))
         largest = parts.groupBy("bucket", "shares").agg(
             F.max_by("component", F.struct("size", "rank")).alias("largest"),
             F.count("*").alias("parts")).where("parts > 1").select("bucket", "largest", every_share)
-        hits = written(hits.join(largest, ["bucket", "share"]).select(*hits.columns, "largest"))
+        hits = written(hits.join(largest, cell).select(*hits.columns, "largest"))
         if hits.isEmpty():
             return named
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
         centre = written(hits.where("component != largest").withColumn("turn", turn)
-                         .where(F.col("turn") <= centres)
-                         .select("bucket", "shares", F.col("node").alias("centre"),
-                                 F.col("rank").alias("_rank"), F.col("sketch").alias("_sketch"),
-                                 F.col("component").alias("_component")))
-        # Of two centres, the first meets the second.
-        met = hits.join(centre.select("*", every_share).drop("shares"), ["bucket", "share"]).where(
-            (F.col("component") != F.col("_component")) & (_differing() <= MOST_DIFFERENT)
-            & ((F.col("component") == F.col("largest")) | (F.col("_rank") < F.col("rank"))))
-        links = written(_similar_pairs(met.select("centre", "node", "_component", "component").distinct(), sets)
-                        .select(F.col("_component").alias("centre"), F.col("component").alias("node")).distinct())
-        hits = hits.join(centre.select("bucket", F.col("centre").alias("node")),
-                         ["bucket", "node"], "left_anti").drop("largest")
+                         .where(F.col("turn") <= centres).select("bucket", "shares", "node", "component"))
+        left = centre.join(sets, "node").select("bucket", every_share, "component",
+                                                F.col("shingles").alias("shingles"))
+        right = hits.join(sets, "node").select(*cell, "component", "shingles")
+        links = written(left.groupBy(*cell).cogroup(right.groupBy(*cell))
+                        .applyInArrow(link_similar, from_arrow_schema(_LINKS)).distinct())
+        hits = hits.join(centre.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("largest")
         if not links.isEmpty():
             names = components(links).toDF("component", "name")
             name = F.coalesce("name", "component").alias("component")
@@ -232,18 +227,19 @@ def classify(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     made = pa.schema([("text_key", pa.int64()), ("node", pa.int64()),
-                      ("buckets", pa.list_(pa.int64())),
-                      ("sketch", pa.list_(pa.int64()))])
+                      ("buckets", pa.list_(pa.int64()))])
     signed = written(map_texts(keyed, made, _sign, "doc_id", "text", "text_key"))
 
     nodes = signed.groupBy("node").agg(F.first("buckets").alias("buckets"),
-                                       F.first("sketch").alias("sketch"),
                                        F.min("text_key").alias("text_key"))
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    hits = written(placed.join(shared, "bucket"))
+    # Near copies share many buckets; of those with the same members, one will do.
+    shared = (placed.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("one"),
+                                           F.bit_xor(F.xxhash64("node", F.lit(1))).alias("other"))
+              .where("members > 1").groupBy("members", "one", "other").agg(F.min("bucket").alias("bucket")))
+    hits = written(placed.join(shared.select("bucket", "members"), "bucket"))
     popular = written(hits.groupBy("node").agg(F.sum("members").alias("popularity"))
-                      .join(nodes.select("node", "text_key", "sketch"), "node"))
+                      .join(nodes.select("node", "text_key"), "node"))
 
     made = pa.schema([("shingles", pa.list_(pa.int64()))])
     # Copies are dropped before the shuffle.

@@ -74,10 +74,10 @@ def test_links_to_members_that_joined_a_centre_are_kept(spark):
     sets[40] = [*shared[:90], *range(2000, 2010)]
     sets[41] = [*shared[:80], *range(2000, 2010), *range(3000, 3010)]
     sets[42] = list(range(4000, 4100))
-    hits = spark.createDataFrame([(7, len(sets), node, 100 - node, [0] * 4) for node in sets],
-                                 "bucket long, members long, node long, popularity long, sketch array<long>")
+    hits = spark.createDataFrame([(7, len(sets), node, 100 - node) for node in sets],
+                                 "bucket long, members long, node long, popularity long")
     found = dart_minhash._classes(hits, spark.createDataFrame(list(sets.items()), "node long, shingles array<long>"))
-    assert {row.node: row.component for row in found.collect()} == dict.fromkeys(range(42), 0)
+    assert {row.node: row.component for row in found.collect()} == {**dict.fromkeys(range(42), 0), 42: 42}
 
 
 def test_weighted_signatures_estimate_similarity():
