@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.session import checkpointed
+from rentlens.session import written
 
-_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list,
+_TYPES = {"string": str, "integer": (int, float), "number": (int, float), "boolean": bool, "array": list,
           "object": dict, "null": type(None)}
 
 
@@ -36,15 +37,18 @@ def canonical(value: object) -> str:
 def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
     """Where ``value`` breaks ``schema``: type, enum, required, properties, items.
 
-    A reference to another call's result fits any type.
+    A reference to another call's result fits any type. Values that are written
+    alike are equal, so 1.0 is an integer, and ``true`` is not 1.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return []
     kind = schema.get("type")
     if kind and (not isinstance(value, _TYPES[kind])
-                 or isinstance(value, bool) and kind in ("integer", "number")):
+                 or isinstance(value, bool) and kind in ("integer", "number")
+                 or isinstance(value, float) and kind == "integer" and not value.is_integer()):
         return [f"{path}: not {kind}"]
-    errors = [f"{path}: not allowed"] if "enum" in schema and value not in schema["enum"] else []
+    allowed = "enum" not in schema or canonical(value) in map(canonical, schema["enum"])
+    errors = [] if allowed else [f"{path}: not allowed"]
     if isinstance(value, dict):
         known = schema.get("properties", {})
         errors += [f"{path}.{name}: missing" for name in schema.get("required", []) if name not in value]
@@ -73,34 +77,43 @@ def _read(arguments: pd.Series, tools: pd.Series, schemas: dict[str, dict]) -> p
     for text, tool in zip(arguments, tools, strict=True):
         try:
             value = json.loads(text or "")
-            written = canonical(value)
+            text = canonical(value)
+            text.encode()  # half a surrogate pair is no text
         except (ValueError, RecursionError):
             rows.append((None, ["$: not JSON"], []))
             continue
         errors = schema_errors(value, schemas[tool]) if tool in schemas else ["$: unknown tool"]
-        rows.append((written, errors, sorted(references(value))))
+        rows.append((text, errors, sorted(references(value))))
     return pd.DataFrame(rows, columns=["arguments", "errors", "uses"])
 
 
-def topological_steps(calls: DataFrame, uses: DataFrame) -> DataFrame:
-    """``conv_id, call_id, step``: 0 for calls that use no other, else one more than the last used.
+def topological_steps(uses: dict[str, list[str]]) -> dict[str, int]:
+    """The step of each call: 0 if it uses no other, else one more than the last that it uses.
 
-    Works through all conversations at once, a step each time. Calls on a
-    circle, or after one, get no step.
+    Calls that use unknown ones, are in a circle, or use such calls, get no step.
     """
-    placed = checkpointed(calls.join(uses, ["conv_id", "call_id"], "left_anti")
-                          .withColumn("step", F.lit(0)))
-    waiting, newest, step = uses, placed, 0
-    while not newest.isEmpty():
-        step += 1
-        done = placed.select("conv_id", F.col("call_id").alias("used"))
-        open_uses = checkpointed(waiting.join(done, ["conv_id", "used"], "left_anti")
-                                 .select("conv_id", "call_id", "used"))
-        newest = checkpointed(waiting.select("conv_id", "call_id").distinct()
-                              .join(open_uses, ["conv_id", "call_id"], "left_anti")
-                              .withColumn("step", F.lit(step)))
-        placed, waiting = placed.unionByName(newest), open_uses
-    return placed
+    users: dict[str, list[str]] = {}
+    for call, used in uses.items():
+        for other in used:
+            users.setdefault(other, []).append(call)
+    missing = {call: len(used) for call, used in uses.items()}
+    steps = {call: 0 for call, n in missing.items() if n == 0}
+    ready = list(steps)
+    for call in ready:  # grows while it is read; a call follows all those it uses
+        for user in users.get(call, ()):
+            missing[user] -= 1
+            if not missing[user]:
+                steps[user] = steps[call] + 1
+                ready.append(user)
+    return steps
+
+
+def _order_conversation(calls: pa.Table) -> pa.Table:
+    """Conversations meet here one at a time, with identifiers only."""
+    ids = calls["call_id"].to_pylist()
+    steps = topological_steps(dict(zip(ids, calls["uses"].to_pylist(), strict=True)))
+    return pa.table({"conv_id": calls["conv_id"], "call_id": calls["call_id"],
+                     "step": pa.array(list(map(steps.get, ids)), pa.int32())})
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -125,11 +138,11 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     first = (calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*key)
              .agg(F.min(F.struct("turn", "tool", "arguments")).alias("call"))
              .select(*key, "call.*").withColumn("read", read("arguments", "tool")))
-    first = checkpointed(first.select(*key, "turn", "tool", "read.*"))
+    first = written(first.select(*key, "turn", "tool", "read.*"))
     answers = (results.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*key)
                .agg(F.min("content").alias("content"), F.lit(True).alias("answered")))
-    steps = topological_steps(first.select(*key),
-                              first.select(*key, F.explode("uses").alias("used")))
+    made = f"conv_id {first.schema['conv_id'].dataType.simpleString()}, call_id string, step int"
+    steps = first.select(*key, "uses").groupBy("conv_id").applyInArrow(_order_conversation, made)
 
     @F.pandas_udf("string")
     def write(ids: pd.Series, tools: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.Series:

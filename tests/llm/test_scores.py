@@ -96,3 +96,20 @@ def test_tool_calls_are_linked_in_order(spark):
     assert found[1, "x"].message == '{"arguments":{"a":{"$result":"y"},"b":2},"id":"x","name":"add","result":"3"}'
     assert found[2, "x"].errors == ["$.a: not integer", "$.c: unknown"]
     assert json.loads(found[1, "y"].message)["result"] == "1"
+
+
+def test_long_chains_and_odd_arguments_of_tool_calls(spark):
+    schemas = {"t": {"type": "object", "properties": {"n": {"type": "integer"}, "e": {"enum": [1, "a"]}}}}
+    order = random.Random(1).sample(range(200), 200)
+    rows = [(7, i, f"c{i}", "t", json.dumps({"of": {"$result": f"c{i - 1}"}} if i else {})) for i in order]
+    # Made up for the test: half a surrogate pair, a whole number with a fraction, true for 1.
+    rows += [(8, 1, "half", "t", '{"x": "\\ud800"}'), (8, 2, "whole", "t", '{"n": 1.0}'),
+             (8, 3, "true", "t", '{"e": true}'), (8, 4, "one", "t", '{"e": 1.0}'),
+             (8, 5, "part", "t", '{"n": 1.5}'), (8, 5, "part", "t", '{"n": 1.5}')]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, content string")
+    found = {row.call_id: row for row in tool_calls.link_calls(calls, results, schemas).collect()}
+    assert len(found) == 205 and all(found[f"c{i}"].step == i for i in range(200))
+    assert {x: found[x].status for x in ("half", "whole", "true", "one", "part")} == {
+        "half": "invalid", "whole": "unanswered", "true": "invalid", "one": "unanswered", "part": "invalid"}
+    assert tool_calls.link_calls(calls.limit(0), results, schemas).count() == 0
