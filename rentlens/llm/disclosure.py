@@ -1,11 +1,11 @@
 """Personal data in texts, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Then the
-corpus tells which words reveal such an entity without naming it: the
-pointwise mutual information of a word and an entity, as a share of the
-information in the entity, says how far the word alone identifies it. Words
-above a threshold are treated as personal data in every text, with the entity
-or without it. Everything is a DataFrame operation.
+corpus tells which words reveal such an entity without naming it: those that
+make the entity, or the name or domain of an address, likelier than not, and
+tell at least a few bits about it. Words that do are treated as personal data
+in every text, with the entity or without it. Only words of texts that hold an
+entity are ever counted. Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.session import checkpointed
+from rentlens.session import written
 
 #: Kinds in the order in which spans with the same start are listed. The
 #: possessive patterns match what simple greedy ones would, and a match starts
@@ -28,19 +28,19 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"\p{L}{3,}"
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Texts with a word that are assumed besides those seen, with entities at their usual rate; two, as
-#: in Laplace's rule. They keep a few chance meetings of a word and an entity from counting as certain.
+#: Texts with a word, but without the entity, that are assumed besides those seen. With two of them,
+#: a word has to stand with an entity three times before it can make the entity likelier than not.
 PRIOR_TEXTS = 2
-#: Share of an entity's information at which a word discloses it.
-THRESHOLD = 0.8
+#: Chance of the entity in a text with the word, above which the word discloses it.
+THRESHOLD = 0.5
+#: What the word has to tell about the entity at least. Entities found everywhere are no secret.
+LEAST_BITS = 3
+#: Characters on each side of an entity that tell one mention from a copy of another.
+AROUND = 24
 
 _SPAN = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
-def _text_key() -> Column:
-    return F.xxhash64("text")
-
-
 def _digits(value: Column) -> Column:
     return F.translate(value, " ().-+", "")
 
@@ -59,7 +59,7 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
 
-def find_spans(text: Column, pattern: str, kind: str, accept: Callable[[Column], Column],
+def find_spans(text: Column, pattern: Column | str, kind: str, accept: Callable[[Column], Column],
                hint: Column) -> Column:
     """The accepted matches of ``pattern`` as ``start, kind, end, value``.
 
@@ -67,8 +67,10 @@ def find_spans(text: Column, pattern: str, kind: str, accept: Callable[[Column],
     lengths of the matches and of the texts between them. ``hint`` is a cheap
     test that holds for every text with a match.
     """
+    if isinstance(pattern, str):
+        pattern = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def add(seen: Column, part: Column) -> Column:
@@ -96,48 +98,85 @@ def personal_spans(text: Column) -> Column:
         find_spans(text, PHONE, "phone", _is_phone, text.rlike(r"\+[0-9]"))))
 
 
+def _entities(spans: Column) -> Column:
+    """All values found, and the names and domains of the e-mail addresses among them."""
+    addresses = F.transform(F.filter(spans, lambda span: span["kind"] == KINDS.index("email")),
+                            lambda span: span["value"])
+    names = F.transform(addresses, lambda x: F.concat(
+        F.regexp_replace(F.substring_index(x, "@", 1), "[^A-Za-z]+", " "), F.lit("@")))
+    domains = F.transform(addresses, lambda x: F.concat(F.lit("@"), F.substring_index(x, "@", -1)))
+    return F.array_distinct(F.concat(F.transform(spans, lambda span: span["value"]), names, domains))
+
+
+def _named(spans: Column) -> Column:
+    """The words in the names of the e-mail addresses, in lower case."""
+    names = F.transform(F.filter(spans, lambda span: span["kind"] == KINDS.index("email")),
+                        lambda span: F.substring_index(span["value"], "@", 1))
+    return F.regexp_extract_all(F.lower(F.array_join(names, " ")), F.lit(TERM), F.lit(0))
+
+
+def _words(text: Column) -> Column:
+    """The distinct words of a text outside its e-mail addresses; other patterns hold no letters."""
+    return F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, EMAIL, " "), F.lit(TERM), F.lit(0)))
+
+
 def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``text_key, terms``: for every text with words that disclose an entity, those words.
+    """``term``: the words of ``docs`` that disclose an entity.
 
-    ``text_key`` is ``xxhash64`` of the text. All counts are of distinct
-    texts, so copies are no evidence of their own. Words inside e-mail
-    addresses don't count; the other patterns hold no letters.
+    Counts are of mentions: texts that have the same characters around their
+    first entity, as copies and near copies do, count as one. So do equal
+    texts without an entity. A word that is part of the address itself has the
+    assumed texts on its side, so that rare addresses count too.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.array_distinct(F.regexp_extract_all(
-        F.regexp_replace(text, EMAIL, " "), F.lit(TERM), F.lit(0)))
-    entities = F.array_distinct(F.transform(personal_spans(text), lambda span: span["value"]))
-    texts = checkpointed(docs.select(F.xxhash64(text).alias("text_key"), words.alias("words"),
-                                     entities.alias("entities"))
-                         .groupBy("text_key").agg(F.first("words").alias("words"),
-                                                  F.first("entities").alias("entities")))
-    n_texts = F.lit(texts.count())
-    worded = texts.select("text_key", F.explode("words").alias("term"))
-    with_term = worded.groupBy("term").agg(F.count("*").alias("with_term"))
-
-    # Entities that stand in the same texts have the same counts, and are counted once.
-    held = texts.select("text_key", F.explode("entities").alias("entity"))
-    alike = held.groupBy("entity").agg(F.count("*").alias("with_entity"),
-                                       F.bit_xor("text_key").alias("group"))
-    groups = held.join(alike, "entity").select("text_key", "group", "with_entity").distinct()
-    together = (groups.join(texts.select("text_key", F.explode("words").alias("term")), "text_key")
-                .groupBy("group", "with_entity", "term").agg(F.count("*").alias("together")))
-
-    rate = F.col("with_entity") / n_texts
-    given_term = (F.col("together") + PRIOR_TEXTS * rate) / (F.col("with_term") + PRIOR_TEXTS)
-    revealing = (together.join(with_term, "term")
-                 .where((rate < 1) & (F.log(given_term / rate) >= -threshold * F.log(rate)))
-                 .select("term").distinct())
-    return worded.join(revealing, "term").groupBy("text_key").agg(F.collect_list("term").alias("terms"))
+    first = F.get("spans", F.lit(0))
+    mention = F.xxhash64(F.substring(text, F.greatest(first["start"] - AROUND, F.lit(0)) + 1,
+                                     first["end"] - first["start"] + 2 * AROUND))
+    held = written(docs.select(text.alias("text"), personal_spans(text).alias("spans"))
+                   .where(F.size("spans") > 0)
+                   .select(F.xxhash64("text").alias("text_key"), mention.alias("mention"),
+                           _entities(F.col("spans")).alias("entities"), _named(F.col("spans")).alias("named"),
+                           _words(F.col("text")).alias("words"))
+                   .dropDuplicates(["text_key"]))
+    entities = (held.select("mention", F.explode("entities").alias("entity")).distinct()
+                .groupBy("entity").agg(F.count("*").alias("with_entity")))
+    is_named = F.array_contains("named", F.lower("term"))
+    # An entity of fewer mentions is only disclosed by words of its own name.
+    words = F.when(F.col("with_entity") > PRIOR_TEXTS, F.col("words")).otherwise(
+        F.filter("words", lambda word: F.array_contains("named", F.lower(word))))
+    together = (held.select("mention", "words", "named", F.explode("entities").alias("entity"))
+                .join(entities, "entity")
+                .select("mention", "entity", "with_entity", "named", F.explode(words).alias("term"))
+                .groupBy("entity", "with_entity", "term", "mention").agg(F.max(is_named).alias("is_named"))
+                .groupBy("entity", "with_entity", "term").agg(
+                    F.count("*").alias("seen"), F.max("is_named").cast("int").alias("is_named"))
+                .withColumn("together", F.col("seen") + PRIOR_TEXTS * F.col("is_named")))
+    # Texts without the entity can only lower the chance, so few words are left to count everywhere.
+    hopeful = written(together.where(F.col("together") > threshold * (F.col("seen") + PRIOR_TEXTS)))
+    terms = hopeful.select("term").distinct()
+    everywhere = (docs.select(F.xxhash64(text).alias("text_key"), F.explode(_words(text)).alias("term"))
+                  .join(terms, "term").distinct()
+                  .join(held.select("text_key", "mention"), "text_key", "left")
+                  .select("term", F.coalesce("mention", "text_key").alias("mention")).distinct()
+                  .groupBy("term").agg(F.count("*").alias("with_term")))
+    n_texts = docs.select(F.xxhash64(text).alias("text_key")).distinct().count()
+    chance = F.col("together") / (F.col("with_term") + PRIOR_TEXTS)
+    return hopeful.join(everywhere, "term").where(
+        (chance > threshold) & (chance * n_texts >= 2 ** LEAST_BITS * F.col("with_entity"))).select("term").distinct()
 
 
 def _with_spans(docs: DataFrame, threshold: float) -> DataFrame:
     """``doc``, the row as it was, its ``text`` and all ``spans`` in it."""
-    terms = revealing_terms(docs, threshold)
-    rows = (docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("text_key", _text_key()).join(terms, "text_key", "left"))
-    found = find_spans(F.col("text"), TERM, "term",
-                       lambda word: F.array_contains("terms", word), F.col("terms").isNotNull())
+    text = F.coalesce("text", F.lit(""))
+    revealing = written(revealing_terms(docs, threshold))
+    terms = written(docs.select(F.xxhash64(text).alias("text_key"), F.explode(_words(text)).alias("term"))
+                    .join(revealing, "term").distinct()
+                    .groupBy("text_key").agg(F.collect_list("term").alias("terms")))
+    rows = (docs.select(F.struct("*").alias("doc"), text.alias("text"))
+            .withColumn("text_key", F.xxhash64("text")).join(terms, "text_key", "left"))
+    # Words hold letters only, so they can stand in a pattern as they are.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    found = find_spans(F.col("text"), pattern, "term", lambda word: F.lit(True), F.col("terms").isNotNull())
     return rows.select("doc", "text", F.array_sort(
         F.concat(personal_spans(F.col("text")), found)).alias("spans"))
 

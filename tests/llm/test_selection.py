@@ -179,10 +179,39 @@ def test_terms_far_from_their_entity_are_hidden(spark):
 def test_terms_of_a_rare_entity_are_hidden_everywhere(spark):
     """A made-up name and address: one text, many copies, and a text with the name alone."""
     common = "the quick brown fox jumps over the lazy dog " * 5
-    rows = [(i, f"Zebulon {common} z@zoo.example.org", "a") for i in [0] * 50]
+    rows = [(i, f"Zebulon {common} zebulon.7@zoo.example.org", "a") for i in [0] * 50]
     rows += [(1, f"{common} Zebulon", "a")]
     rows += [(2 + i, f"{common} {i}", "a") for i in range(1200)]
     clean = {row.doc_id: row.text for row in disclosure.sanitise(documents(spark, rows)).collect()}
     assert clean[0] == f"<term> {common} <email>"
     assert clean[1] == f"{common} <term>"
     assert all(clean[i] == text for i, text, _ in rows if i > 1)
+
+
+def test_only_disclosing_terms_are_hidden(spark):
+    """Precision and recall on made-up people whose code name stands in all texts with their address."""
+    rng = random.Random(8)
+    common = [words(rng, 1) for _ in range(300)]
+    rows, secret = [], {}
+    for person in range(20):
+        name = "code" + "".join(rng.choices("ijklm", k=6))
+        for _ in range(rng.randint(4, 9)):
+            # Each text also holds words that stand nowhere else.
+            text = [*rng.choices(common, k=60), *words(rng, 5).split(), name, f"p{name}@{person}.example.org"]
+            rng.shuffle(text)
+            secret[len(rows)] = name
+            rows.append((len(rows), " ".join(text), "a"))
+    rows += [(len(rows) + i, " ".join(rng.choices(common, k=60)), "a") for i in range(400)]
+    rows += [(None, None, "a"), (None, rows[0][1], "a"), rows[1]]
+    docs = documents(spark, rows)
+    hidden = {row.term for row in disclosure.revealing_terms(docs).collect()}
+    right = hidden & set(secret.values())
+    assert len(right) == 20 and len(right) >= 0.9 * len(hidden)
+    assert disclosure.locate_personal_data(docs).count() == len(rows)
+    assert disclosure.locate_personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_long_text_with_one_address_keeps_its_words(spark):
+    long = words(random.Random(9), 20_000)
+    found = disclosure.locate_personal_data(documents(spark, [(1, f"{long} a@b.example.org", "a")])).first()
+    assert (found.n_email, found.n_term) == (1, 0)
