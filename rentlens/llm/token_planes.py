@@ -33,8 +33,10 @@ from rentlens.llm.pieces import cut, piece_text
 #: Ids of a block, and the ids after which a chunk ends with its document.
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-#: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_300_000
+#: What the pieces that a Python worker remembers may take, in bytes, before it starts afresh, and
+#: what each takes besides its characters and ids.
+REMEMBERED_BYTES = 128 << 20
+PIECE_BYTES = 220
 #: Documents whose new pieces are encoded together.
 BLOCK_ROWS = 2_000
 END_ID = 0
@@ -58,6 +60,7 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.size = 0
         # A leading space tells that a piece has none before it.
         self.marks = {mark[1]: ids for mark, ids in self._encoded([" " + mark for mark in ",.;:!?"])}
 
@@ -68,9 +71,11 @@ class PieceTokenizer:
         differ in it are encoded once.
         """
         new = pieces.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
+        size = PIECE_BYTES * len(new) + 4 * sum(map(len, new))
+        if self.size + size > REMEMBERED_BYTES:
             self.known.clear()
-            new = pieces
+            self.size, new = 0, pieces
+        self.size += size
         marked = [piece for piece in new if piece[-1:] in self.marks and piece[:-1].isalpha()]
         new = new.difference(marked)
         new.update(word for piece in marked if (word := piece[:-1]) not in self.known)
