@@ -29,7 +29,7 @@ from rentlens.session import checkpointed
 #: Bytes of context. Sequences of them and the next byte fit a 64-bit number.
 DEPTH = 5
 #: Text of a block, in bytes.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Stands before and after each text; no UTF-8 text holds this byte.
 EDGE = 0xFF
 
@@ -213,7 +213,7 @@ _SCORES = pa.schema([
 
 def _count_block(rows: pa.Table) -> pa.Table:
     """Words and sequences of a block; those only in held-out texts count 0."""
-    texts = [text.encode().translate(_LOWER) for text in rows["text"].to_pylist()]
+    texts = [text.translate(_LOWER) for text in rows["text"].cast(pa.binary()).to_pylist()]
     held_out = rows["held_out"].to_pylist()
     words: Counter[bytes] = Counter()
     for text, out in zip(texts, held_out, strict=True):
@@ -270,9 +270,9 @@ def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
     logs = dict(zip(words["word"].to_pylist(), words["cost"].to_pylist(), strict=True))
     paid = Costs(grams["gram"].to_numpy(), grams["cost"].to_numpy())
     found = []
-    for doc_id, text, out in zip(*(rows[x].to_pylist() for x in ("doc_id", "text", "held_out")),
-                                 strict=True):
-        raw = text.encode().translate(_LOWER)
+    for doc_id, text, out in zip(rows["doc_id"].to_pylist(), rows["text"].cast(pa.binary()),
+                                 rows["held_out"].to_pylist(), strict=True):
+        raw = text.as_py().translate(_LOWER)
         tokens = [*raw.split(), b""]
         known = [log for log in map(logs.__getitem__, tokens) if log is not None]
         score = paid.total(sequences(raw))
