@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rentlens.session import checkpointed
+from rentlens.session import written
 
 #: Bytes of context. Sequences of them and the next byte fit a 64-bit number.
 DEPTH = 5
 #: Text of a block, in bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 20 << 20
 #: Stands before and after each text; no UTF-8 text holds this byte.
 EDGE = 0xFF
 
@@ -285,7 +285,7 @@ def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
 
 def _gram_costs(grams: DataFrame) -> DataFrame:
     """``gram, cost``: log10 probability of the last byte after its context."""
-    totals = checkpointed(grams.groupBy("gram").agg(F.sum("n").alias("n"))
+    totals = written(grams.groupBy("gram").agg(F.sum("n").alias("n"))
                           .withColumn("top", F.shiftright("gram", 8 * (DEPTH - 1))))
     nodes = pa.schema([("byte", pa.int64()), ("decision", pa.int64()), ("ones", pa.float64()),
                        ("total", pa.float64()), ("weighted", pa.float64())])
@@ -328,7 +328,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                         held_out.alias("held_out"),
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
-    counts = checkpointed(dealt.groupBy("block").applyInArrow(_count_block, from_arrow_schema(_COUNTS)))
+    counts = written(dealt.groupBy("block").applyInArrow(_count_block, from_arrow_schema(_COUNTS)))
     by_word = Window.partitionBy("word")
     total = F.sum("n").over(by_word)
     first = F.row_number().over(by_word.orderBy("block")) == 1
@@ -341,7 +341,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "block", F.lit(None).cast("binary").alias("word"), "gram", F.lit(0).cast("long").alias("n"),
         "cost", F.lit(0).cast("long").alias("new_word"))
 
-    scored = checkpointed(dealt.groupBy("block").cogroup(words.union(priced).groupBy("block"))
+    scored = written(dealt.groupBy("block").cogroup(words.union(priced).groupBy("block"))
                           .applyInArrow(_score_block, from_arrow_schema(_SCORES)))
     n, v = scored.agg(F.coalesce(F.sum("new_tokens"), F.lit(0)),
                       F.coalesce(F.sum("new_words"), F.lit(0))).first()
