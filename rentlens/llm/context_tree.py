@@ -15,6 +15,7 @@ distributed, whatever the size of the vocabulary.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ from rentlens.session import written
 DEPTH = 5
 #: Text of a block, in bytes.
 BLOCK_BYTES = 20 << 20
+#: Counted sequences that a task hands on at a time.
+SLICE_ROWS = 1 << 19
 #: Stands before and after each text; no UTF-8 text holds this byte.
 EDGE = 0xFF
 
@@ -188,19 +191,35 @@ def top_nodes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return one, share
 
 
-def _count_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sequences and their counts, a few megabytes of text at a time."""
-    found, part, size = [], [], 0
-    for text in [*texts, None]:
-        if text is not None:
-            part.append(sequences(text))
-            size += len(text)
-        if part and (text is None or size > 4 << 20):
-            found.append(np.unique(np.concatenate(part), return_counts=True))
-            part, size = [], 0
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return merge_counts(*map(np.concatenate, zip(*found, strict=True)))[:2]
+class GramCounts:
+    """Distinct sequences of texts and their counts, a few megabytes of text at a time."""
+
+    def __init__(self):
+        self.found: list[tuple[np.ndarray, np.ndarray]] = []
+        self.part: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, text: bytes) -> None:
+        self.part.append(sequences(text))
+        self.size += len(text)
+        if self.size > 4 << 20:
+            self._close()
+
+    def _close(self) -> None:
+        if self.part:
+            self.found.append(np.unique(np.concatenate(self.part), return_counts=True))
+        self.part, self.size = [], 0
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        self._close()
+        if not self.found:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        grams, counts = map(np.concatenate, zip(*self.found, strict=True))
+        self.found = []
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order]
+        starts = np.flatnonzero(np.diff(grams, prepend=-1))
+        return grams[starts], np.add.reduceat(counts, starts)
 
 
 _COUNTS = pa.schema([("block", pa.int64()), ("word", pa.binary()), ("gram", pa.int64()),
@@ -211,30 +230,31 @@ _SCORES = pa.schema([
     ("n_bytes", pa.int64()), ("new_words", pa.int64()), ("new_tokens", pa.int64())])
 
 
-def _count_block(rows: pa.Table) -> pa.Table:
+def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and sequences of a block; those only in held-out texts count 0."""
-    texts = [text.translate(_LOWER) for text in rows["text"].cast(pa.binary()).to_pylist()]
-    held_out = rows["held_out"].to_pylist()
     words: Counter[bytes] = Counter()
-    for text, out in zip(texts, held_out, strict=True):
-        if not out:
-            words.update(text.split())
-            words[b""] += 1  # the end of the text
-    for text, out in zip(texts, held_out, strict=True):
-        if out:
-            words.update(dict.fromkeys(text.split(), 0))
-            words[b""] += 0
-    learnt, counts = _count_grams([x for x, out in zip(texts, held_out, strict=True) if not out])
-    others, _ = _count_grams([x for x, out in zip(texts, held_out, strict=True) if out])
-    others = np.setdiff1d(others, learnt, assume_unique=True)
-    grams = np.concatenate([learnt, others])
-    n = np.concatenate([np.fromiter(words.values(), np.int64, len(words)), counts,
-                        np.zeros(len(others), np.int64)])
-    return pa.table([
-        pa.array(np.full(len(n), rows["block"][0].as_py())),
-        pa.chunked_array([pa.array(list(words), pa.binary()), pa.nulls(len(grams), pa.binary())]),
-        pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(grams)]), pa.array(n)],
-        schema=_COUNTS)
+    learnt, others, block = GramCounts(), GramCounts(), 0
+    for batch in batches:
+        block = batch["block"][0].as_py()
+        for text, out in zip(batch["text"].cast(pa.binary()), batch["held_out"].to_pylist(), strict=True):
+            text = text.as_py().translate(_LOWER)
+            tokens = [*text.split(), b""]  # with the end of the text
+            words.update(dict.fromkeys(tokens, 0) if out else tokens)
+            (others if out else learnt).add(text)
+    grams, counts = learnt.result()
+    new = np.setdiff1d(others.result()[0], grams, assume_unique=True)
+
+    def rows(words: list | None, grams: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
+        missing = pa.nulls(len(n))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.full(len(n), block)), (missing if words is None else pa.array(words)).cast(pa.binary()),
+            (missing if grams is None else pa.array(grams)).cast(pa.int64()), pa.array(n)], schema=_COUNTS)
+
+    yield rows(list(words), None, np.fromiter(words.values(), np.int64, len(words)))
+    for found, n in ((grams, counts), (new, np.zeros(len(new), np.int64))):
+        for start in range(0, len(found), SLICE_ROWS):
+            part = slice(start, start + SLICE_ROWS)
+            yield rows(None, found[part], n[part])
 
 
 class Costs:
@@ -266,7 +286,9 @@ def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
     if not rows.num_rows:
         return _SCORES.empty_table()
     is_word = pc.is_null(costs["gram"])
-    words, grams = costs.filter(is_word), costs.filter(pc.invert(is_word))
+    words = costs.filter(is_word)
+    grams = costs.select(["gram", "cost"]).filter(pc.invert(is_word))
+    del costs
     logs = dict(zip(words["word"].to_pylist(), words["cost"].to_pylist(), strict=True))
     paid = Costs(grams["gram"].to_numpy(), grams["cost"].to_numpy())
     found = []
@@ -277,7 +299,7 @@ def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
         known = [log for log in map(logs.__getitem__, tokens) if log is not None]
         score = paid.total(sequences(raw))
         found.append((doc_id, out, len(tokens), len(known), sum(known), score, len(raw) + 1, 0, 0))
-    new = [int(words[x].to_numpy().sum()) for x in ("new_word", "n")]
+    new = [pc.sum(words[x]).as_py() or 0 for x in ("new_word", "n")]
     found[0] = (*found[0][:-2], *new)
     return pa.table([pa.array(x, kind) for x, kind in
                      zip(zip(*found, strict=True), _SCORES.types, strict=True)], schema=_SCORES)
@@ -335,11 +357,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = counts.where("word IS NOT NULL").select(
         "block", "word", F.lit(None).cast("long").alias("gram"), "n",
         F.when(total > 0, F.log10(total + 0.1)).alias("cost"),
-        (first & (total > 0)).cast("long").alias("new_word"))
+        (first & (total > 0)).alias("new_word"))
     grams = counts.where("gram IS NOT NULL").select("block", "gram", "n")
     priced = grams.join(_gram_costs(grams), "gram").select(
-        "block", F.lit(None).cast("binary").alias("word"), "gram", F.lit(0).cast("long").alias("n"),
-        "cost", F.lit(0).cast("long").alias("new_word"))
+        "block", F.lit(None).cast("binary").alias("word"), "gram", F.lit(None).cast("long").alias("n"),
+        "cost", F.lit(None).cast("boolean").alias("new_word"))
 
     scored = written(dealt.groupBy("block").cogroup(words.union(priced).groupBy("block"))
                           .applyInArrow(_score_block, from_arrow_schema(_SCORES)))
