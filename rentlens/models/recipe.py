@@ -11,15 +11,15 @@ training means and population deviations; project on the principal
 components that explain 95% of the training variance.
 
 Every statistic is a distributed aggregate over the training rows; the
-fitted state is a small JSON document (plus the MLlib PCA model) that is
-saved beside the models and reloaded for scoring.
+fitted state is a small JSON document that is saved, with the MLlib PCA model,
+as stages of the price model's pipeline.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,7 @@ from rentlens.functions.listing import (
     policy_rank,
     yes_no_flag,
 )
+from rentlens.models.table_stage import TableFunction
 from rentlens.operators import cleaning as C
 from rentlens.operators import encoding as E
 from rentlens.schema import EXPORT_DATE_COLUMNS, ONE_HOT_COLUMNS, POLICY_RANKS
@@ -211,58 +212,43 @@ def amenity_groups(df: DataFrame, aliases: DataFrame) -> list[tuple[str, list[st
     return [(k, sorted(v)) for k, v in sorted(groups.items())]
 
 
+def centred_features(df: DataFrame, state: dict, clean_label: bool) -> DataFrame:
+    """``id, price, label`` and the centred feature vector ``_centred`` of the rows the recipe keeps.
+
+    ``state`` has the fields of ``RecipeState``. ``price`` is the raw price;
+    ``label`` is the price after the training outlier rounds when
+    ``clean_label`` is set (training rows), else the raw price.
+    """
+    st = RecipeState(**state)
+    parsed = _parse(df.withColumn("_raw_price", F.col("price")))
+    kept = _scale_dates(_after_impute(parsed, st), st)
+    cols = OUTLIER_FEATURES + (["price"] if clean_label else [])
+    encoded = _encode(C.apply_outlier_rounds(kept, cols, st.outlier_rounds), st)
+    label = F.col("price") if clean_label else F.col("_raw_price").cast("double")
+    rows = encoded.select("id", F.col("_raw_price").alias("price"), label.alias("label"),
+                          array_to_vector(_standardized(_raw_features(encoded, st), st)).alias("_z"))
+    return E.centre_vector(rows, "_z", st.pca_means, "_centred").drop("_z")
+
+
+def first_components(df: DataFrame, k: int) -> DataFrame:
+    """``features``: the first ``k`` of the principal components in ``_components``."""
+    chosen = array_to_vector(F.slice(vector_to_array("_components"), 1, k))
+    return df.select("id", "price", "label", chosen.alias("features"))
+
+
 class FittedRecipe:
+    """What the recipe learnt, as stages of a pipeline that can be saved."""
+
     def __init__(self, state: RecipeState, pca: PCAModel):
         self.state = state
         self.pca = pca
 
-    def transform(self, df: DataFrame, clean_label: bool) -> DataFrame:
-        """(id, price, label, features) for the rows the recipe keeps.
-
-        ``price`` is the raw price; ``label`` is the price after the training
-        outlier rounds when ``clean_label`` is set (training rows), else the
-        raw price.
-        """
-        st = self.state
-        parsed = _parse(df.withColumn("_raw_price", F.col("price")))
-        kept = _scale_dates(_after_impute(parsed, st), st)
-        cols = OUTLIER_FEATURES + (["price"] if clean_label else [])
-        cleaned = C.apply_outlier_rounds(kept, cols, st.outlier_rounds)
-        encoded = _encode(cleaned, st)
-        label = F.col("price") if clean_label else F.col("_raw_price").cast("double")
-        z = (encoded.select("id", F.col("_raw_price").alias("price"), label.alias("label"),
-                            _raw_features(encoded, st).alias("_raw_arr"))
-             .select("id", "price", "label", array_to_vector(_standardized(F.col("_raw_arr"), st)).alias("_z")))
-        out = E.project(z, self.pca, st.k, st.pca_means, "_z", "_pc")
-        return out.select("id", "price", "label", array_to_vector(F.col("_pc")).alias("features"))
-
-    def save(self, spark, path: str) -> None:
-        doc = json.dumps(asdict(self.state))
-        spark.createDataFrame([(doc,)], "state string").coalesce(1).write.mode("overwrite").json(f"{path}/state")
-        self.pca.write().overwrite().save(f"{path}/pca")
-
-    @staticmethod
-    def load(spark, path: str) -> FittedRecipe:
-        doc = spark.read.json(f"{path}/state").first()["state"]
-        raw = json.loads(doc)
-        raw["outlier_rounds"] = {c: [tuple(x) for x in v] for c, v in raw["outlier_rounds"].items()}
-        raw["amenity_groups"] = [(g[0], list(g[1])) for g in raw["amenity_groups"]]
-        raw["date_ranges"] = {c: tuple(v) for c, v in raw["date_ranges"].items()}
-        return FittedRecipe(RecipeState(**raw), PCAModel.load(f"{path}/pca"))
-
-
-class FunctionTransformer:
-    """A table-to-table function used as a pipeline stage.
-
-    ``fit`` learns nothing and returns the stage itself; ``transform`` applies
-    the function through ``DataFrame.transform`` so it stays in the plan.
-    """
+    def stages(self, clean_label: bool = False) -> list[Transformer]:
+        pca = self.pca.copy({self.pca.inputCol: "_centred", self.pca.outputCol: "_components"})
+        here = "rentlens.models.recipe"
+        return [TableFunction(f"{here}:centred_features", state=asdict(self.state), clean_label=clean_label),
+                pca, TableFunction(f"{here}:first_components", k=self.state.k)]
 
-    def __init__(self, func):
-        self.func = func
-
-    def fit(self, df: DataFrame) -> FunctionTransformer:
-        return self
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.transform(self.func)
+    def transform(self, df: DataFrame, clean_label: bool) -> DataFrame:
+        """(id, price, label, features) for the rows the recipe keeps."""
+        return PipelineModel(self.stages(clean_label)).transform(df)

@@ -8,13 +8,14 @@ by the number of columns or by an explicit k.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.stats import frequency_table, quantiles_from_frequencies
-from rentlens.session import checkpointed
+from rentlens.operators.stats import frequency_table, quantiles_from_frequencies, ranked_values
+from rentlens.session import written
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -72,132 +73,106 @@ def _collect_fences(stats: DataFrame, columns: Sequence[str]) -> dict[str, tuple
     return {r["column"]: (r["low"], r["high"], r["median"]) for r in stats.collect() if r["column"] in columns}
 
 
-def _column_rounds(k: float, max_rounds: int):
-    """Per-column loop over a (value, freq) table held by one task.
+class _Remaining:
+    """The values of a column after some rounds of replacement, by their places in its sorted original.
 
-    The returned function is self-contained so it ships to Python workers
-    without importing this package.
+    What is left of the original is one stretch of places, as each round cuts
+    both ends. The replaced values are a few medians. So any place among the
+    present values is either a median or a place in the original.
     """
-    import numpy as np
-    import pandas as pd
-
-    def quantile(values, weights, p: float) -> float:
-        # Linear interpolation at 0-based position p * (n - 1) of the sorted values.
-        n = int(weights.sum())
-        pos = p * (n - 1)
-        lo, hi = int(np.floor(pos)), int(np.ceil(pos))
-        upto = np.cumsum(weights)
-        v_lo = values[np.searchsorted(upto, lo, side="right")]
-        v_hi = values[np.searchsorted(upto, hi, side="right")]
-        return float(v_lo + (v_hi - v_lo) * (pos - np.floor(pos)))
-
-    def run(pdf):
-        column = pdf["column"].iloc[0]
-        values = pdf["value"].to_numpy(dtype=float)
-        weights = pdf["freq"].to_numpy(dtype=np.int64)
-        out = []
-        for r in range(max_rounds + 1):
-            order = np.argsort(values, kind="stable")
-            values, weights = values[order], weights[order]
-            q1 = quantile(values, weights, 0.25)
-            med = quantile(values, weights, 0.5)
-            q3 = quantile(values, weights, 0.75)
-            low, high = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
-            outside = (values < low) | (values > high)
-            if not outside.any():
-                break
-            if r == max_rounds:
-                raise RuntimeError(f"outlier replacement of {column} did not settle within {max_rounds} rounds")
-            out.append((column, r, low, high, med))
-            values = np.where(outside, med, values)
-            uniq, inv = np.unique(values, return_inverse=True)
-            weights = np.bincount(inv, weights=weights).astype(np.int64)
-            values = uniq
-        return pd.DataFrame(out, columns=["column", "round", "low", "high", "median"])
-
-    return run
 
+    def __init__(self, n: int):
+        self.n, self.first, self.end = n, 0, n
+        self.medians: list[tuple[float, int, int]] = []  # value, originals below it, how many
 
-# Columns with at most this many distinct values are iterated inside one task.
-TASK_VALUES_LIMIT = 2_000_000
+    def locate(self, place: int) -> tuple[float | None, int]:
+        """The median at a place of the sorted present values, or None and the place in the original."""
+        inserted = 0
+        for value, below, count in sorted(self.medians):
+            start = min(max(below, self.first), self.end) - self.first + inserted
+            if place < start:
+                break
+            if place < start + count:
+                return value, 0
+            inserted += count
+        return None, self.first + place - inserted
+
+    def replace(self, low: float, high: float, median: float, below_low: int, upto_high: int,
+                below_median: int) -> bool:
+        """Turn all values outside the fences into the median; whether there were any."""
+        first = min(max(self.first, below_low), self.end)
+        end = max(min(self.end, upto_high), first)
+        kept = [x for x in self.medians if low <= x[0] <= high]
+        outside = self.n - (end - first) - sum(count for *_, count in kept)
+        self.first, self.end = first, end
+        self.medians = [*kept, (median, below_median, outside)] if outside else kept
+        return outside > 0
+
+
+def _values_at(index: DataFrame, places: set[tuple[str, int]]) -> dict[tuple[str, int], float]:
+    """The original values at places of the sorted columns."""
+    if not places:
+        return {}
+    asked = index.sparkSession.createDataFrame(sorted(places), "column string, place long")
+    here = (F.col("upto") - F.col("freq") <= F.col("place")) & (F.col("place") < F.col("upto"))
+    found = index.join(F.broadcast(asked), "column").where(here).select("column", "place", "value").collect()
+    return {(column, place): value for column, place, value in found}
+
+
+def _counts_below(index: DataFrame, bounds: set[tuple[str, float, bool]]) -> dict[tuple[str, float, bool], int]:
+    """How many original values are below each bound, or also equal to it where its flag is set."""
+    asked = index.sparkSession.createDataFrame(sorted(bounds), "column string, bound double, equal boolean")
+    below = (F.col("value") < F.col("bound")) | (F.col("equal") & (F.col("value") == F.col("bound")))
+    found = (index.join(F.broadcast(asked), "column").where(below).groupBy("column", "bound", "equal")
+             .agg(F.max("upto")).collect())
+    return {**dict.fromkeys(bounds, 0), **{tuple(row[:3]): row[3] for row in found}}
 
 
 def outlier_rounds(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-                   max_rounds: int = 100,
-                   task_values_limit: int = TASK_VALUES_LIMIT) -> dict[str, list[tuple[float, float, float]]]:
+                   max_rounds: int = 100) -> dict[str, list[tuple[float, float, float]]]:
     """Learn the rounds of median replacement that leave no outliers.
 
-    The rows are reduced to a (column, value, freq) table with a map-side
-    combined aggregate, so its size is the number of distinct values. A
-    round computes the interpolated quartiles and median of a column's
+    A round computes the interpolated quartiles and median of a column's
     current values, replaces values strictly outside the fences with that
-    median, and repeats until nothing is outside; a column needing more
-    than ``max_rounds`` rounds fails the job. Returns (low, high, median)
-    per round.
-
-    Columns whose distinct values are checked to be at most
-    ``task_values_limit`` are iterated inside one ``applyInPandas`` task
-    each (all rounds in one job, columns in parallel). Larger columns run
-    round by round as distributed jobs on the frequency table, with
-    range-bucketed quantiles and a checkpoint per round.
-    """
-    freq = checkpointed(frequency_table(df, columns))
-    sizes = {r["column"]: r["count"] for r in freq.groupBy("column").count().collect()}
-    small = [c for c in columns if sizes.get(c, 0) <= task_values_limit]
-    large = [c for c in columns if sizes.get(c, 0) > task_values_limit]
-    learned: dict[str, list[tuple[float, float, float]]] = {c: [] for c in columns}
-    if small:
-        rounds = (freq.where(F.col("column").isin(small)).groupBy("column")
-                  .applyInPandas(_column_rounds(k, max_rounds),
-                                 "column string, round int, low double, high double, median double")
-                  .collect())
-        for r in sorted(rounds, key=lambda x: (x["column"], x["round"])):
-            learned[r["column"]].append((r["low"], r["high"], r["median"]))
-    if large:
-        learned.update(_distributed_rounds(freq.where(F.col("column").isin(large)), large, k, max_rounds))
-    return learned
+    median, and repeats until nothing is outside; a column needing more than
+    ``max_rounds`` rounds fails the job. Returns (low, high, median) per round.
 
-
-def _distributed_rounds(freq: DataFrame, columns: Sequence[str], k: float,
-                        max_rounds: int) -> dict[str, list[tuple[float, float, float]]]:
-    spark = freq.sparkSession
+    The distinct values are ranked once and written as an index. No round
+    changes it: all columns together look up the few places and counts they
+    need, whatever the size of the table.
+    """
+    index = written(ranked_values(frequency_table(df, columns)), "ranked-values")
+    remaining = {row["column"]: _Remaining(row["n"]) for row in
+                 index.groupBy("column").agg(F.max("n").alias("n")).collect()}
     learned: dict[str, list[tuple[float, float, float]]] = {c: [] for c in columns}
-    active = list(columns)
+    active = list(remaining)
     for done in range(max_rounds + 1):
+        quartiles = {}
+        for column in active:
+            places = [p * (remaining[column].n - 1) for p in (0.25, 0.5, 0.75)]
+            quartiles[column] = [(remaining[column].locate(math.floor(x)), remaining[column].locate(math.ceil(x)),
+                                  x - math.floor(x)) for x in places]
+        values = _values_at(index, {(column, place) for column, found in quartiles.items()
+                                    for pair in found for median, place in pair[:2] if median is None})
+        fences = {}
+        for column, found in quartiles.items():
+            ends = [[values[column, place] if median is None else median for median, place in pair[:2]]
+                    for pair in found]
+            q1, median, q3 = (lo + (hi - lo) * part for (lo, hi), (*_, part) in zip(ends, found))
+            fences[column] = q1 - k * (q3 - q1), q3 + k * (q3 - q1), median
+        counts = _counts_below(index, {(column, bound, at == 1) for column, found in fences.items()
+                                       for at, bound in enumerate(found)}) if fences else {}
+        active = [column for column, (low, high, median) in fences.items() if remaining[column].replace(
+            low, high, median, counts[column, low, False], counts[column, high, True], counts[column, median, False])]
         if not active:
-            break
-        stats = fence_stats(freq.where(F.col("column").isin(active)), k)
-        hits = (freq.join(F.broadcast(stats), "column")
-                .groupBy("column", "low", "high", "median")
-                .agg(F.sum(F.when((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")),
-                                  F.col("freq")).otherwise(0)).alias("outside"))
-                .collect())
-        changing = {r["column"]: (r["low"], r["high"], r["median"]) for r in hits if r["outside"] > 0}
-        if not changing:
-            break
+            return learned
         if done == max_rounds:
-            raise RuntimeError(f"outlier replacement did not settle within {max_rounds} rounds")
-        for c, f in changing.items():
-            learned[c].append(f)
-        active = list(changing)
-        freq = checkpointed(_replace_in_frequencies(spark, freq, changing))
+            raise RuntimeError(f"outlier replacement of {active} did not settle within {max_rounds} rounds")
+        for column in active:
+            learned[column].append(fences[column])
     return learned
 
 
-def _fence_frame(spark: SparkSession, fences: dict[str, tuple[float, float, float]]) -> DataFrame:
-    return spark.createDataFrame([(c, lo, hi, med) for c, (lo, hi, med) in fences.items()],
-                                 "column string, low double, high double, median double")
-
-
-def _replace_in_frequencies(spark: SparkSession, freq: DataFrame,
-                            fences: dict[str, tuple[float, float, float]]) -> DataFrame:
-    f = F.broadcast(_fence_frame(spark, fences))
-    outside = (F.col("value") < F.col("low")) | (F.col("value") > F.col("high"))
-    new_value = F.when(F.col("low").isNotNull() & outside, F.col("median")).otherwise(F.col("value"))
-    return (freq.join(f, "column", "left").select("column", new_value.alias("value"), "freq")
-            .groupBy("column", "value").agg(F.sum("freq").alias("freq")))
-
-
 def apply_outlier_rounds(df: DataFrame, columns: Sequence[str],
                          rounds: dict[str, list[tuple[float, float, float]]]) -> DataFrame:
     """Replay learned rounds on each row: one fold over a literal array per column."""

@@ -81,14 +81,19 @@ def amenity_flags(df: DataFrame, aliases: DataFrame, key: str = "id", column: st
             .select(key, tag.alias("tag")).distinct())
 
 
+def canonical_tags(df: DataFrame, aliases: DataFrame, key: Sequence[str], column: str = "amenities") -> DataFrame:
+    """(key..., tag) for each distinct tag of a row, variants replaced by their canonical tag."""
+    tags = df.select(*key, F.explode(amenity_tokens(column)).alias("tag"))
+    amap, tag = canonical_tag("tag", aliases)
+    return (tags.join(F.broadcast(amap), tags["tag"] == amap["variant"], "left")
+            .select(*key, tag.alias("tag")).distinct())
+
+
 def amenity_prevalence(df: DataFrame, aliases: DataFrame, key: str = "id", group: str = "city",
                        column: str = "amenities") -> DataFrame:
     """Share of listings in each group holding each canonical tag."""
     listings = df.select(key, group, column).dropDuplicates([key])
-    tags = listings.select(key, group, F.explode(amenity_tokens(column)).alias("tag"))
-    amap, tag = canonical_tag("tag", aliases)
-    canon = (tags.join(F.broadcast(amap), tags["tag"] == amap["variant"], "left")
-             .select(key, group, tag.alias("tag")).distinct())
+    canon = canonical_tags(listings, aliases, [key, group], column)
     counts = canon.groupBy(group, "tag").agg(F.count(F.lit(1)).alias("listings"))
     totals = listings.groupBy(group).agg(F.count(F.lit(1)).alias("_total")).withColumnRenamed(group, "_g")
     return (counts.join(totals, counts[group].eqNullSafe(totals["_g"]))

@@ -29,18 +29,14 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_values(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
 
 
-def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: Sequence[str],
-                               weight: str = "freq", buckets: int | None = None) -> DataFrame:
-    """Exact quantiles with linear interpolation at 0-based position p * (n - 1).
-
-    ``freq`` holds (column, value, <weight>); the result has one row per column
-    with ``n`` and one column per name in ``names``.
-
-    The ranks are found with a running sum over the values in order. So that
-    no task sorts a whole column, the table is partitioned by ranges of column
-    and value; every range is sorted on its own and shifted by the weight of
-    the ranges before it, which keeps the ranks exact. There are ``buckets``
-    ranges, or as many as Spark makes shuffle partitions of the table's size.
+def ranked_values(freq: DataFrame, weight: str = "freq", buckets: int | None = None) -> DataFrame:
+    """``freq`` with ``upto``, the weight of all values of the column up to this one, and ``n``, of all.
+
+    So that no task sorts a whole column, the table is partitioned by ranges of
+    column and value; every range is sorted on its own and shifted by the
+    weight of the ranges before it, which keeps the ranks exact. There are
+    ``buckets`` ranges, or as many as Spark makes shuffle partitions of the
+    table's size.
     """
     by = ["column", "value"]
     ranged = freq.repartitionByRange(buckets, *by) if buckets else freq.repartitionByRange(*by)
@@ -51,19 +47,29 @@ def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: S
     offsets = totals.select(
         "column", "_b",
         F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"),
-        F.sum("_bw").over(Window.partitionBy("column")).alias("_n"))
+        F.sum("_bw").over(Window.partitionBy("column")).alias("n"))
     upto_w = (Window.partitionBy("column", "_b").orderBy("value")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (bucketed.join(offsets, ["column", "_b"])
-              .withColumn("_upto", F.col("_off") + F.sum(weight).over(upto_w)))
-    start = F.col("_upto") - F.col(weight)
-    aggs = [F.max("_n").alias("n")]
+    return (bucketed.join(offsets, ["column", "_b"])
+            .withColumn("upto", F.col("_off") + F.sum(weight).over(upto_w)).drop("_b", "_off"))
+
+
+def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float], names: Sequence[str],
+                               weight: str = "freq", buckets: int | None = None) -> DataFrame:
+    """Exact quantiles with linear interpolation at 0-based position p * (n - 1).
+
+    ``freq`` holds (column, value, <weight>); the result has one row per column
+    with ``n`` and one column per name in ``names``. For ``buckets`` see
+    :func:`ranked_values`.
+    """
+    start = F.col("upto") - F.col(weight)
+    aggs = [F.max("n").alias("n")]
     for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        pos = F.lit(float(p)) * (F.col("n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when((start <= lo) & (lo < F.col("_upto")), F.col("value"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when((start <= hi) & (hi < F.col("_upto")), F.col("value"))).alias(f"_hi{i}"))
-    grouped = ranked.groupBy("column").agg(*aggs)
+        aggs.append(F.max(F.when((start <= lo) & (lo < F.col("upto")), F.col("value"))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when((start <= hi) & (hi < F.col("upto")), F.col("value"))).alias(f"_hi{i}"))
+    grouped = ranked_values(freq, weight, buckets).groupBy("column").agg(*aggs)
     cols = [F.col("column"), F.col("n").cast("bigint").alias("n")]
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(float(p)) * (F.col("n") - 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from rentlens.functions.listing import flatten_string_arrays
 from rentlens.operators.staging import clean_listing_rows as clean_rows
-from rentlens.session import fresh_dir
+from rentlens.session import fresh_dir, lake_dir
 from rentlens.sources import layers
 from rentlens.sources.tables import snapshots
 
@@ -103,6 +104,22 @@ def export_business_csv(spark: SparkSession, data_dir: str, run_date: str = DEFA
     return rows
 
 
+def export_staging_parquet(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                           root: str | None = None) -> DataFrame:
+    """Deliver the run date's staged listings as one file, ``<root>/YYYY/MM/DD/cleaned_data.parquet``.
+
+    A second run replaces the file. Without staged rows nothing is written and
+    an earlier file stays. Returns the file's rows.
+    """
+    staged = stage_snapshot(snapshots(spark, data_dir), run_date, fresh_dir(spark, "staging"))
+    if staged.isEmpty():
+        return staged
+    root = root or f"{lake_dir(spark)}/deliveries-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    folder = f"{root.rstrip('/')}/{layers.as_date(run_date):%Y/%m/%d}"
+    path = layers.write_single_parquet(staged, folder, "cleaned_data.parquet")
+    return spark.read.schema(staged.schema).parquet(path)
+
+
 def read_latest_snapshot(spark: SparkSession, data_dir: str, as_of: str = "2026-04-20") -> DataFrame:
     """Every row of the newest raw snapshot on or before ``as_of``."""
     return layers.latest_snapshot(snapshots(spark, data_dir), as_of)

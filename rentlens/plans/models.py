@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +19,12 @@ from rentlens.models import training as T
 from rentlens.models.recipe import FittedRecipe
 from rentlens.operators import cleaning as C
 from rentlens.operators.encoding import split_assignment
-from rentlens.session import lake_dir
-from rentlens.sources.layers import path_exists
-from rentlens.sources.tables import amenity_aliases, exports
+from rentlens.operators.history import dedupe_listing_days
+from rentlens.operators.staging import clean_listing_rows
+from rentlens.schema import EXPORT_DATE_COLUMNS
+from rentlens.session import lake_dir, written
+from rentlens.sources.layers import latest_snapshot, path_exists
+from rentlens.sources.tables import amenity_aliases, exports, snapshots
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,38 +85,52 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(spark, data_dir, "boosted")
 
 
-def _model_root(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the linear price model of these exports belongs; new rows get a new place."""
+    rows = exports(spark, data_dir)
+    state = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)), F.sum(F.hash(*rows.columns))).first()
+    tag = hashlib.sha1(repr((data_dir.rstrip("/"), *state)).encode()).hexdigest()[:12]
     return f"{lake_dir(spark)}/models/price-linear-{tag}"
 
 
 def _save_linear(spark: SparkSession, data_dir: str, recipe: FittedRecipe, model) -> None:
-    root = _model_root(spark, data_dir)
-    recipe.save(spark, f"{root}/recipe")
-    model.write().overwrite().save(f"{root}/model")
+    PipelineModel([*recipe.stages(), model]).write().overwrite().save(_model_path(spark, data_dir))
+
+
+def saved_price_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved recipe and linear model; if there is none yet, the linear job makes it."""
+    path = _model_path(spark, data_dir)
+    if not path_exists(spark, f"{path}/metadata"):
+        fit_linear_regression(spark, data_dir).count()
+    return PipelineModel.load(path)
 
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every listing with the saved recipe and linear model; write the table.
+    """Score every listing with the saved recipe and linear model; write the table."""
+    model = saved_price_model(spark, data_dir)
+    listings = _split(spark, data_dir)
+    scored = _per_id(model.transform(listings)).select("id", F.col("price").cast("int").alias("price"), "prediction")
+    return written(listings.select("id", "split").distinct().join(scored, "id")
+                   .select("id", "split", "price", "prediction"), "listing-scores")
+
+
+def as_export_rows(cleaned: DataFrame) -> DataFrame:
+    """Cleaned snapshot rows in the form of the listing export, which the recipe reads."""
+    dates = {name: F.date_format(name, "yyyy-MM-dd") for name in EXPORT_DATE_COLUMNS}
+    return cleaned.withColumns({**dates, "processed_date": F.date_format("snapshot_date", "yyyy-MM-dd")})
 
-    When no saved model exists yet, the linear job runs first to create it.
+
+def score_newest_snapshot(spark: SparkSession, data_dir: str, as_of: str = "2026-04-30") -> DataFrame:
+    """Predicted price of each listing in the newest snapshot on or before ``as_of``.
+
+    The saved price model is loaded and nothing is fitted on the snapshot.
+    Each listing counts with its latest scrape, cleaned as for staging. The
+    predictions are written as a table of their own.
     """
-    root = _model_root(spark, data_dir)
-    if not path_exists(spark, f"{root}/model/metadata"):
-        fit_linear_regression(spark, data_dir).count()
-    recipe = FittedRecipe.load(spark, f"{root}/recipe")
-    model = LinearRegressionModel.load(f"{root}/model")
-    df = _split(spark, data_dir)
-    sides = []
-    for name, clean in (("train", True), ("test", False)):
-        rows = df.where(F.col("split") == name).drop("bucket", "split")
-        scored = model.transform(_per_id(recipe.transform(rows, clean_label=clean)))
-        sides.append(scored.select("id", F.lit(name).alias("split"), F.col("price").cast("int").alias("price"),
-                                   "prediction"))
-    out = sides[0].unionByName(sides[1])
-    path = f"{root}/scores"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    model = saved_price_model(spark, data_dir)
+    newest = dedupe_listing_days(latest_snapshot(snapshots(spark, data_dir), as_of))
+    scored = model.transform(as_export_rows(clean_listing_rows(newest)))
+    return written(scored.select("id", F.col("price").cast("int").alias("price"), "prediction"), "snapshot-scores")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentlens.functions.listing import parse_percent, parse_ymd
 from rentlens.operators import profiling as P
 from rentlens.schema import (
     EXPORT_CATEGORICAL_COLUMNS,
     EXPORT_COLUMNS,
-    SNAPSHOT_COLUMNS,
+    EXPORT_DATE_COLUMNS,
     EXPORT_NUMERIC_COLUMNS,
     RAW_CATEGORICAL_COLUMNS,
     RAW_NUMERIC_COLUMNS,
+    SNAPSHOT_COLUMNS,
 )
 from rentlens.sources.tables import exports, snapshots
 
@@ -132,6 +135,24 @@ def segment_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       "price_avg", "price_min", "price_max", "rating_avg")
 
 
+def split_columns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind and missing values of each export column, to choose how it is imputed and encoded.
+
+    Dates, response rate and coordinates count by their parsed values, so text
+    that doesn't parse is missing. Amenities are left out, as they become flags.
+    """
+    typed = exports(spark, data_dir).drop("amenities").withColumns({
+        **{name: parse_ymd(name) for name in EXPORT_DATE_COLUMNS},
+        "host_response_rate": parse_percent("host_response_rate"),
+        "latitude": F.col("latitude").try_cast("double"), "longitude": F.col("longitude").try_cast("double")})
+    numeric, categorical = P.select_by_type(typed, upto="price")
+    kinds = {**dict.fromkeys(numeric, "numeric"), **dict.fromkeys(categorical, "categorical")}
+    missing = typed.agg(*[F.count_if(F.col(name).isNull()).alias(name) for name in kinds])
+    return missing.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("column"), F.lit(kind).alias("kind"), F.col(name).alias("missing"))
+        for name, kind in kinds.items()])))
+
+
 def iqr_outlier_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric export columns with values beyond 1.5 IQR, with fences and counts."""
     return P.iqr_outliers(exports(spark, data_dir), EXPORT_NUMERIC_COLUMNS, 1.5)
@@ -359,3 +380,20 @@ DESCRIBE_TEXT_COLUMNS_SQL = _quoted(_union(DESCRIBE_TEXT_COLUMNS, """SELECT '{c}
   (SELECT CAST(count(*) AS BIGINT) FROM listing_snapshots WHERE {c} IS NOT NULL GROUP BY {c}
    ORDER BY count(*) DESC, {c} LIMIT 1) AS freq
   FROM listing_snapshots"""))
+
+_EXPORT_KINDS = {
+    "numeric": ["id", "log_price", "accommodates", "bathrooms", "number_of_reviews", "review_scores_rating",
+                "bedrooms", "beds", "price"],
+    "categorical": ["property_type", "room_type", "bed_type", "cancellation_policy", "cleaning_fee", "city",
+                    "host_has_profile_pic", "host_identity_verified", "instant_bookable", "neighbourhood",
+                    "zipcode"],
+}
+
+SPLIT_COLUMNS_BY_TYPE_SQL = "\nUNION ALL ".join(
+    [f"SELECT '{c}' AS \"column\", '{kind}' AS kind, count(*) - count({c}) AS missing FROM listing_exports"
+     for kind, names in _EXPORT_KINDS.items() for c in names]
+    + [f"SELECT '{c}', 'numeric', count(*) - count(TRY_CAST({c} AS {kind})) FROM listing_exports"
+       for c, kind in {"first_review": "DATE", "last_review": "DATE", "host_since": "DATE",
+                       "latitude": "DOUBLE", "longitude": "DOUBLE"}.items()]
+    + ["SELECT 'host_response_rate', 'numeric', count(*) - count(TRY_CAST(replace(host_response_rate, '%', '') "
+       "AS DOUBLE)) FROM listing_exports"])

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from rentlens.functions.listing import flatten_string_arrays
-from rentlens.models.recipe import FunctionTransformer
+from rentlens.models.table_stage import TableFunction
 from rentlens.operators.profiling import select_by_type
 from rentlens.plans.etl import export_business, stage_snapshot
 from rentlens.sources import layers
@@ -72,8 +73,17 @@ def test_helpers(spark):
     df = spark.createDataFrame([(1, 2.0, "a", True, dt.date(2020, 1, 1), "x")],
                                "id bigint, p double, c string, b boolean, d date, after string")
     assert select_by_type(df, upto="d") == (["id", "p", "d"], ["c", "b"])
-    stage = FunctionTransformer(lambda t: t.withColumn("q", F.col("p") * 2))
-    assert stage.fit(df).transform(df).first().q == 4.0
+
+
+def times(df, factor):
+    return df.withColumn("q", F.col("p") * factor)
+
+
+def test_a_table_function_is_saved_with_its_pipeline(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2.0)], "id bigint, p double")
+    model = Pipeline(stages=[TableFunction(f"{__name__}:times", factor=3)]).fit(df)
+    model.save(str(tmp_path / "pipeline"))
+    assert PipelineModel.load(str(tmp_path / "pipeline")).transform(df).first().q == 6.0
 
 
 def test_ingest_csv_dated(spark, tmp_path):

@@ -5,12 +5,16 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from rentlens.plans import etl, features, history, profiles, streams
+from rentlens.plans import etl, features, history, market, profiles, streams
 
 CASES = {
     "price_by_city_room": (etl.price_by_city_room, etl.PRICE_BY_CITY_ROOM_SQL),
     "clean_listing_rows": (etl.clean_listing_rows, etl.CLEAN_LISTING_ROWS_SQL),
     "read_latest_snapshot": (etl.read_latest_snapshot, etl.READ_LATEST_SNAPSHOT_SQL),
+    "split_columns_by_type": (profiles.split_columns_by_type, profiles.SPLIT_COLUMNS_BY_TYPE_SQL),
+    "price_against_comparables": (market.price_against_comparables, market.PRICE_AGAINST_COMPARABLES_SQL),
+    "amenity_price_effect": (market.amenity_price_effect, market.AMENITY_PRICE_EFFECT_SQL),
+    "model_input_drift": (market.model_input_drift, market.MODEL_INPUT_DRIFT_SQL),
     "table_shape": (profiles.table_shape, profiles.TABLE_SHAPE_SQL),
     "describe_text_columns": (profiles.describe_text_columns, profiles.DESCRIBE_TEXT_COLUMNS_SQL),
     "schema_profile": (profiles.schema_profile, profiles.SCHEMA_PROFILE_SQL),

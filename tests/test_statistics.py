@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -48,15 +50,36 @@ def test_outliers_once_and_until_stable(spark):
     assert [r.x for r in flat] == [5, 5, 5, 5, 5]
 
 
-def test_outlier_rounds_distributed_path_agrees(spark):
-    df = _frame(spark, [1, 2, 2, 4, 9, 30, None, 7, 7, 120, -40, 3.5])
-    in_task = C.outlier_rounds(df, ["x"])
-    distributed = C.outlier_rounds(df, ["x"], task_values_limit=0)
-    assert len(in_task["x"]) >= 1
-    assert [tuple(round(v, 9) for v in r) for r in in_task["x"]] == \
-        [tuple(round(v, 9) for v in r) for r in distributed["x"]]
-    with pytest.raises(Exception):
-        C.outlier_rounds(_frame(spark, [1, 2, 2, 4, 9, 30]), ["x"], max_rounds=1, task_values_limit=0)
+def rounds_by_definition(values):
+    """Rounds of median replacement on a plain list."""
+    found, values = [], sorted(x for x in values if x is not None)
+    while values:
+        def at(p):
+            place = p * (len(values) - 1)
+            low = int(place)
+            return values[low] + (values[min(low + 1, len(values) - 1)] - values[low]) * (place - low)
+        q1, median, q3 = at(0.25), at(0.5), at(0.75)
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        if all(low <= x <= high for x in values):
+            break
+        found.append((low, high, median))
+        values = sorted(x if low <= x <= high else median for x in values)
+    return found
+
+
+def test_outlier_rounds_equal_their_definition(spark):
+    rng = random.Random(4)
+    columns = {"x": [1, 2, 2, 4, 9, 30, None, 7, 7, 120, -40, 3.5] * 20,
+               "heavy": [round(rng.gauss(0, 1) ** 3, 2) for _ in range(240)],
+               "skewed": [rng.choice([1, 1, 1, 2, 3, 50, 900, None]) for _ in range(240)],
+               "same": [5] * 240, "none": [None] * 240}
+    rows = list(zip(*columns.values(), strict=True))
+    df = spark.createDataFrame([tuple(None if v is None else float(v) for v in row) for row in rows],
+                               ", ".join(f"{name} double" for name in columns))
+    found = C.outlier_rounds(df, list(columns))
+    for name, values in columns.items():
+        assert found[name] == [pytest.approx(x) for x in rounds_by_definition(values)], name
+    assert len(found["heavy"]) >= 2
 
 
 def test_outlier_round_cap_fails(spark):
