@@ -36,6 +36,8 @@ BANDS, ROWS = 25, 5
 MORE_CENTRES = 8
 #: Members of a bucket that one task compares with its centres.
 SHARE_MEMBERS = 250
+#: So many text keys are sent to all tasks at most; they take 8 bytes each.
+FEW_TEXTS = 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cumulative Poisson(1) probabilities, for the number of darts in a unit cell.
@@ -242,6 +244,8 @@ def classify(docs: DataFrame) -> DataFrame:
                       .join(nodes.select("node", "text_key"), "node"))
 
     made = pa.schema([("shingles", pa.list_(pa.int64()))])
+    if popular.count() <= FEW_TEXTS:  # small enough to leave the other texts out before the shuffle
+        keyed = keyed.join(F.broadcast(popular.select("text_key")), "text_key", "left_semi")
     # Copies are dropped before the shuffle.
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
     compared = texts.join(popular.select("text_key", "node"), "text_key")

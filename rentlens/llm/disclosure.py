@@ -151,8 +151,11 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 .groupBy("entity", "with_entity", "term").agg(
                     F.count("*").alias("seen"), F.max("is_named").cast("int").alias("is_named"))
                 .withColumn("together", F.col("seen") + PRIOR_TEXTS * F.col("is_named")))
-    # Texts without the entity can only lower the chance, so few words are left to count everywhere.
-    hopeful = written(together.where(F.col("together") > threshold * (F.col("seen") + PRIOR_TEXTS)))
+    # Further texts can only lower the chance, so few words are left to count everywhere.
+    held_by = (held.select("mention", F.explode("words").alias("term")).distinct()
+               .groupBy("term").agg(F.count("*").alias("with_term")))
+    hopeful = written(together.join(held_by, "term").where(
+        F.col("together") > threshold * (F.col("with_term") + PRIOR_TEXTS)).drop("with_term"))
     terms = hopeful.select("term").distinct()
     everywhere = (docs.select(F.xxhash64(text).alias("text_key"), F.explode(_words(text)).alias("term"))
                   .join(terms, "term").distinct()
