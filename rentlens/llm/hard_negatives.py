@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rentlens.session import checkpointed
+from rentlens.session import written
 
 #: Components in a tile of rows, and anchors in a tile of anchors.
 TILE_COMPONENTS = 1 << 20
@@ -146,7 +146,7 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
                       F.col("weights").cast("array<bigint>").alias("weights"), is_anchor.alias("is_anchor"))
               .groupBy("vec_id").agg(F.min(F.struct("label", "weights", "is_anchor")).alias("row"))
               .select("vec_id", "row.*"))
-    usable = checkpointed(usable)
+    usable = written(usable)
     n_rows, n_anchors, dimensions = usable.agg(
         F.count("*"), F.count_if("is_anchor"), F.coalesce(F.max(F.size("weights")), F.lit(0))).first()
 
@@ -160,7 +160,7 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         F.col("vec_id").alias("anchor_id"), F.col("label").alias("anchor_label"),
         F.col("weights").alias("anchor"), everything.alias("windows"), anchor_tile.alias("anchor_tile"))
 
-    best = checkpointed(_best_in_windows(anchors, rows, tiles, dimensions, positives, same_label=True)
+    best = written(_best_in_windows(anchors, rows, tiles, dimensions, positives, same_label=True)
                         .select("anchor_id", F.col("vec_id").alias("positive_id"),
                                 F.col("score").alias("positive_score")))
     # Whole numbers divided exactly: the remainder is taken off first.

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.batches import map_texts
-from rentlens.session import checkpointed
+from rentlens.session import written
 
 #: Weight of the pooled covariance in that of a class, and of the diagonal in the pooled one.
 TO_POOLED = 0.2
@@ -169,7 +169,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     any labels all scores are 0.5. Repeated rows and null ids are kept.
     """
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
-    texts = checkpointed(describe_texts(docs).withColumn(
+    texts = written(describe_texts(docs).withColumn(
         "held_out", F.coalesce(checksum % 4 == 2, F.lit(False))))
     labelled = (texts.where("NOT held_out").select("doc_id", "statistics")
                 .join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id"))
