@@ -35,7 +35,7 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 #: What the pieces that a Python worker remembers may take, in bytes, before it starts afresh, and
 #: what each takes besides its characters and ids.
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 240 << 20
 PIECE_BYTES = 220
 #: Documents whose new pieces are encoded together.
 BLOCK_ROWS = 2_000
