@@ -5,6 +5,7 @@ import math
 import random
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentlens.llm import block_search, context_tree, page_text, tool_calls
@@ -68,16 +69,42 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</scri
 </article><aside>More to read</aside><form>Name <input></form><footer>&copy; all of us</footer></body></html>"""
 
 
-def test_page_text_is_the_article(spark):
-    tree = page_text.learn_tree(spark)
+@pytest.fixture(scope="module")
+def page_tree(spark):
+    return page_text.learn_tree(spark)
+
+
+def test_page_text_is_the_article(spark, page_tree):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0), (3, "v", "", 0), (4, "w", "<p", 0)],
                                   "page_id long, url string, html string, n_chars long")
-    found = {row.page_id: row for row in page_text.extract_main_text(pages, tree).collect()}
+    found = {row.page_id: row for row in page_text.extract_main_text(pages, page_tree).collect()}
     assert found[1].text == "A & B\nFirst paragraph goes on.\nShort.\nLast bold one, a < b."
     assert found[1].n_chars == len(found[1].text)
     assert [found[i].text for i in (2, 3, 4)] == ["", "", ""]
 
 
+ARTICLE = "<h1>A title</h1><p>" + "Some words of it. " * 9 + "</p><p>Short.</p>"
+ARTICLE_TEXT = "A title\n" + " ".join(["Some words of it."] * 9) + "\nShort."
+REST = ('<div id="comments"><article class="comment"><p>' + "I liked this very much. " * 12 + "</p></article></div>"
+        '<div class="cookie-banner"><p>' + "We use cookies here. " * 9 + '</p></div><div class="ad">Buy now!</div>')
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="content has-sidebar">{}</div>', '<main class="site-main no-comments">{}</main>',
+    '<article class="post comments-open">{}</article>', '<div class="sidebar-right"><main>{}</main></div>',
+    '<div class="layout-sidebar"><div class="with-ads">{}</div></div>', '<form id="page">{}</form>',
+    '<div id="search-result-page"><article>{}</article></div>', "<div>{}</div>", "{}",
+    '<div class="banner"><h1>Our site</h1></div><article>{}</article>'])
+def test_names_of_wrappers_do_not_hide_the_article(page_tree, around):
+    for page in (around.format(ARTICLE) + REST, around.format(ARTICLE + REST), REST + around.format(ARTICLE)):
+        assert page_text.main_text(f"<body class='menu'><nav><a>Home</a></nav>{page}</body>", page_tree) == ARTICLE_TEXT
+
+
+def test_deeply_nested_and_unclosed_elements(page_tree):
+    page = '<div class="ad">' * 50_000 + "Buy" + "</div>" * 50_000 + f"<article>{ARTICLE}"
+    assert page_text.main_text(page, page_tree) == ARTICLE_TEXT
+
+
 def test_tool_calls_are_linked_in_order(spark):
     schemas = {"add": {"type": "object", "required": ["a"], "additionalProperties": False,
                        "properties": {"a": {"type": "integer"}, "b": {"type": "number"}}}}
