@@ -56,6 +56,23 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], replaced: DataFrame) -> None:
+    """Write ``df`` as :func:`write_partitioned` does, and empty those partitions
+    of ``replaced`` for which ``df`` has no rows.
+
+    ``replaced`` holds the partition columns, one row or more for each partition
+    that ``df`` stands for.
+    """
+    write_partitioned(df, path, partition_cols)
+    spark = df.sparkSession
+    name = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for row in replaced.select(*partition_cols).subtract(df.select(*partition_cols)).collect():
+        values = [None if value is None else str(value) for value in row]
+        folder = "/".join([path.rstrip("/"), *map(name, partition_cols, values)])
+        if path_exists(spark, folder):
+            spark.createDataFrame([], df.drop(*partition_cols).schema).write.mode("overwrite").parquet(folder)
+
+
 def with_run_date_parts(df: DataFrame, run_date: str | dt.date) -> DataFrame:
     d = as_date(run_date)
     return df.withColumns({"year": F.lit(d.year), "month": F.lit(d.month), "day": F.lit(d.day)})

@@ -61,4 +61,4 @@ class FeedStream:
         return self.spark.read.parquet(self.raw_root).select(*feed.RECORD_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_root)
+        return feed.read_quarantine(self.spark, self.quarantine_root)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import os
 import re
 
 
+import pytest
+
 from rentlens.plans import feed as jobs
 from rentlens.schema import SOURCE_COLUMNS, SOURCE_TYPES
-from rentlens.sources import feed
+from rentlens.sources import feed, landing
 
 HEADER = ",".join(SOURCE_COLUMNS)
 
@@ -128,3 +131,70 @@ def test_daily_chain_is_idempotent(spark, tmp_path):
     assert spark.read.parquet(f"{lake}/raw").count() == 4
     status3, _ = jobs.run_daily_chain(spark, str(landing), str(tmp_path / "lake2"), dest, "2026-03-01")
     assert status3["status"] == "skipped"
+
+
+def _deliver(folder, name: str, lines: list[str], at: int) -> None:
+    (folder / name).write_text("\n".join([HEADER, *lines]) + "\n", encoding="utf-8")
+    os.utime(folder / name, (at, at))
+
+
+def test_a_corrected_file_replaces_its_earlier_version(spark, tmp_path):
+    folder, raw, quarantine = tmp_path / "landing", str(tmp_path / "raw"), str(tmp_path / "quarantine")
+    folder.mkdir()
+    # Made-up deliveries: the first file is faulty, the third holds nothing valid.
+    bad = _record(accommodates="two")
+    _deliver(folder, "listings-2026-04-01-000001.csv", [_record(id="1"), bad], 1_000)
+    _deliver(folder, "listings-2026-04-01-000002.csv", [_record(id="2")], 1_000)
+    _deliver(folder, "listings-2026-04-02-000003.csv", [bad, bad], 1_000)
+
+    def land() -> list[str]:
+        return [str(day) for day in landing.land_new_files(spark, str(folder), raw, quarantine, "2026-04-30")]
+
+    def state() -> dict:
+        return {row.file_name[-5:-4]: (row.versions, row.landed, row.quarantined)
+                for row in landing.landed_file_counts(spark, raw, quarantine).collect()}
+
+    assert land() == ["2026-04-01", "2026-04-02"]
+    assert state() == {"1": (1, 1, 1), "2": (1, 1, 0), "3": (1, 0, 2)}
+    assert land() == []
+    _deliver(folder, "listings-2026-04-01-000001.csv", [_record(id="1"), _record(id="3")], 2_000)
+    assert land() == ["2026-04-01"]
+    assert state() == {"1": (2, 2, 0), "2": (1, 1, 0), "3": (1, 0, 2)}
+    # A day whose only file now is valid, then one that holds no line but the header.
+    _deliver(folder, "listings-2026-04-02-000003.csv", [_record(id="4")], 2_000)
+    assert land() == ["2026-04-02"] and state()["3"] == (2, 1, 0)
+    _deliver(folder, "listings-2026-04-02-000003.csv", [], 3_000)
+    assert land() == ["2026-04-02"] and state()["3"] == (3, 0, 0)
+    # The earlier version once more, and a file that has left the folder.
+    _deliver(folder, "listings-2026-04-02-000003.csv", [_record(id="4")], 2_000)
+    (folder / "listings-2026-04-01-000001.csv").rename(tmp_path / "archived.csv")
+    _deliver(folder, "listings-2026-04-01-000005.csv", [_record(id="5")], 2_000)
+    assert land() == ["2026-04-01", "2026-04-02"]
+    assert state() == {"1": (2, 2, 0), "2": (1, 1, 0), "3": (4, 1, 0), "5": (1, 1, 0)}
+
+
+def test_landing_opens_only_days_with_new_files(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for day in (1, 2, 3):
+        _deliver(folder, f"listings-2026-04-0{day}-000001.csv", [_record(id=str(day))], 1_000)
+    lines = feed.read_feed_files(spark, str(folder), [dt.date(2026, 4, 1), dt.date(2026, 4, 3)])
+    assert sorted(path[-17:-11] for path in lines.inputFiles()) == ["-04-01", "-04-03"]
+
+
+def test_layers_are_reconciled_with_the_delivered_lines(spark, tmp_path):
+    folder, lake = tmp_path / "landing", str(tmp_path / "lake")
+    folder.mkdir()
+    noon = int(dt.datetime(2026, 4, 1, 12, tzinfo=dt.timezone.utc).timestamp())
+    _deliver(folder, "listings-2026-04-01-000001.csv", [_record(), _record(), "", _record(zipcode="none")], noon)
+    _deliver(folder, "listings-2026-04-01-000002.csv", [_record(id="")], noon + 43_200)
+    _deliver(folder, "listings-2026-04-02-000003.csv", [_record(id="x")], noon + 86_399)
+    for _ in range(2):
+        found = {str(row.feed_date): tuple(row)[1:]
+                 for row in jobs.reconcile_feed_folder(spark, str(folder), lake).collect()}
+        assert found == {"2026-04-01": (2, 1, 7, 3, 1, 3, 2), "2026-04-02": (1, 0, 2, 1, 1, 0, 0)}
+    raw = f"{lake}/raw"
+    fewer = feed.read_raw_layer(spark, raw).limit(2)
+    fewer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(raw)
+    with pytest.raises(ValueError, match="layers disagree"):
+        landing.reconcile_layers(spark, str(folder), raw, f"{lake}/quarantine", f"{lake}/staged_days")
