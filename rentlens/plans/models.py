@@ -242,18 +242,14 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and accuracy on both splits after each of the 50 epochs."""
+    """Loss and accuracy on both splits after each of the 50 epochs.
+
+    Each split is read once: all 50 networks score a row together.
+    """
     train, test, models = _epoch_models(spark, data_dir)
-    parts = []
-    for epoch, m in enumerate(models, start=1):
-        for name, df in (("train", train), ("val", test)):
-            scored = T.probability_of_one(m, _per_id(df).where(F.col("label").isNotNull()))
-            parts.append(scored.select(F.lit(epoch).alias("epoch"), F.lit(name).alias("side"), "label",
-                                       "probability", "predicted"))
-    allp = parts[0]
-    for x in parts[1:]:
-        allp = allp.unionByName(x)
-    m = _classification_metrics(allp, ["epoch", "side"])
+    sides = [T.probabilities_by_epoch(models, _per_id(df).where(F.col("label").isNotNull()))
+             .withColumn("side", F.lit(name)) for name, df in (("train", train), ("val", test))]
+    m = _classification_metrics(sides[0].unionByName(sides[1]), ["epoch", "side"])
     wide = m.groupBy("epoch").pivot("side", ["train", "val"]).agg(F.first("log_loss").alias("loss"),
                                                                  F.first("accuracy").alias("acc"))
     return wide.select(F.col("epoch").cast("int"), F.col("train_loss"), F.col("val_loss"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from rentlens.models import training
 from rentlens.models.svr import LinearSVR
 from rentlens.operators import encoding as E
 from rentlens.plans import features
@@ -137,3 +139,14 @@ def test_kfold_linear(spark, data_root):
     rows = models.kfold_rmse(spark, f"{data_root}/sf0.01", models=["linear"]).collect()
     assert sorted(r.fold for r in rows) == list(range(10))
     assert all(r.rows > 0 and r.rmse > 0 for r in rows)
+
+
+def test_all_epochs_score_as_each_does_alone(spark):
+    rows = [(float(i % 2), Vectors.dense([i % 2 + i / 40, (i * 7 % 5) / 5])) for i in range(40)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    networks = training.train_mlp_epochs(df, 2, epochs=3)
+    together = training.probabilities_by_epoch(networks, df)
+    for epoch, network in enumerate(networks, start=1):
+        alone = training.probability_of_one(network, df).select("label", "probability", "predicted")
+        found = together.where(f"epoch = {epoch}").select("label", "probability", "predicted")
+        assert sorted(found.collect()) == sorted(alone.collect())
