@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.session import checkpointed
+from rentlens.session import checkpointed, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,6 +28,8 @@ LONGEST_BLOCK = 4_096
 SLOT_RANGE = 1 << 16
 #: More slots than a source's exact share that make sure of its last block.
 SPARE_SLOTS = 8
+#: Words of the mix in one part of its output, unless the session asks for more parts.
+PART_WORDS = 1 << 24
 
 
 def golden_point(slot: Column) -> Column:
@@ -198,8 +200,12 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...], share: float) ->
     """
     sized = size_documents(docs)
     targets = checkpointed(source_targets(sized, weights, share))
-    turns = (mix_pieces(line_up(sized), targets).where("from_word = 0")
-             .groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_list("slot")).alias("_slots")))
+    turns = written(mix_pieces(line_up(sized), targets).where("from_word = 0")
+                    .groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_list("slot")).alias("_slots")),
+                    "turns")
+    # Slots are spread evenly, so parts of equal length need no sample of the texts.
+    last, words = turns.agg(F.max(F.array_max("_slots"))).first()[0] or 0, targets.agg(F.sum("target")).first()[0]
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(words or 0) // PART_WORDS)
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("_key"))
     copies = Window.partitionBy("_key")
     return (keyed.join(turns, "_key")
@@ -208,4 +214,5 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...], share: float) ->
             .withColumn("_slots", F.filter(
                 "_slots", lambda slot, at: F.pmod(at, F.col("_copies")) == F.col("_copy")))
             .select("doc", F.explode("_slots").alias("_slot"))
-            .orderBy("_slot").select("doc.*"))
+            .repartitionById(parts, F.expr(f"int(_slot * {parts} div {last + 1})"))
+            .sortWithinPartitions("_slot").select("doc.*"))

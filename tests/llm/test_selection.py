@@ -115,6 +115,15 @@ def test_mix_meets_its_targets(spark):
     assert copies.columns == docs.columns
     assert max(Counter(row.doc_id for row in copies.collect() if row.doc_id != 5).values()) <= 2
     assert source_schedule.mixed_words(docs.limit(0), (1.0,), 1.5).count() == 0
+    assert source_schedule.mix_documents(docs.limit(0), (1.0,), 1.5).count() == 0
+
+
+def test_sources_stay_in_proportion_throughout_the_mix(spark):
+    docs = documents(spark, [(i, f"{i} " * 20, "ab"[i % 2]) for i in range(600)])
+    mixed = [row.source for row in source_schedule.mix_documents(docs, (3.0, 1.0), 1.0).collect()]
+    share = mixed.count("a") / len(mixed)
+    for start in range(0, len(mixed) - 100, 50):
+        assert mixed[start:start + 100].count("a") / 100 == pytest.approx(share, abs=0.06)
 
 
 # Made-up personal data and near misses.
