@@ -24,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Blocks of a small source, and the longest block in words.
 BLOCKS_PER_SOURCE = 1_024
 LONGEST_BLOCK = 4_096
+BLOCK_WORDS = f"greatest(1, least({LONGEST_BLOCK}, source_size div {BLOCKS_PER_SOURCE}))"
 #: Slots that one range ranks.
 SLOT_RANGE = 1 << 16
 #: More slots than a source's exact share that make sure of its last block.
@@ -88,8 +89,7 @@ def _range_totals(rows: DataFrame, value: Column, range_column: str) -> DataFram
 def schedule_slots(targets: DataFrame) -> DataFrame:
     """``slot, source, rank, block_words`` of the mix, from ``source_targets``."""
     planned = (targets.where("source_size > 0 AND target > 0")
-               .withColumn("block_words", F.greatest(F.lit(1), F.least(
-                   F.lit(LONGEST_BLOCK), F.expr(f"source_size div {BLOCKS_PER_SOURCE}"))))
+               .withColumn("block_words", F.expr(BLOCK_WORDS))
                .withColumn("n_blocks", F.least(
                    F.round(F.col("target") / F.col("block_words")).cast("long"),
                    F.expr("2 * source_size div block_words")))
@@ -119,13 +119,17 @@ def schedule_slots(targets: DataFrame) -> DataFrame:
             .where("rank < n_blocks").select("slot", "source", "rank", "block_words"))
 
 
-def line_up(sized: DataFrame) -> DataFrame:
-    """Adds ``line_start``: the words before each document in its source's line.
+def line_up(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Adds ``line_start``, the words before each document in its source's line,
+    and the source's ``source_size`` and ``target``.
 
-    ``sized`` has ``source, size`` and ``key``, a hash that gives the order.
+    ``sized`` has ``source, size`` and ``key``, a hash that gives the order. What
+    belongs to a source comes with the ranges of its line, so no join brings all
+    documents of a source together.
     """
     ranged = sized.withColumn("keys", F.shiftrightunsigned("key", 48))
-    ranges = _range_totals(ranged, F.sum("size"), "keys")
+    ranges = _range_totals(ranged, F.sum("size"), "keys").join(
+        targets.withColumnRenamed("source", "_of"), F.col("_source").eqNullSafe(F.col("_of"))).drop("_of")
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("keys") == F.col("_range"))
     start = _running_total(ranged, "size", "keys", ["key", "doc_id", "size"])
     return (ranged.withColumn("line_start", start).join(ranges, same)
@@ -141,12 +145,7 @@ def mix_pieces(lined: DataFrame, targets: DataFrame) -> DataFrame:
     run through twice at most, so nothing is taken more often.
     """
     slots = schedule_slots(targets)
-    sizes = slots.groupBy("source").agg(F.first("block_words").alias("block_words"))
-    sizes = sizes.join(targets.select(F.col("source").alias("_source"), "source_size"),
-                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = (lined.where("size > 0").join(
-        sizes.withColumnRenamed("source", "_source"),
-        F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    placed = (lined.where("size > 0").withColumn("block_words", F.expr(BLOCK_WORDS))
         .withColumn("turn", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("start", F.expr("line_start + turn * source_size"))
         .withColumn("block", F.explode(F.expr(
@@ -179,15 +178,13 @@ def mixed_words(docs: DataFrame, weights: tuple[float, ...], share: float) -> Da
     """
     sized = size_documents(docs)
     targets = checkpointed(source_targets(sized, weights, share))
-    lined = line_up(sized)
+    lined = line_up(sized, targets)
     taken = (mix_pieces(lined, targets).groupBy("source", "line_start")
              .agg(F.sum("n_words").alias("taken"))
              .select(F.col("source").alias("_source"), F.col("line_start").alias("_start"), "taken"))
     same = (F.col("source").eqNullSafe(F.col("_source")) & (F.col("line_start") == F.col("_start"))
             & (F.col("size") > 0))
-    totals = targets.withColumnRenamed("source", "_of")
     return (lined.join(taken, same, "left")
-            .join(totals, F.col("source").eqNullSafe(F.col("_of")))
             .select("doc_id", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
 
@@ -200,7 +197,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...], share: float) ->
     """
     sized = size_documents(docs)
     targets = checkpointed(source_targets(sized, weights, share))
-    turns = written(mix_pieces(line_up(sized), targets).where("from_word = 0")
+    turns = written(mix_pieces(line_up(sized, targets), targets).where("from_word = 0")
                     .groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_list("slot")).alias("_slots")),
                     "turns")
     # Slots are spread evenly, so parts of equal length need no sample of the texts.
