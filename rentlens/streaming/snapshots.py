@@ -8,6 +8,8 @@ replaces its own partial instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from rentlens.sources.layers import path_exists
 
 #: Files this much older than the newest are still read; by default Spark skips them after a week.
 MAX_FILE_AGE = "36500d"
+#: Rows up to this much behind the newest scrape seen are still deduplicated.
+LATENESS = dt.timedelta(days=12)
 
 
 def snapshot_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
@@ -27,6 +31,28 @@ def snapshot_stream(spark: SparkSession, folder: str, schema: T.StructType, file
             .option("maxFileAge", MAX_FILE_AGE).parquet(folder))
 
 
+def file_batches(table: DataFrame, lateness: dt.timedelta = LATENESS, batch_bytes: int = 1 << 28) -> list[list[str]]:
+    """File names of a snapshot table, in batches that can be streamed one after the other.
+
+    Files that arrive together have no order of their own. A batch ends only
+    where every later file starts at most ``lateness`` behind the newest scrape
+    seen, so none of its rows comes too late, and after ``batch_bytes`` or more.
+    """
+    files = table.groupBy(F.col("_metadata.file_name").alias("name")).agg(
+        F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"),
+        F.max("_metadata.file_size").alias("size")).orderBy("first", "name").collect()
+    batches: list[list[str]] = []
+    size, newest = batch_bytes, dt.datetime.min
+    for file in files:
+        if size >= batch_bytes and (not batches or newest - lateness <= file["first"]):
+            batches.append([])
+            size = 0
+        batches[-1].append(file["name"])
+        size += file["size"]
+        newest = max(newest, file["last"])
+    return batches
+
+
 def land_snapshots(stream: DataFrame, raw_root: str, checkpoint: str, available_now: bool = True):
     """Write every streamed row under its snapshot day, exactly once."""
     writer = (stream.writeStream.format("parquet").outputMode("append")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentlens.operators import history as H
 from rentlens.plans import history as jobs
 from rentlens.plans import streams
-from rentlens.streaming.snapshots import land_snapshots, snapshot_stream
+from rentlens.streaming.snapshots import file_batches, land_snapshots, snapshot_stream
 
 
 def _snap(spark, rows):
@@ -84,6 +84,28 @@ def test_streams_survive_restart(spark, data_root):
     assert deduped.count() == table.select("id", "scraped_at").distinct().count()
 
 
+def test_streams_read_a_table_of_several_files(spark, data_root, tmp_path):
+    table = spark.read.parquet(f"{data_root}/sf0.001/listing_snapshots.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/listing_snapshots.parquet")
+    assert streams.stream_dedup_snapshots(spark, str(tmp_path)).exceptAll(table.distinct()).count() == 0
+    assert streams.stream_dedup_snapshots(spark, str(tmp_path)).count() == table.distinct().count()
+    rows = streams.stream_city_daily_stats(spark, str(tmp_path)).agg(F.sum("rows")).first()[0]
+    assert rows == table.count()
+
+
+def test_no_file_batch_comes_too_late(spark, tmp_path):
+    for first in (1, 13, 2, 28):
+        _snap(spark, [(1, first, 1, 4.0), (2, first + 2, 1, 4.0)]).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    days = {r.name: r.day for r in table.groupBy(F.col("_metadata.file_name").alias("name")).agg(
+        F.min(F.dayofmonth("snapshot_date")).alias("day")).collect()}
+    found = [[days[name] for name in names] for names in file_batches(table, batch_bytes=1)]
+    assert found == [[1], [2], [13], [28]]
+    short = file_batches(table, dt.timedelta(0), batch_bytes=1)
+    assert [[days[name] for name in names] for names in short] == [[1, 2], [13], [28]]
+
+
 def test_merge_job_matches_latest_rows(spark, data_root):
     folder = f"{data_root}/odd"
     cur = jobs.merge_current_listings(spark, folder)
