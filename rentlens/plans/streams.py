@@ -17,11 +17,6 @@ from rentlens.sources.tables import snapshots, table_path
 from rentlens.streaming import snapshots as S
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = snapshots(spark, data_dir).schema
-    return S.snapshot_stream(spark, data_dir, schema, file_glob="listing_snapshots.parquet")
-
-
 def _streams(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The snapshot table's files, batch by batch, then the whole table again.
 
@@ -39,8 +34,8 @@ def _streams(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
 def stream_land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the snapshot stream under its days, exactly once across restarts."""
     root = fresh_dir(spark, "stream-land")
-    for _ in range(2):
-        S.land_snapshots(_stream(spark, data_dir), f"{root}/raw", f"{root}/checkpoint").awaitTermination()
+    for stream in _streams(spark, data_dir):
+        S.land_snapshots(stream, f"{root}/raw", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/raw").select(*SNAPSHOT_COLUMNS)
 
 

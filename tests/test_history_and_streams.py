@@ -87,6 +87,8 @@ def test_streams_survive_restart(spark, data_root):
 def test_streams_read_a_table_of_several_files(spark, data_root, tmp_path):
     table = spark.read.parquet(f"{data_root}/sf0.001/listing_snapshots.parquet")
     table.repartition(3).write.parquet(f"{tmp_path}/listing_snapshots.parquet")
+    landed = streams.stream_land_snapshots(spark, str(tmp_path))
+    assert landed.count() == table.count() and landed.exceptAll(table).count() == 0
     assert streams.stream_dedup_snapshots(spark, str(tmp_path)).exceptAll(table.distinct()).count() == 0
     assert streams.stream_dedup_snapshots(spark, str(tmp_path)).count() == table.distinct().count()
     rows = streams.stream_city_daily_stats(spark, str(tmp_path)).agg(F.sum("rows")).first()[0]
