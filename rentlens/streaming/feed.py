@@ -1,7 +1,7 @@
 """Continuous ingestion of delivered listing CSV files.
 
-A file stream source picks up new files in modification-time order, one file
-per micro-batch by default, and the checkpoint records which files are done.
+A file stream source picks up new files in modification-time order, at most
+``BATCH_FILES`` per micro-batch, and the checkpoint records which files are done.
 Each batch lands its files with dynamic partition overwrite keyed by
 (snapshot day, source file): replaying a batch after a restart, or a file
 delivered again under the same name, rewrites the same partitions, so every
@@ -17,6 +17,9 @@ from rentlens.sources import feed
 from rentlens.sources.layers import path_exists
 from rentlens.streaming.snapshots import MAX_FILE_AGE
 
+#: Files hold a few hundred records, so a batch takes many: its fixed cost is far above a file's.
+BATCH_FILES = 200
+
 
 class FeedStream:
     def __init__(self, spark: SparkSession, landing: str, raw_root: str, quarantine_root: str, checkpoint: str):
@@ -41,14 +44,14 @@ class FeedStream:
                        raw_partitions=["snapshot_date", "source_file"],
                        quarantine_partitions=["snapshot_date", "file_name"])
 
-    def start(self, max_files_per_trigger: int = 1, available_now: bool = False, processing_time: str = "30 seconds"):
+    def start(self, max_files_per_trigger: int = BATCH_FILES, available_now: bool = False, processing_time: str = "30 seconds"):
         writer = (self._source(max_files_per_trigger).writeStream
                   .foreachBatch(self._land_batch)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
         return writer.start()
 
-    def run_available(self, max_files_per_trigger: int = 1) -> None:
+    def run_available(self, max_files_per_trigger: int = BATCH_FILES) -> None:
         """Process every file delivered so far, then stop."""
         q = self.start(max_files_per_trigger, available_now=True)
         q.awaitTermination()

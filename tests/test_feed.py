@@ -7,12 +7,12 @@ import datetime as dt
 import os
 import re
 
-
 import pytest
 
 from rentlens.plans import feed as jobs
 from rentlens.schema import SOURCE_COLUMNS, SOURCE_TYPES
 from rentlens.sources import feed, landing
+from rentlens.streaming.feed import FeedStream
 
 HEADER = ",".join(SOURCE_COLUMNS)
 
@@ -198,3 +198,14 @@ def test_layers_are_reconciled_with_the_delivered_lines(spark, tmp_path):
     fewer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(raw)
     with pytest.raises(ValueError, match="layers disagree"):
         landing.reconcile_layers(spark, str(folder), raw, f"{lake}/quarantine", f"{lake}/staged_days")
+
+
+def test_delivered_files_share_a_stream_batch(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for i in (1, 2, 3):
+        record = f"{i}" + "," * (len(SOURCE_COLUMNS) - 1)
+        (tmp_path / "landing" / f"listings-2026-04-0{i}-00000{i}.csv").write_text(f"{HEADER}\n{record}\n")
+    stream = FeedStream(spark, *(str(tmp_path / name) for name in ("landing", "raw", "quarantine", "checkpoint")))
+    stream.run_available()
+    assert sorted(row.id for row in stream.records().collect()) == [1, 2, 3]
+    assert [path.name for path in (tmp_path / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]
