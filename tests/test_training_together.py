@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens.models import together
 from rentlens.models.boosted_trees import BoostedTrees
+from rentlens.models.network import Network, train_epochs
 from rentlens.models.svr import LinearSVR
 
 
@@ -53,3 +54,25 @@ def test_a_task_without_rows_takes_part(spark, monkeypatch):
         array_to_vector("x").alias("features"), "label")
     monkeypatch.setattr(together, "TASK_ROWS", 0.6)
     assert np.allclose(BoostedTrees(rounds=1, depth=1, rate=1.0).fit(few).transform(few).toPandas().prediction.sort_values(), [1, 2])
+
+
+def test_network_learns_the_same_in_one_task_or_three(spark, rows, monkeypatch):
+    labelled = rows.withColumn("label", (F.col("label") > 0).cast("double"))
+    one = train_epochs(labelled, [3, 4, 2], 3, 1.0, 42)
+    monkeypatch.setattr(together, "TASK_ROWS", 200)
+    three = train_epochs(labelled, [3, 4, 2], 3, 1.0, 42)
+    assert all(np.allclose(a.weights, b.weights) for a, b in zip(one, three, strict=True))
+    assert _jobs(spark, "network", lambda: train_epochs(labelled, [3, 4, 2], 1, 1.0, 42)) < 6
+
+
+def test_network_follows_the_gradient_of_its_log_loss():
+    rng = np.random.default_rng(1)
+    x, y, network = rng.normal(size=(20, 3)), rng.integers(0, 2, 20).astype(float), Network.random([3, 4, 2], 5)
+
+    def loss(weights: np.ndarray) -> float:
+        chance = Network(network.sizes, weights).outputs(x)[-1]
+        return -(y * np.log(chance) + (1 - y) * np.log(1 - chance)).sum()
+
+    steps = 1e-6 * np.eye(len(network.weights))
+    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps]
+    assert np.allclose(network.gradient(x, y), slopes, atol=1e-5)
