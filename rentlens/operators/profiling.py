@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlens.operators.stats import (
     bias_adjusted_skewness,
@@ -66,38 +67,27 @@ def null_patterns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows, distinct rows, copies and rows repeating a ``key`` combination.
 
-    Whole rows are never shuffled just to be compared: each row is reduced
-    to its key plus two independent 64-bit hashes of all columns, and those
-    small tuples are grouped (with map-side combining). Only rows whose
-    tuple occurs more than once are candidates for being copies; they are
-    picked out with a semi-join and their full contents compared exactly,
-    so a hash collision can never merge two different rows.
+    Whole rows are never shuffled: each row is reduced to its key and the
+    SHA-256 digest of all its columns, which tells any two different rows apart.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    h1 = F.xxhash64(*cols)
-    h2 = F.hash(*cols)
-    tagged = df.select(*cols, h1.alias("_h1"), h2.alias("_h2"))
-    groups = (tagged.groupBy(*key, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")))
-    multi = groups.where(F.col("_n") > 1).select(*key, "_h1", "_h2")
-    candidates = tagged.join(multi, [*key, "_h1", "_h2"], "left_semi")
-    exact = (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-             .agg(F.count(F.lit(1)).alias("_distinct_multi")))
-    per_key = groups.groupBy(*key).agg(F.sum("_n").alias("_rows"),
-                                       F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)).alias("_single"))
-    totals = per_key.agg(F.sum("_rows").cast("bigint").alias("rows"),
-                         F.sum("_single").cast("bigint").alias("_single"),
-                         F.count(F.lit(1)).alias("_keys"),
-                         F.lit(0).cast("bigint").alias("_distinct_multi"))
-    multi_part = exact.select(*[F.lit(0).cast("bigint").alias(c) for c in ("rows", "_single", "_keys")],
-                              F.col("_distinct_multi").cast("bigint").alias("_distinct_multi"))
-    both = totals.unionByName(multi_part).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("rows", "_single", "_keys", "_distinct_multi")])
-    distinct_rows = F.col("_single") + F.col("_distinct_multi")
-    return both.select(
-        "rows", distinct_rows.cast("bigint").alias("distinct_rows"),
-        (F.col("rows") - distinct_rows).cast("bigint").alias("duplicate_rows"),
-        (F.col("rows") - F.col("_keys")).cast("bigint").alias("repeated_listing_days"))
+    digests = df.select(*key, F.unhex(F.sha2(F.to_json(F.struct(*map(_exact_text, df.schema))), 256)).alias("_row"))
+    per_key = (digests.groupBy(*key, "_row").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy(*key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")))
+    totals = per_key.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+                         F.coalesce(F.sum("_distinct"), F.lit(0)).alias("distinct_rows"),
+                         F.count(F.lit(1)).alias("_keys"))
+    return totals.select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
+                         (F.col("rows") - F.col("_keys")).alias("repeated_listing_days"))
+
+
+def _exact_text(field: T.StructField) -> Column:
+    """A column of a simple type as text that differs whenever its values do."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        value = value + F.lit(0.0).cast(field.dataType)  # zeros of either sign are equal
+    elif isinstance(field.dataType, T.TimestampType):
+        value = F.unix_micros(value)
+    return value.cast("string").alias(field.name)
 
 
 def key_uniqueness(df: DataFrame, key: str) -> DataFrame:

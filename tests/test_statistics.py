@@ -154,3 +154,13 @@ def test_quartiles_of_repeated_values(spark):
     vals = [float(v) for v in range(100)] + [5.0] * 60
     q = P.quartile_table(_frame(spark, vals), ["x"]).first()
     assert np.allclose([q.q1, q.median, q.q3], np.quantile(vals, [0.25, 0.5, 0.75]))
+
+
+def test_duplicate_counts_shuffle_no_whole_rows(spark):
+    df = spark.sql("""SELECT 1L AS id, timestamp_ntz'2026-01-01 10:00:00.000001' AS at, 0.0D AS x, 'a' AS a, NULL AS b
+        UNION ALL SELECT 1L, timestamp_ntz'2026-01-01 10:00:00.000002', 0.0D, 'a', NULL
+        UNION ALL SELECT 1L, timestamp_ntz'2026-01-01 10:00:00.000001', -0.0D, 'a', NULL
+        UNION ALL SELECT 1L, timestamp_ntz'2026-01-01 10:00:00.000001', 0.0D, NULL, 'a'""")
+    found = P.duplicate_counts(df, ["id"])
+    assert tuple(found.first()) == (4, 3, 1, 3)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
