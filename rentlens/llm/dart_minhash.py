@@ -154,15 +154,31 @@ def link_similar(centres: pa.Table, members: pa.Table) -> pa.Table:
     return pa.table(list(map(pa.array, zip(*found, strict=True))) if found else [[], []], schema=_LINKS)
 
 
+def unfinished(hits: DataFrame, centres: DataFrame) -> DataFrame:
+    """``bucket, shares, largest`` of the buckets that have pairs to compare, with their largest component.
+
+    A bucket is done when the members that were never a centre are in one
+    component. ``centres`` has those rows of ``hits`` that were one.
+    """
+    columns = ["bucket", "shares", "component", "rank"]
+    rows = hits.select(*columns, F.lit(1).alias("n")).union(centres.select(*columns, F.lit(-1).alias("n")))
+    parts = rows.groupBy("bucket", "shares", "component").agg(
+        F.sum("n").alias("size"), F.min("rank").alias("rank")).where("size > 0")
+    return parts.groupBy("bucket", "shares").agg(
+        F.max_by("component", F.struct("size", "rank")).alias("largest"),
+        F.count("*").alias("parts")).where("parts > 1").drop("parts")
+
+
 def _classes(hits: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of the nodes of ``sets``.
 
     ``hits`` has ``bucket, members, node, popularity``. A centre is compared
     with all members of its bucket outside its own component, so it needs no
-    further turn. A bucket is done when the members that were never a centre
-    are in one component. Its largest component comes last: the few outside
+    further turn. The largest component of a bucket comes last: the few outside
     meet its members, not the other way round. New links join whole components,
-    so each search for components works on their names alone.
+    so each search for components works on their names alone. Buckets that are
+    done are dropped before former centres are taken out of the others, so the
+    many rows of a large group of copies don't pass through that join.
     """
     named = sets.select("node", F.col("node").alias("component"))
     shares = F.ceil(F.col("members") / SHARE_MEMBERS).cast("int")
@@ -170,30 +186,29 @@ def _classes(hits: DataFrame, sets: DataFrame) -> DataFrame:
     rank = F.struct((-F.col("popularity")).alias("popularity"), "node")
     hits = hits.select("bucket", shares.alias("shares"), F.pmod(F.hash("node"), shares).alias("share"),
                        "node", rank.alias("rank"), F.col("node").alias("component"))
-    centres, cell = 1, ["bucket", "share"]
+    columns, centres, cell = hits.columns, 1, ["bucket", "share"]
+    centre = hits.limit(0)
     while True:
-        parts = hits.groupBy("bucket", "shares", "component").agg(
-            F.count("*").alias("size"), F.min("rank").alias("rank"))
-        largest = parts.groupBy("bucket", "shares").agg(
-            F.max_by("component", F.struct("size", "rank")).alias("largest"),
-            F.count("*").alias("parts")).where("parts > 1").select("bucket", "largest", every_share)
-        hits = written(hits.join(largest, cell).select(*hits.columns, "largest"))
+        largest = unfinished(hits, centre).select("bucket", "largest", every_share)
+        hits = written(hits.join(largest, cell).select(*columns, "largest"))
         if hits.isEmpty():
             return named
+        hits = hits.join(centre.select("bucket", "node"), ["bucket", "node"], "left_anti")
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
         centre = written(hits.where("component != largest").withColumn("turn", turn)
-                         .where(F.col("turn") <= centres).select("bucket", "shares", "node", "component"))
+                         .where(F.col("turn") <= centres).select(*columns))
         left = centre.join(sets, "node").select("bucket", every_share, "component",
                                                 F.col("shingles").alias("shingles"))
         right = hits.join(sets, "node").select(*cell, "component", "shingles")
         links = written(left.groupBy(*cell).cogroup(right.groupBy(*cell))
                         .applyInArrow(link_similar, from_arrow_schema(_LINKS)).distinct())
-        hits = hits.join(centre.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("largest")
+        hits = hits.select(*columns)
         if not links.isEmpty():
             names = components(links).toDF("component", "name")
             name = F.coalesce("name", "component").alias("component")
-            hits = hits.join(names, "component", "left").select(
-                *[column for column in hits.columns if column != "component"], name)
+            hits, centre = (rows.join(names, "component", "left").select(
+                *[column for column in columns if column != "component"], name).select(*columns)
+                for rows in (hits, centre))
             named = named.join(names, "component", "left").select("node", name)
         centres *= MORE_CENTRES
 

@@ -80,6 +80,15 @@ def test_links_to_members_that_joined_a_centre_are_kept(spark):
     assert {row.node: row.component for row in found.collect()} == {**dict.fromkeys(range(42), 0), 42: 42}
 
 
+def test_buckets_whose_members_are_together_are_done(spark):
+    """In each bucket node 0 was the centre: in 1 the others are copies, in 2 two of them differ."""
+    rows = [(bucket, 1, node, node, component) for bucket, components in ((1, [0, 5, 5]), (2, [0, 5, 5, 6]))
+            for node, component in enumerate(components)]
+    hits = spark.createDataFrame(rows, "bucket long, shares int, node long, rank long, component long")
+    left = dart_minhash.unfinished(hits, hits.where("node = 0"))
+    assert [tuple(row) for row in left.collect()] == [(2, 1, 5)]
+
+
 def test_weighted_signatures_estimate_similarity():
     np = pytest.importorskip("numpy")
     one, other = np.arange(40, dtype=np.uint64), np.arange(10, 50, dtype=np.uint64)
