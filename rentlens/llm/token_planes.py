@@ -39,6 +39,8 @@ REMEMBERED_BYTES = 240 << 20
 PIECE_BYTES = 220
 #: Documents whose new pieces are encoded together.
 BLOCK_ROWS = 2_000
+#: Pieces that the tokeniser gets at a time; what it returns takes far more memory than their ids.
+BATCH_PIECES = 4_096
 END_ID = 0
 
 _CHUNK = pa.schema([
@@ -84,8 +86,11 @@ class PieceTokenizer:
             self.known[piece] = self.known[piece[:-1]] + self.marks[piece[-1]]
 
     def _encoded(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        found = self.tokenizer.encode_batch_fast(list(map(piece_text, pieces)), add_special_tokens=False)
-        return zip(pieces, (array("I", encoding.ids).tobytes() for encoding in found), strict=True)
+        for start in range(0, len(pieces), BATCH_PIECES):
+            part = pieces[start:start + BATCH_PIECES]
+            found = self.tokenizer.encode_batch_fast(list(map(piece_text, part)), add_special_tokens=False)
+            for piece, encoding in zip(part, found, strict=True):
+                yield piece, array("I", encoding.ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""

@@ -61,3 +61,20 @@ def test_stored_ids_read_back(spark, folder, tmp_path):
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(raw))
         start += len(ids)
     assert len(found) == len(TEXTS)
+
+
+def test_new_pieces_are_encoded_a_few_at_a_time(folder):
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        own = token_planes.PieceTokenizer(file.read())
+    inner, sizes = own.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return inner.encode_batch_fast(texts, **options)
+
+    own.tokenizer = Watched()
+    text = " ".join(f"piece{at}" for at in range(10_000))
+    assert list(own.encode([text])) == [b"".join(
+        x.to_bytes(4, "little") for x in inner.encode(text, add_special_tokens=False).ids)]
+    assert sum(sizes) == 10_000 and max(sizes) <= token_planes.BATCH_PIECES
