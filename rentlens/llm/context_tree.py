@@ -287,16 +287,17 @@ def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
         return _SCORES.empty_table()
     is_word = pc.is_null(costs["gram"])
     words = costs.filter(is_word)
+    known_words = words.filter(pc.is_valid(words["cost"]))
     grams = costs.select(["gram", "cost"]).filter(pc.invert(is_word))
     del costs
-    logs = dict(zip(words["word"].to_pylist(), words["cost"].to_pylist(), strict=True))
+    logs = dict(zip(known_words["word"].to_numpy(), known_words["cost"].to_numpy().tolist(), strict=True))
     paid = Costs(grams["gram"].to_numpy(), grams["cost"].to_numpy())
     found = []
     for doc_id, text, out in zip(rows["doc_id"].to_pylist(), rows["text"].cast(pa.binary()),
                                  rows["held_out"].to_pylist(), strict=True):
         raw = text.as_py().translate(_LOWER)
         tokens = [*raw.split(), b""]
-        known = [log for log in map(logs.__getitem__, tokens) if log is not None]
+        known = [log for log in map(logs.get, tokens) if log is not None]
         score = paid.total(sequences(raw))
         found.append((doc_id, out, len(tokens), len(known), sum(known), score, len(raw) + 1, 0, 0))
     new = [pc.sum(words[x]).as_py() or 0 for x in ("new_word", "n")]
@@ -307,8 +308,8 @@ def _score_block(rows: pa.Table, costs: pa.Table) -> pa.Table:
 
 def _gram_costs(grams: DataFrame) -> DataFrame:
     """``gram, cost``: log10 probability of the last byte after its context."""
-    totals = written(grams.groupBy("gram").agg(F.sum("n").alias("n"))
-                          .withColumn("top", F.shiftright("gram", 8 * (DEPTH - 1))))
+    totals = written(grams.groupBy("gram").agg(F.sum("n").alias("n")), compression="zstd").withColumn(
+        "top", F.shiftright("gram", 8 * (DEPTH - 1)))
     nodes = pa.schema([("byte", pa.int64()), ("decision", pa.int64()), ("ones", pa.float64()),
                        ("total", pa.float64()), ("weighted", pa.float64())])
 
@@ -350,7 +351,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                         held_out.alias("held_out"),
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
-    counts = written(dealt.groupBy("block").applyInArrow(_count_block, from_arrow_schema(_COUNTS)))
+    counts = written(dealt.groupBy("block").applyInArrow(_count_block, from_arrow_schema(_COUNTS)), compression="zstd")
     by_word = Window.partitionBy("word")
     total = F.sum("n").over(by_word)
     first = F.row_number().over(by_word.orderBy("block")) == 1

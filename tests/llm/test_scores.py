@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens.llm import block_search, context_tree, page_text, tool_calls
+from rentlens.session import written
 
 
 def test_scores_learn_from_the_corpus(spark):
@@ -32,6 +33,22 @@ def test_scores_learn_from_the_corpus(spark):
     assert context_tree.score_documents(docs.limit(0)).count() == 0
 
 
+def test_tables_of_sequences_are_written_small(spark, monkeypatch):
+    kept = []
+
+    def watched(df, *names, **options):
+        kept.append(written(df, *names, **options))
+        return kept[-1]
+
+    monkeypatch.setattr(context_tree, "written", watched)
+    docs = spark.createDataFrame([(1, "one text"), (2, "another")], "doc_id long, text string")
+    assert context_tree.score_documents(docs).count() == 2
+    tables = [table for table in kept if {"gram", "n"} <= set(table.columns)]
+    assert len(tables) == 2
+    for table in tables:
+        assert all(".zstd." in file for file in table.inputFiles())
+
+
 def test_chances_of_all_bytes_sum_to_one():
     np = context_tree.np
     grams = np.unique(context_tree.sequences(b"abracadabra" * 3))
