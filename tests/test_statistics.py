@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rentlens.operators import cleaning as C
 from rentlens.operators import encoding as E
@@ -117,6 +118,17 @@ def test_amenity_flags_substring_and_synonyms(spark):
     assert got == [(1, "Cable TV"), (1, "Smart lock"), (1, "TV"), (2, "TV")]
 
 
+def test_amenity_flags_of_many_rows_are_spread_over_tasks(spark):
+    # Made-up amenity lists for the test.
+    df = spark.range(60_000).withColumn("amenities", F.lit('{TV,"Cable TV",Wifi}'))
+    aliases = spark.createDataFrame([("Wifi", "Internet")], "variant string, canonical string")
+    flags = E.amenity_flags(df, aliases).select("tag", F.spark_partition_id().alias("task"))
+    counts = flags.groupBy("task", "tag").count().collect()
+    assert {r.tag for r in counts} == {"TV", "Cable TV", "Internet"}
+    assert sum(r["count"] for r in counts) == 180_000
+    assert max(r["count"] for r in counts) < 30_000
+
+
 def test_grouping_counts_skip_null_groups(spark):
     df = spark.createDataFrame([("a", "x", None), ("a", "x", "c1"), (None, "y", "c1")],
                                "property_type string, room_type string, city string")
