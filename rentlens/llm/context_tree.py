@@ -192,34 +192,36 @@ def top_nodes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class GramCounts:
-    """Distinct sequences of texts and their counts, a few megabytes of text at a time."""
+    """Distinct sequences of texts, ascending, and their counts.
+
+    A megabyte of text at a time is merged into them, so that repeated
+    sequences of a whole block are never in memory together.
+    """
 
     def __init__(self):
-        self.found: list[tuple[np.ndarray, np.ndarray]] = []
+        self.grams, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
         self.part: list[np.ndarray] = []
         self.size = 0
 
     def add(self, text: bytes) -> None:
         self.part.append(sequences(text))
         self.size += len(text)
-        if self.size > 4 << 20:
-            self._close()
+        if self.size > 1 << 20:
+            self._merge()
 
-    def _close(self) -> None:
+    def _merge(self) -> None:
         if self.part:
-            self.found.append(np.unique(np.concatenate(self.part), return_counts=True))
-        self.part, self.size = [], 0
+            new, n = np.unique(np.concatenate(self.part), return_counts=True)
+            self.part, self.size = [], 0
+            grams, counts = np.concatenate([self.grams, new]), np.concatenate([self.counts, n])
+            order = np.argsort(grams, kind="stable")  # fast for two sorted runs
+            grams, counts = grams[order], counts[order]
+            starts = np.flatnonzero(np.diff(grams, prepend=-1))
+            self.grams, self.counts = grams[starts], np.add.reduceat(counts, starts)
 
     def result(self) -> tuple[np.ndarray, np.ndarray]:
-        self._close()
-        if not self.found:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        grams, counts = map(np.concatenate, zip(*self.found, strict=True))
-        self.found = []
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        starts = np.flatnonzero(np.diff(grams, prepend=-1))
-        return grams[starts], np.add.reduceat(counts, starts)
+        self._merge()
+        return self.grams, self.counts
 
 
 _COUNTS = pa.schema([("block", pa.int64()), ("word", pa.binary()), ("gram", pa.int64()),
@@ -241,8 +243,6 @@ def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = [*text.split(), b""]  # with the end of the text
             words.update(dict.fromkeys(tokens, 0) if out else tokens)
             (others if out else learnt).add(text)
-    grams, counts = learnt.result()
-    new = np.setdiff1d(others.result()[0], grams, assume_unique=True)
 
     def rows(words: list | None, grams: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
         missing = pa.nulls(len(n))
@@ -251,6 +251,9 @@ def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (missing if grams is None else pa.array(grams)).cast(pa.int64()), pa.array(n)], schema=_COUNTS)
 
     yield rows(list(words), None, np.fromiter(words.values(), np.int64, len(words)))
+    words.clear()
+    grams, counts = learnt.result()
+    new = np.setdiff1d(others.result()[0], grams, assume_unique=True)
     for found, n in ((grams, counts), (new, np.zeros(len(new), np.int64))):
         for start in range(0, len(found), SLICE_ROWS):
             part = slice(start, start + SLICE_ROWS)

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import tracemalloc
 import zlib
 
 import pytest
@@ -49,6 +50,21 @@ def test_tables_of_sequences_are_written_small(spark, monkeypatch):
         assert all(".zstd." in file for file in table.inputFiles())
 
 
+def test_repeated_sequences_are_not_held_in_memory():
+    np = context_tree.np
+    text = np.random.default_rng(3).integers(0, 255, 1 << 20, np.uint8).tobytes()  # made up, no real text
+    counts = context_tree.GramCounts()
+    tracemalloc.start()
+    for _ in range(12):
+        counts.add(text)
+    grams, n = counts.result()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(grams, np.unique(context_tree.sequences(text)))
+    assert n.sum() == 12 * (len(text) + 1)
+    assert peak < 150 << 20, peak
+
+
 def test_chances_of_all_bytes_sum_to_one():
     np = context_tree.np
     grams = np.unique(context_tree.sequences(b"abracadabra" * 3))
