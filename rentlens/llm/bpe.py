@@ -30,8 +30,8 @@ from rentlens.llm.pieces import cut, piece_text
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+#: Distinct pieces a Python worker remembers before it forgets those not in use.
+REMEMBERED_PIECES = 250_000
 #: Documents whose new words are replayed together.
 BLOCK_ROWS = 2_000
 
@@ -140,15 +140,13 @@ class MergeReplay:
         ids = merged.tobytes()
         return [ids[begin + 4:end] for begin, end in zip(cuts, cuts[1:], strict=False)]
 
-    def learn(self, pieces: Iterable[str]) -> None:
+    def learn(self, pieces: set[str]) -> None:
         """Encode the pieces not met before; a word that is a token stays whole."""
-        pieces = set(pieces)
         new = pieces.difference(self.known)
         if not new:
             return
         if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
-            new = pieces
+            self.known = {piece: self.known[piece] for piece in pieces.difference(new)}
         split = {piece: [" " + piece] if piece.isalpha() else self.split.findall(piece_text(piece))
                  for piece in new}
         ids: dict[str, bytes] = {}
@@ -171,10 +169,13 @@ class MergeReplay:
 
     def encode_arrays(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers."""
-        pieces = [cut(text) for text in texts]
-        self.learn(list(chain.from_iterable(pieces)))
-        for parts in pieces:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
+        # Cut twice: all pieces of a block, copies too, would take far more memory than the distinct ones.
+        pieces: set[str] = set()
+        for text in texts:
+            pieces.update(cut(text))
+        self.learn(pieces)
+        for text in texts:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, cut(text))), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
