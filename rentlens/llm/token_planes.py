@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -33,12 +33,12 @@ from rentlens.llm.pieces import cut, piece_text
 #: Ids of a block, and the ids after which a chunk ends with its document.
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-#: What the pieces that a Python worker remembers may take, in bytes, before it starts afresh, and
-#: what each takes besides its characters and ids.
-REMEMBERED_BYTES = 240 << 20
+#: What the pieces that a Python worker remembers may take, in bytes, before it forgets those not in
+#: use, and what each takes besides its characters and ids.
+REMEMBERED_BYTES = 80 << 20
 PIECE_BYTES = 220
 #: Documents whose new pieces are encoded together.
-BLOCK_ROWS = 2_000
+BLOCK_ROWS = 500
 #: Pieces that the tokeniser gets at a time; what it returns takes far more memory than their ids.
 BATCH_PIECES = 4_096
 END_ID = 0
@@ -54,6 +54,10 @@ _CHUNK = pa.schema([
 ])
 
 
+def _memory_of(pieces: Collection[str]) -> int:
+    return PIECE_BYTES * len(pieces) + 4 * sum(map(len, pieces))
+
+
 class PieceTokenizer:
     """Encodes texts with a ``tokenizers`` file; each distinct piece only once."""
 
@@ -61,6 +65,10 @@ class PieceTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes that each token stands for; a byte-level vocabulary has a character for each.
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
         self.size = 0
         # A leading space tells that a piece has none before it.
@@ -73,15 +81,17 @@ class PieceTokenizer:
         differ in it are encoded once.
         """
         new = pieces.difference(self.known)
-        size = PIECE_BYTES * len(new) + 4 * sum(map(len, new))
+        size = _memory_of(new)
         if self.size + size > REMEMBERED_BYTES:
-            self.known.clear()
-            self.size, new = 0, pieces
+            self.known = {piece: self.known[piece] for piece in pieces.difference(new)}
+            self.size = _memory_of(self.known)
         self.size += size
         marked = [piece for piece in new if piece[-1:] in self.marks and piece[:-1].isalpha()]
         new = new.difference(marked)
         new.update(word for piece in marked if (word := piece[:-1]) not in self.known)
-        self.known.update(self._encoded(list(new)))
+        words = set(filter(str.isalpha, new))
+        self.known.update(self._encoded_words(list(words)))
+        self.known.update(self._encoded(list(new - words)))
         for piece in marked:
             self.known[piece] = self.known[piece[:-1]] + self.marks[piece[-1]]
 
@@ -92,6 +102,23 @@ class PieceTokenizer:
             for piece, encoding in zip(part, found, strict=True):
                 yield piece, array("I", encoding.ids).tobytes()
 
+    def _encoded_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The same for pieces of letters only, many as one text, which is faster.
+
+        No token reaches over the space before a word, so the lengths of the
+        tokens tell where each word ends.
+        """
+        for start in range(0, len(words), BATCH_PIECES):
+            part = words[start:start + BATCH_PIECES]
+            text = " " + " ".join(part)
+            encoding, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            word_ends = np.cumsum([len(word.encode()) + 1 for word in part])
+            ends = (4 * np.searchsorted(np.cumsum(self.widths[ids]), word_ends, "right")).tolist()
+            raw = ids.tobytes()
+            for word, begin, end in zip(part, [0, *ends[:-1]], ends, strict=True):
+                yield word, raw[begin:end]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         pieces = [cut(text) for text in texts]

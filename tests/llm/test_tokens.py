@@ -78,3 +78,45 @@ def test_new_pieces_are_encoded_a_few_at_a_time(folder):
     assert list(own.encode([text])) == [b"".join(
         x.to_bytes(4, "little") for x in inner.encode(text, add_special_tokens=False).ids)]
     assert sum(sizes) == 10_000 and max(sizes) <= token_planes.BATCH_PIECES
+
+
+def _names(count):
+    """Made-up words of letters only, some with more than one byte a letter."""
+    return ["".join("abcdéfghi漢"[int(digit)] for digit in str(at)) for at in range(count)]
+
+
+def test_words_are_encoded_many_as_one_text(folder):
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        own = token_planes.PieceTokenizer(file.read())
+    inner, sizes = own.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return inner.encode_batch_fast(texts, **options)
+
+    own.tokenizer = Watched()
+    text = "x " + " ".join(_names(10_000))
+    assert list(own.encode([text])) == [b"".join(
+        x.to_bytes(4, "little") for x in inner.encode(text, add_special_tokens=False).ids)]
+    assert sum(sizes) < 10
+
+
+def test_full_memory_keeps_the_pieces_in_use(folder, monkeypatch):
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        stored = token_planes.PieceTokenizer(file.read())
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        replayed = bpe.MergeReplay(file.read())
+    monkeypatch.setattr(token_planes, "REMEMBERED_BYTES", 1_000 * token_planes.PIECE_BYTES)
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 1_000)
+    names = _names(1_800)
+    texts = ["x " + " ".join(part) for part in (names[:900], names[800:1_800])]
+    for encoder in (stored, replayed):
+        encode = encoder.encode if encoder is stored else encoder.encode_arrays
+        list(encode(texts[:1]))
+        before = dict(encoder.known)
+        again, = encode(texts[1:])
+        assert bytes(again) == b"".join(x.to_bytes(4, "little") for x in stored.tokenizer.encode(
+            texts[1], add_special_tokens=False).ids)
+        assert names[0] not in encoder.known
+        assert all(encoder.known[name] is before[name] for name in names[800:900])
